@@ -21,6 +21,11 @@ def positions(ledger: DataFrame) -> DataFrame:
     return complete.groupBy(*PARTITION).agg(F.max("from_offset").alias("from_offset"))
 
 
+def positions_after(ranges: DataFrame) -> DataFrame:
+    """Where the ledger stands once ``ranges`` have been committed."""
+    return ranges.selectExpr(*PARTITION, "until_offset AS from_offset")
+
+
 def assignments(ledger: DataFrame) -> DataFrame:
     """Each topic's partitions (``assign``) and ``starting_offsets`` as JSON for the Kafka source.
 
@@ -102,6 +107,11 @@ def check_ranges(ranges: DataFrame, ledger: DataFrame) -> DataFrame:
     return compared.withColumn("verdict", verdict)
 
 
+def has_reached(ledger: DataFrame, ranges: DataFrame) -> bool:
+    """Whether the ledger stands at the end of every range, as it does right after their commit."""
+    return check_ranges(positions_after(ranges), ledger).where("verdict != 'ok'").isEmpty()
+
+
 def advance(ledger: DataFrame, ranges: DataFrame) -> DataFrame:
     """Move each ledger row that stands at a range's start to its end; keep the other rows."""
     moves = ranges.select(*LEDGER_KEY, "until_offset")

@@ -4,16 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgemeter.functions.measures import sums
-from edgemeter.sinks.table_store import new_store
+from edgemeter.sinks.reports import save_report
 from edgemeter.sources.access_log import metered_records
 from edgemeter.sources.tables import read_table
+from edgemeter.workspace import new_folder
 
 SKETCH_BITS = 14
 """A sketch has 2**14 slots at most, for a standard error of about 0.8 percent."""
 
-COUNT_SKETCHES_TABLE = "client_count_sketches"
-SET_SKETCHES_TABLE = "client_set_sketches"
-
 
 def _daily_sketches(messages: DataFrame, sketch: Column) -> DataFrame:
     return (
@@ -65,10 +63,10 @@ def _estimate(sketch: Column) -> Column:
 def approx_unique_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct clients per channel and day, also combined across days and channels."""
     sketches = count_sketches(read_table(spark, data_dir, "access_log"))
-    return unique_clients(new_store(spark, "audience").save(COUNT_SKETCHES_TABLE, sketches))
+    return unique_clients(save_report(sketches, new_folder(spark, "client_count_sketches")))
 
 
 def approx_returning_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many of each channel's clients come back the next day."""
     sketches = set_sketches(read_table(spark, data_dir, "access_log"))
-    return returning_clients(new_store(spark, "audience").save(SET_SKETCHES_TABLE, sketches))
+    return returning_clients(save_report(sketches, new_folder(spark, "client_set_sketches")))

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemeter.functions.measures import bits_per_second, sums
-from edgemeter.sinks.table_store import TableStore, new_store
+from edgemeter.sinks.reports import save_report
 from edgemeter.sources.tables import read_table
 from edgemeter.sources.traffic_store import dated_rows
+from edgemeter.workspace import new_folder
 
 # Each grain, finest first, and the length of the start of ``record_time`` that names its period.
 GRAINS = {"hour": 13, "day": 10, "month": 7}
 SCOPES = (("sp_channel", "node_tag"), ("sp_channel",), ("node_tag",), ())
 
 
-def roll_up(stored: DataFrame, store: TableStore) -> DataFrame:
-    """Save a table ``traffic_by_<grain>`` for each grain, and return them all.
+def roll_up(stored: DataFrame, folder: str) -> DataFrame:
+    """Save a table ``traffic_by_<grain>`` for each grain under ``folder``, and return them all.
 
     Each has rows per channel and node, per channel, per node and overall; a column that is summed
     over is null. The stored rows are read once, and every grain is built from the one below it.
@@ -30,18 +31,16 @@ def roll_up(stored: DataFrame, store: TableStore) -> DataFrame:
         .withColumns({"active_buckets": F.lit(1), "peak_bps": bits_per_second("traffic")})
     )
     tables = []
-    with store.transaction() as change:
-        for grain, length in GRAINS.items():
-            period = F.substring("period", 1, length).alias("period")
-            coarser = finer.groupBy(F.lit(grain).alias("grain"), period, *SCOPES[0]).agg(
-                *sums("traffic", "active_buckets"), F.max("peak_bps").alias("peak_bps")
-            )
-            change.replace(f"traffic_by_{grain}", coarser)
-            finer = change.read(f"traffic_by_{grain}")
-            tables.append(finer)
+    for grain, length in GRAINS.items():
+        period = F.substring("period", 1, length).alias("period")
+        coarser = finer.groupBy(F.lit(grain).alias("grain"), period, *SCOPES[0]).agg(
+            *sums("traffic", "active_buckets"), F.max("peak_bps").alias("peak_bps")
+        )
+        finer = save_report(coarser, f"{folder}/traffic_by_{grain}")
+        tables.append(finer)
     return reduce(DataFrame.unionByName, tables)
 
 
 def traffic_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and peak bandwidth by hour, day and month, for channels, nodes and the network."""
-    return roll_up(read_table(spark, data_dir, "traffic_store"), new_store(spark, "rollups"))
+    return roll_up(read_table(spark, data_dir, "traffic_store"), new_folder(spark, "rollups"))

@@ -11,16 +11,15 @@ from edgemeter.operators.ordered import with_recent_predecessor
 from edgemeter.operators.ranking import top_items_with_total
 from edgemeter.operators.runs import merge_intervals
 from edgemeter.schemas import BYTES
-from edgemeter.sinks.table_store import new_store
+from edgemeter.sinks.reports import save_report
 from edgemeter.sources.access_log import requests, without_resends
 from edgemeter.sources.tables import read_table
-from edgemeter.workspace import materialize
+from edgemeter.workspace import materialize, new_folder
 
 OBJECT = ("host", "path")
 LIFETIMES = (MINUTE, 10 * MINUTE, HOUR, DAY)
 PREFETCH_CHOICES = 3
 MIN_TRANSITIONS = 2
-RULES_TABLE = "prefetch_rules"
 
 _SINGLE_RANGE = r"\Abytes=([0-9]{1,18})-([0-9]{1,18})\z"
 _SLICE_BYTES = 1 << 22
@@ -131,4 +130,4 @@ def object_reuse_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_object_prefetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prefetch rules for the caches, learned from what clients request next and saved."""
     rules = prefetch_rules(read_table(spark, data_dir, "access_log"))
-    return new_store(spark, "prefetch").save(RULES_TABLE, rules)
+    return save_report(rules, new_folder(spark, "prefetch_rules"))

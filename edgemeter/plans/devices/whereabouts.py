@@ -8,13 +8,11 @@ from edgemeter.functions.measures import sums
 from edgemeter.operators.as_of import sum_by_latest_state
 from edgemeter.operators.runs import join_sliced_runs, number_runs
 from edgemeter.schemas import ADDRESS, ARRIVAL_ORDER, BLANKS
-from edgemeter.sinks.table_store import new_store
+from edgemeter.sinks.reports import save_report
 from edgemeter.sources.access_log import metered_records
 from edgemeter.sources.bandwidth_feed import events
 from edgemeter.sources.tables import read_table
-from edgemeter.workspace import materialize
-
-HISTORY_TABLE = "device_history"
+from edgemeter.workspace import materialize, new_folder
 
 
 def _device_states(feed: DataFrame) -> DataFrame:
@@ -81,7 +79,7 @@ def traffic_by_location(log: DataFrame, feed: DataFrame) -> DataFrame:
 def device_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's history of provider and location with validity periods, saved as a table."""
     history = state_history(read_table(spark, data_dir, "bandwidth_feed"))
-    return new_store(spark, "devices").save(HISTORY_TABLE, history)
+    return save_report(history, new_folder(spark, "device_history"))
 
 
 def traffic_by_device_location(spark: SparkSession, data_dir: str) -> DataFrame:

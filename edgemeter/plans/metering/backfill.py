@@ -1,13 +1,18 @@
 """Recomputing the five-minute traffic table in one run, from the broker or from raw log files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgemeter.functions.clock import arrival_date, wall_clock
+from edgemeter.functions.clock import arrival_date
 from edgemeter.functions.measures import or_zero, sum_where, sums
-from edgemeter.schemas import ADDRESS, TRAFFIC_KEY
+from edgemeter.operators.metering import (
+    tallied_rejects,
+    tallied_traffic,
+    tally_lines,
+    traffic_totals,
+)
+from edgemeter.schemas import ADDRESS
 from edgemeter.sinks.table_store import TableStore, new_store
-from edgemeter.sources.access_log import explain_rejects, parse_lines
 from edgemeter.sources.tables import read_table
 from edgemeter.workspace import materialize
 
@@ -23,11 +28,10 @@ def backfill(messages: DataFrame, store: TableStore, zone: str = "UTC") -> None:
     The days that the messages belong to are replaced and all other days are kept, so the input
     must hold everything that is known of those days. Traffic and quarantine change together.
     """
-    tally = _tally(messages, F.struct(arrival_date(), *ADDRESS, "payload"), zone)
-    rejects = tally.where("reject IS NOT NULL").select("reject.*")
+    tally = materialize(tally_lines(messages, [arrival_date(), *ADDRESS], zone))
     with store.transaction() as change:
-        change.replace_partitions(TRAFFIC_TABLE, _by_day(tally), "record_date")
-        change.replace_partitions(QUARANTINE_TABLE, explain_rejects(rejects), "arrival_date")
+        change.replace_partitions(TRAFFIC_TABLE, _by_day(tallied_traffic(tally)), "record_date")
+        change.replace_partitions(QUARANTINE_TABLE, tallied_rejects(tally), "arrival_date")
 
 
 def backfill_files(lines: DataFrame, store: TableStore, zone: str = "UTC") -> DataFrame:
@@ -35,9 +39,9 @@ def backfill_files(lines: DataFrame, store: TableStore, zone: str = "UTC") -> Da
 
     A bad line is quarantined with its file's name and the number of its ``lines`` in that file.
     """
-    tally = _tally(lines, F.struct("file_name", "payload"), zone, "file_date")
-    traffic = tally.groupBy(*TRAFFIC_KEY).agg(*sums("traffic"))
-    rejects = tally.where("reject IS NOT NULL").select("file_date", "lines", "reject.*")
+    tally = materialize(tally_lines(lines, ["file_name"], zone, keys=["file_date"]))
+    traffic = traffic_totals(tallied_traffic(tally))
+    rejects = tallied_rejects(tally, "file_date", "lines")
     folders = tally.groupBy("file_date").agg(
         *sums("lines"),
         sum_where(F.col("reject").isNotNull(), "lines").alias("rejected_lines"),
@@ -47,34 +51,12 @@ def backfill_files(lines: DataFrame, store: TableStore, zone: str = "UTC") -> Da
     with store.transaction() as change:
         days = change.replace_partitions(FILE_SUMMARY_TABLE, folders, "file_date")
         change.replace_partitions(TRAFFIC_TABLE, _by_day(traffic), "record_date")
-        change.replace_partitions(
-            FILE_QUARANTINE_TABLE, explain_rejects(rejects), "file_date", clear=days
-        )
+        change.replace_partitions(FILE_QUARANTINE_TABLE, rejects, "file_date", clear=days)
     return change.read(FILE_SUMMARY_TABLE, days)
 
 
-def _tally(lines: DataFrame, reject: Column, zone: str, *keys: str) -> DataFrame:
-    """The one pass over the input: a row per traffic key, per reject, and for all unmetered lines.
-
-    Every output is cut from this, which is no larger than the outputs themselves.
-    """
-    is_metered = F.col("is_metered")
-    tally = (
-        parse_lines(lines)
-        .groupBy(
-            *keys,
-            F.when(is_metered, F.col("sp_channel")).alias("sp_channel"),
-            F.when(is_metered, F.col("node_tag")).alias("node_tag"),
-            F.when(is_metered, wall_clock("bucket", zone)).alias("record_time"),
-            F.when(~F.col("is_record"), reject).alias("reject"),
-        )
-        .agg(F.count("*").alias("lines"), F.expr("sum(if(is_metered, traffic, NULL)) AS traffic"))
-    )
-    return materialize(tally.withColumn("record_time", F.col("record_time").cast("string")))
-
-
-def _by_day(tally: DataFrame) -> DataFrame:
-    return tally.where("record_time IS NOT NULL").selectExpr(
+def _by_day(traffic: DataFrame) -> DataFrame:
+    return traffic.selectExpr(
         "sp_channel", "node_tag", "left(record_time, 10) AS record_date", "record_time", "traffic"
     )
 

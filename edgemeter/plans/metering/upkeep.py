@@ -1,15 +1,16 @@
 """Upkeep of stored traffic: compacting the appended rows, and merging deliveries into totals."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemeter.errors import TotalsMismatch
-from edgemeter.functions.clock import time_text
 from edgemeter.functions.measures import sums
+from edgemeter.operators.metering import meter
 from edgemeter.schemas import TRAFFIC_KEY
 from edgemeter.sinks.table_store import TableStore, Transaction, new_store
 from edgemeter.sinks.traffic_target import TRAFFIC_TABLE
-from edgemeter.sources.access_log import metered_records
 from edgemeter.sources.tables import read_table
 from edgemeter.sources.traffic_store import with_day_folder
 
@@ -30,29 +31,26 @@ def compacted(stored: DataFrame) -> DataFrame:
     )
 
 
-def compact(store: TableStore, table: str = TRAFFIC_TABLE) -> None:
-    """Rewrite a traffic table in place, one folder per day.
+def compact(
+    store: TableStore, table: str = TRAFFIC_TABLE, days: Collection[str] | None = None
+) -> None:
+    """Rewrite the given ``days`` of a traffic table, or all of it, as one folder per day.
 
     The old rows stay readable throughout, and remain the table if the run fails.
     """
     with store.transaction() as change:
-        replace_with_compacted(change, table, change.read(table))
+        replace_with_compacted(change, table, change.read(table, days))
 
 
 def replace_with_compacted(change: Transaction, table: str, stored: DataFrame) -> None:
-    """Make the compacted ``stored`` rows the table, provided the written files add up to them."""
-    change.replace(table, with_day_folder(compacted(stored)), "record_date")
-    difference = stored.select("traffic").union(change.read(table).select(-F.col("traffic")))
+    """Replace the days of the ``stored`` rows by their compaction, if the files add up to them."""
+    days = change.replace_partitions(table, with_day_folder(compacted(stored)), "record_date")
+    written = change.read(table, days)
+    difference = stored.select("traffic").union(written.select(-F.col("traffic")))
     if lost := difference.agg(F.sum("traffic")).first()[0]:
         raise TotalsMismatch(f"Compacting {table} would lose {lost} bytes; it is left as it was.")
 
 
-def delivered_traffic(messages: DataFrame) -> DataFrame:
-    """The messages' traffic per channel, node and bucket."""
-    totals = metered_records(messages).groupBy("sp_channel", "node_tag", "bucket")
-    return totals.agg(time_text("bucket").alias("record_time"), *sums("traffic")).drop("bucket")
-
-
 def create_totals(store: TableStore, stored: DataFrame) -> None:
     """Start the table of totals from appended traffic rows."""
     totals = stored.groupBy(*TRAFFIC_KEY).agg(
@@ -118,5 +116,5 @@ def traffic_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals after the access log's traffic has been merged into them."""
     store, delivery_id = new_store(spark, "totals"), "access_log"
     create_totals(store, read_table(spark, data_dir, "traffic_store"))
-    merge_delivery(store, delivered_traffic(read_table(spark, data_dir, "access_log")), delivery_id)
+    merge_delivery(store, meter(read_table(spark, data_dir, "access_log")), delivery_id)
     return delivery_outcome(store.read(TOTALS_TABLE), delivery_id)

@@ -5,7 +5,7 @@ import logging
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ logger = logging.getLogger(__name__)
 FEATURE_SLOTS = 1 << 16
 
 # Traits of a request. All are categories and are hashed, so unseen values need no special case.
-_FEATURES = {
+_TRAITS = {
     "policy": "concat_ws('|', cache_control, content_type)",
     "channel_policy": "concat_ws('|', sp_channel, cache_control, content_type)",
     "method": "request_method",
@@ -32,33 +32,32 @@ _FEATURES = {
 
 
 def labelled_requests(messages: DataFrame) -> DataFrame:
-    """The requests with a known cache outcome: address, day, ``missed`` and the model's traits."""
+    """The requests with a known cache outcome: address, day, ``missed`` and hashed ``traits``."""
+    traits = ", ".join(f"hash('{name}', {sql})" for name, sql in _TRAITS.items())
     return (
         requests(messages)
         .where((F.col("msec") > 0) & ~F.col("is_hit").isin(*BLANKS))
         .selectExpr(
-            *ADDRESS,
-            "record_date",
-            "NOT cache_hit AS missed",
-            *(f"{sql} AS {name}" for name, sql in _FEATURES.items()),
+            *ADDRESS, "record_date", "NOT cache_hit AS missed", f"array({traits}) AS traits"
         )
     )
 
 
 def train(examples: DataFrame, feature_slots: int = FEATURE_SLOTS) -> PipelineModel:
-    """Fit a logistic regression of ``missed`` on the hashed traits.
+    """Fit a logistic regression of ``missed`` on the traits.
 
     Requests with equal traits and outcome become one weighted row, so the optimizer's passes run
     over kinds of requests and not over the log. One traitless row of each outcome is added as a
     prior, which keeps the fit defined when an outcome never occurred.
     """
-    prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("id = 1 AS missed")
+    prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("id = 1", "array()")
     kinds = materialize(
-        examples.unionByName(prior, allowMissingColumns=True)
-        .groupBy(*_FEATURES, F.col("missed").cast("double").alias("label"))
+        examples.select("missed", "traits")
+        .union(prior)
+        .groupBy("traits", F.col("missed").cast("double").alias("label"))
         .agg(F.count("*").alias("weight"))
     )
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=feature_slots)
+    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=feature_slots)
     regression = LogisticRegression(
         weightCol="weight", regParam=1e-3, standardization=False, maxIter=30, tol=1e-4
     )
@@ -67,8 +66,8 @@ def train(examples: DataFrame, feature_slots: int = FEATURE_SLOTS) -> PipelineMo
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Each request's address, its true ``missed`` and the model's ``miss_probability``."""
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(examples).select(*ADDRESS, "missed", probability.alias("miss_probability"))
+    probability = vector_to_array(F.col("probability"))[1].alias("miss_probability")
+    return model.transform(examples).select(*ADDRESS, "missed", probability)
 
 
 def area_under_roc(scored: DataFrame) -> float:
@@ -83,7 +82,7 @@ def cache_miss_classifier(
 
     The model is saved and loaded again, as it would be between a training and a scoring job.
     """
-    examples = labelled_requests(read_table(spark, data_dir, "access_log"))
+    examples = materialize(labelled_requests(read_table(spark, data_dir, "access_log")))
     is_training = F.col("record_date") < first_scored_day
     folder = new_folder(spark, "miss_model")
     train(examples.where(is_training)).save(folder)

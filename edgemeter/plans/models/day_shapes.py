@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from edgemeter.functions.clock import DAY, FIRST_CLOCKED_SECOND, HOUR
 from edgemeter.functions.measures import leader, sums
-from edgemeter.sinks.table_store import TableStore, new_store
+from edgemeter.sinks.reports import save_report
 from edgemeter.sources.tables import read_table
 from edgemeter.sources.traffic_store import dated_rows
-from edgemeter.workspace import materialize
+from edgemeter.workspace import materialize, new_folder
 
 CLUSTERS = 4
 MIN_BUCKETS = 24
-MEANS_TABLE = "mean_profiles"
 
 _HOURS = range(24)
 _MAX_STARTS = 10
@@ -41,7 +40,7 @@ def day_profiles(stored: DataFrame) -> DataFrame:
 
 
 def assign_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Add ``cluster_no`` by k-means, started afresh while much of the spread is left unexplained."""
+    """Add ``cluster_no`` by k-means, started afresh while much of the spread is unexplained."""
     spread_sql = " + ".join(f"var_pop(profile[{hour}])" for hour in _HOURS)
     spread = profiles.selectExpr(f"({spread_sql}) * count(*)").first()[0]
     if not spread:
@@ -49,15 +48,16 @@ def assign_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     models = []
     for seed in range(_MAX_STARTS):
-        models.append(KMeans(k=clusters, seed=seed, maxIter=200, predictionCol="cluster_no").fit(points))
+        k_means = KMeans(k=clusters, seed=seed, maxIter=200, predictionCol="cluster_no")
+        models.append(k_means.fit(points))
         if models[-1].summary.trainingCost <= _GOOD_SPREAD_LEFT * spread:
             break
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 
 
-def cluster_channels(stored: DataFrame, store: TableStore, clusters: int = CLUSTERS) -> DataFrame:
-    """Each channel's cluster and distance from its mean profile. The means are saved in ``store``."""
+def cluster_channels(stored: DataFrame, folder: str, clusters: int = CLUSTERS) -> DataFrame:
+    """Each channel's cluster and distance from its mean profile; the means go to ``folder``."""
     members = assign_clusters(materialize(day_profiles(stored)), clusters)
     mean_sql = ", ".join(f"avg(profile[{hour}])" for hour in _HOURS)
     means = members.groupBy("cluster_no").agg(
@@ -65,7 +65,7 @@ def cluster_channels(stored: DataFrame, store: TableStore, clusters: int = CLUST
     )
     squares = "zip_with(profile, mean_profile, (share, mean) -> pow(share - mean, 2))"
     # There is one mean per cluster, so the broadcast cannot grow with the data.
-    return members.join(F.broadcast(store.save(MEANS_TABLE, means)), "cluster_no").selectExpr(
+    return members.join(F.broadcast(save_report(means, folder)), "cluster_no").selectExpr(
         *("sp_channel", "peak_hour", "cluster_no"),
         f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
     )
@@ -74,4 +74,4 @@ def cluster_channels(stored: DataFrame, store: TableStore, clusters: int = CLUST
 def channel_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels in up to four groups by when in the day their traffic comes."""
     stored = read_table(spark, data_dir, "traffic_store")
-    return cluster_channels(stored, new_store(spark, "day_shapes"))
+    return cluster_channels(stored, new_folder(spark, "mean_profiles"))

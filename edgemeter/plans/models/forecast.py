@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgemeter.functions.clock import FIRST_CLOCKED_SECOND, HOUR, time_text
-from edgemeter.sinks.table_store import new_store
+from edgemeter.sinks.reports import save_report
 from edgemeter.sources.tables import read_table
 from edgemeter.sources.traffic_store import dated_rows
-from edgemeter.workspace import materialize
+from edgemeter.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
 LOOKBACK_DAYS = 28
-ERRORS_TABLE = "forecast_errors"
 
 _ANGLE = "pi() * wave * hour / 12"
 
@@ -109,7 +108,7 @@ def channel_traffic_forecast(
     """Each channel's hourly traffic forecast for ``day``; its error is logged and saved."""
     hourly = materialize(hourly_traffic(read_table(spark, data_dir, "traffic_store"), day))
     forecasts = materialize(forecast(hourly))
-    errors = new_store(spark, "forecast").save(ERRORS_TABLE, forecast_errors(forecasts, hourly))
+    errors = save_report(forecast_errors(forecasts, hourly), new_folder(spark, "forecast_errors"))
     logger.info("Squared errors of the forecast for %s: %s", day, errors.first().asDict())
     return forecasts.select(
         "sp_channel",

@@ -17,7 +17,6 @@ SAMPLE_SIZE = 1000
 
 # Spark prunes before the shuffle only for rank limits up to this.
 _PRUNED_RANKS = 1000
-_RANKS_PER_LANE = 600
 
 
 def weighted_sample(messages: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
@@ -25,9 +24,9 @@ def weighted_sample(messages: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0)
 
     The random numbers are hashes of the address, so the same input gives the same sample.
 
-    A day is first dealt at random into enough lanes that each expects 600 of the winners at most.
-    Keeping 1000 per lane, over sixteen standard deviations more, loses none of them, and lets every
-    task discard its losers before the shuffle.
+    The weights need one rank more than the sample, which Spark would no longer prune. So a day is
+    dealt at random into two lanes that each keep a whole sample's worth: that holds every winner,
+    and the best loser too unless a thousand coin tosses all fell alike.
     """
     draw = F.xxhash64(F.lit(seed), *ADDRESS)
     uniform = (F.shiftrightunsigned(draw, 11) + 1) / float(1 << 53)
@@ -36,15 +35,16 @@ def weighted_sample(messages: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0)
         .where("traffic > 0")
         .select(*ADDRESS, "record_date", "sp_channel", "node_tag", "traffic")
         .withColumn("priority", F.col("traffic").cast("double") / uniform)
-        .withColumn("lane", F.pmod(draw, F.lit(size // _RANKS_PER_LANE + 1)))
+        .withColumn("lane", F.pmod(draw, F.lit(2)))
     )
     order = [F.desc("priority"), *ADDRESS]
-    finalists = top_rows(candidates, ["record_date", "lane"], order, _PRUNED_RANKS)
+    finalists = top_rows(candidates, ["record_date", "lane"], order, max(size, _PRUNED_RANKS))
     ranked = top_rows(finalists, ["record_date"], order, size + 1)
     first_loser = F.when(F.col("rank") > size, F.col("priority"))
     threshold = F.max(first_loser).over(Window.partitionBy("record_date"))
+    weight = F.greatest(F.col("traffic").cast("double"), threshold)
     return (
-        ranked.withColumn("weighted_traffic", F.greatest(F.col("traffic").cast("double"), threshold))
+        ranked.withColumn("weighted_traffic", weight)
         .where(F.col("rank") <= size)
         .drop("priority", "lane", "rank")
     )

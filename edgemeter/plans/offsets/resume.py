@@ -12,25 +12,22 @@ from edgemeter.operators.ledger import (
     resume_points,
 )
 from edgemeter.schemas import PARTITION
-from edgemeter.sinks.table_store import TableStore, new_store
-from edgemeter.sinks.traffic_target import LEDGER_TABLE
+from edgemeter.sinks.reports import save_report
 from edgemeter.sources.tables import read_table
-from edgemeter.workspace import materialize
+from edgemeter.workspace import materialize, new_folder
 
-ASSIGNMENTS_TABLE = "assignments"
 
-
-def apply_next_batches(ranges: DataFrame, ledger: DataFrame, store: TableStore) -> DataFrame:
+def apply_next_batches(ranges: DataFrame, ledger: DataFrame, folder: str) -> DataFrame:
     """Try each topic's earliest attempt on the ledger, all or nothing, and explain every range.
 
-    The resulting ledger is saved in ``store``; rows that no committed range matched are unchanged.
+    The resulting ledger is saved in ``folder``; rows that no committed range matched are unchanged.
     """
     earliest = ranges.groupBy("topic").agg(F.min("attempt_id").alias("attempt_id"))
     attempted = attach(ranges, earliest, ["topic", "attempt_id"])
     checked = materialize(check_ranges(attempted, ledger))
     outcomes = checked.groupBy("topic").agg(F.expr("bool_and(verdict = 'ok') AS committed"))
     decided = attach(checked, outcomes, ["topic"])
-    after = store.save(LEDGER_TABLE, advance(ledger, decided.where("committed")))
+    after = save_report(advance(ledger, decided.where("committed")), folder)
     return decided.select(*PARTITION, "attempt_id", "matched_rows", "verdict", "committed").join(
         positions(after).withColumnRenamed("from_offset", "position_after"), list(PARTITION), "left"
     )
@@ -42,7 +39,7 @@ def offset_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     Each topic's start offsets are also saved as the JSON that the stream source takes.
     """
     ledger = read_table(spark, data_dir, "offset_ledger")
-    new_store(spark, "resume").save(ASSIGNMENTS_TABLE, assignments(ledger))
+    save_report(assignments(ledger), new_folder(spark, "assignments"))
     return resume_points(read_table(spark, data_dir, "access_log"), ledger)
 
 
@@ -51,5 +48,5 @@ def ledger_compare_and_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_next_batches(
         read_table(spark, data_dir, "batch_ranges"),
         read_table(spark, data_dir, "offset_ledger"),
-        new_store(spark, "ledger"),
+        new_folder(spark, "ledger"),
     )

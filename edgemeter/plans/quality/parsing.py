@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from edgemeter.functions.clock import MINUTE, arrival_slot, time_text
 from edgemeter.plans.metering.traffic import BATCH_SECONDS
 from edgemeter.schemas import ADDRESS, ARRIVAL_ORDER
-from edgemeter.sinks.table_store import TableStore, new_store
+from edgemeter.sinks.reports import save_report
 from edgemeter.sources import access_log, bandwidth_feed
 from edgemeter.sources.tables import read_table
+from edgemeter.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
 RECORDS_VIEW = "log_records"
-QUARANTINE_TABLE = "quarantine"
-REASONS = ("null_payload", "too_few_fields", "too_many_fields", "bad_number")
 
 
 def register_records(messages: DataFrame, view: str = RECORDS_VIEW) -> DataFrame:
@@ -26,16 +25,16 @@ def register_records(messages: DataFrame, view: str = RECORDS_VIEW) -> DataFrame
     return typed
 
 
-def quarantine(messages: DataFrame, store: TableStore) -> dict[str, int]:
-    """Save the messages that are no records, with the reason. Returns the count per reason."""
+def quarantine(messages: DataFrame, folder: str) -> DataFrame:
+    """Save the messages that are no records, with the reason, and log the count per reason."""
     rejected = access_log.rejected_messages(messages.select(*ADDRESS, "payload"))
     counts = Observation()
     explained = access_log.explain_rejects(rejected.hint("rebalance")).observe(
-        counts, *(F.expr(f"count_if(reason = '{reason}') AS {reason}") for reason in REASONS)
+        counts, *(F.expr(f"count_if(reason = '{name}') AS {name}") for name in access_log.REASONS)
     )
-    store.save(QUARANTINE_TABLE, explained)
+    saved = save_report(explained, folder)
     logger.info("Quarantined log messages by reason: %s", counts.get)
-    return counts.get
+    return saved
 
 
 def typed_reports(messages: DataFrame) -> DataFrame:
@@ -88,9 +87,7 @@ def log_records_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unusable access-log message with the reason, so that it can be repaired and resent."""
-    store = new_store(spark, "quarantine")
-    quarantine(read_table(spark, data_dir, "access_log"), store)
-    return store.read(QUARANTINE_TABLE)
+    return quarantine(read_table(spark, data_dir, "access_log"), new_folder(spark, "quarantine"))
 
 
 def bandwidth_events_typed(spark: SparkSession, data_dir: str) -> DataFrame:

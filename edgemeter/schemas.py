@@ -44,6 +44,10 @@ class LogField(NamedTuple):
     name: str
     kind: str
 
+    @property
+    def column_type(self) -> str:
+        return BYTES if self.kind == "bigint" else self.kind
+
 
 # The access-log format: name and type of each pipe-separated field, in line order.
 _LOG_FORMAT = """
@@ -62,4 +66,9 @@ _LOG_FORMAT = """
 LOG_FIELDS = tuple(
     LogField(position, *entry.split()) for position, entry in enumerate(_LOG_FORMAT.split(","))
 )
+LOG_FIELD_NAMES = tuple(field.name for field in LOG_FIELDS)
 NUMERIC_LOG_FIELDS = tuple(field for field in LOG_FIELDS if field.kind != "string")
+
+TYPED_RECORD = "topic string, partition_num bigint, msg_offset bigint, " + ", ".join(
+    f"`{field.name}` {field.column_type}" for field in LOG_FIELDS
+)

@@ -55,6 +55,11 @@ class Snapshot:
     def has_table(self, table: str) -> bool:
         return table in self.layouts
 
+    def schema(self, table: str) -> StructType:
+        if not self.has_table(table):
+            raise MeteringError(f"No table {table!r} has been committed in {self.store.root}.")
+        return StructType.fromJson(self.layouts[table]["schema"])
+
     def since(self, earlier: "Snapshot") -> "Snapshot":
         """Only what was written after ``earlier``, for readers that follow an appended table."""
         folders = self.folders - earlier.folders
@@ -66,11 +71,7 @@ class Snapshot:
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """Scan a table, or only the given partitions of it."""
-        if not self.has_table(table):
-            raise MeteringError(f"No table {table!r} has been committed in {self.store.root}.")
-        spark, root = self.store.spark, self.store.root
-        layout = self.layouts[table]
-        schema = StructType.fromJson(layout["schema"])
+        spark, root, schema = self.store.spark, self.store.root, self.schema(table)
         paths = sorted(
             f"{root}/{folder.path}"
             for folder in self.folders
@@ -79,7 +80,8 @@ class Snapshot:
         if not paths:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return spark.range(0).select(*nulls).limit(0)
-        rows = spark.read.load(paths, layout["format"], schema, basePath=f"{root}/{table}")
+        file_format = self.layouts[table]["format"]
+        rows = spark.read.load(paths, file_format, schema, basePath=f"{root}/{table}")
         return rows.select(*schema.names)
 
 
@@ -98,7 +100,10 @@ class Transaction(Snapshot):
         partition_by: str | None = None,
         file_format: str = "parquet",
     ) -> set[str]:
-        """Add rows to a table and return the partitions that received any."""
+        """Add rows to a table and return the partitions that received any.
+
+        A column that only some writes have reads as null in the others.
+        """
         path = f"{table}/write=w{uuid.uuid4().hex}"
         target = f"{self.store.root}/{path}"
         if partition_by is None:
@@ -113,7 +118,10 @@ class Transaction(Snapshot):
                 for name in self.store.files.subfolders(target)
                 if name.startswith(f"{partition_by}=")
             ]
-        self.layouts[table] = {"format": file_format, "schema": rows.schema.jsonValue()}
+        known = self.schema(table) if self.has_table(table) else []
+        columns = {column.name: column for column in (*known, *rows.schema)}
+        schema = StructType(list(columns.values()))
+        self.layouts[table] = {"format": file_format, "schema": schema.jsonValue()}
         self.folders.update(written)
         return {folder.partition for folder in written}
 

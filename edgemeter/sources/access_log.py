@@ -15,21 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgemeter.functions.clock import BUCKET, DAY, ColumnOrName
-from edgemeter.schemas import ADDRESS, BYTES, LOG_FIELDS, NUMERIC_LOG_FIELDS, LogField
+from edgemeter.functions.numerals import NUMERALS
+from edgemeter.schemas import ADDRESS, LOG_FIELD_NAMES, LOG_FIELDS, NUMERIC_LOG_FIELDS, LogField
 
 FIELD_COUNT = len(LOG_FIELDS)
 MAX_EPOCH_SECONDS = 1e10
 
-# Spark's casts forgive two things that the log format does not: blanks around a whole number,
-# and spellings of the special doubles other than NaN and Infinity.
-_BARE_INTEGERS = r"\A[0-9+-]*\z"
-_STANDARD_SPECIALS = r"\A(?>[^iInN]+|NaN|Infinity)*+\z"
+REASONS = ("null_payload", "too_few_fields", "too_many_fields", "bad_number")
+FATAL_REASONS = ("null_payload", "bad_number")
+"""What fails a strict job. A wrong field count is everyday damage in transit, and never does."""
 
 # Trimming is costly and few lines need it, so it is only done where a line ends in a pipe.
 _SPLIT = r"split(if(endswith(payload, '|'), trim(TRAILING '|' FROM payload), payload), r'\|')"
 
 _BUCKET = f"try_cast(msec AS bigint) div {BUCKET} * {BUCKET}"
-_UPSTREAM = r"regexp_replace(upstream_addr, r':[0-9]+\z', '')"
 
 # Business terms that every record carries beside its fields.
 _TERMS = {
@@ -41,7 +40,7 @@ _TERMS = {
     "record_date": f"string(date_from_unix_date(try_cast(floor({_BUCKET} / {DAY}) AS int)))",
     "client": "if(remote_addr IN ('-', ''), NULL, remote_addr)",
     "path": "substring_index(request_uri, '?', 1)",
-    "upstream": _UPSTREAM,
+    "upstream": r"regexp_replace(upstream_addr, r':[0-9]+\z', '')",
     "cache_hit": r"is_hit RLIKE r'\A[Hh][Ii][Tt]\z'",
     "is_server_error": "status BETWEEN 500 AND 599",
 }
@@ -58,24 +57,22 @@ def _number(field: LogField, text: str) -> str:
 def _typed(field: LogField) -> str:
     if field.kind == "string":
         return _text(field)
-    number = _number(field, _text(field))
-    return f"cast({number} AS {BYTES})" if field.kind == "bigint" else number
+    return f"cast({_number(field, _text(field))} AS {field.column_type})"
 
 
 def valid_numbers(texts: Mapping[LogField, str]) -> str:
-    """SQL condition: each given SQL text is ``-`` or a valid value of its numeric field."""
-    integers = [text for field, text in texts.items() if field.kind != "double"]
-    doubles = [text for field, text in texts.items() if field.kind == "double"]
-    conditions = [
-        f"concat({', '.join(group)}) RLIKE r'{pattern}'"
-        for group, pattern in ((integers, _BARE_INTEGERS), (doubles, _STANDARD_SPECIALS))
-        if group
+    """SQL condition: each given SQL text is ``-`` or a valid value of its numeric field.
+
+    One pattern checks them all. A cast for each would more than double the generated method, and
+    the JVM does not compile one of over 8,000 bytes.
+    """
+    pattern = "".join(rf"(?>(?:-|{NUMERALS[field.kind]})\|)" for field in texts)
+    conditions = [rf"concat_ws('|', {', '.join(texts.values())}, '') RLIKE r'\A{pattern}'"]
+    conditions += [
+        f"(abs({_number(field, text)}) < {MAX_EPOCH_SECONDS}D) IS TRUE"
+        for field, text in texts.items()
+        if field.name == "msec"
     ]
-    for field, text in texts.items():
-        if field.name == "msec":
-            conditions.append(f"(abs({_number(field, text)}) < {MAX_EPOCH_SECONDS}D) IS TRUE")
-        else:
-            conditions.append(f"{_number(field, text)} IS NOT NULL")
     return " AND ".join(conditions)
 
 
@@ -119,7 +116,7 @@ def requests(messages: DataFrame) -> DataFrame:
 
 def typed_records(messages: DataFrame) -> DataFrame:
     """Each record's address and its 39 fields in line order."""
-    return records(messages).select(*ADDRESS, *(field.name for field in LOG_FIELDS))
+    return records(messages).select(*ADDRESS, *LOG_FIELD_NAMES)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
@@ -156,10 +153,7 @@ def explain_rejects(rejected: DataFrame) -> DataFrame:
 
 
 def is_fatal() -> Column:
-    """Whether strict parsing fails on a parsed line: no payload, or 39 fields with a bad number.
-
-    A wrong field count is everyday damage in transit and is set aside even in strict mode.
-    """
+    """Whether a parsed line is rejected for one of the :data:`FATAL_REASONS`."""
     return F.expr(f"fields IS NULL OR (size(fields) = {FIELD_COUNT} AND NOT is_record)")
 
 

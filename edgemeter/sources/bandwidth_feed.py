@@ -17,7 +17,7 @@ _SEALED_REPORT = (
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?=\s*[,\]}}])'
-_UNUSUAL_TEXT_MEMBER = r'"(?:uuid|sp|location|\w*\\u[\w\\]*)"\s*+:\s*+(?!"|\[[0-9, ]*\])'
+_UNUSUAL_TEXT_MEMBER = r'"(?:uuid|sp|location)"\s*+:\s*+(?!"|\[[0-9, ]*\])'
 _GUARD = "\ufdd0\ufdd1"
 
 
@@ -46,7 +46,8 @@ def decode_reports(messages: DataFrame) -> DataFrame:
     first element of an array that ends in a seal; glued or trailing text breaks the seal.
     """
     payload = F.col("payload")
-    spelled = F.when(payload.rlike(_UNUSUAL_TEXT_MEMBER), _guard_numbers(payload))
+    may_be_respelled = payload.rlike(_UNUSUAL_TEXT_MEMBER) | payload.contains(r"\u")
+    spelled = F.when(may_be_respelled, _guard_numbers(payload))
     seal = "string(xxhash64(payload))"
     sealed = F.concat(
         F.lit("["), spelled.otherwise(payload), F.lit(',{"seal":"'), F.expr(seal), F.lit('"}]')

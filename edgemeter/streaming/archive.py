@@ -1,48 +1,58 @@
-"""Archiving every well-formed log line as a typed record, one folder per day."""
+"""Archiving every well-formed log line as a typed record, one folder per day.
+
+The archive is plain Parquet, written by Spark's file sink::
+
+    <archive>/kind=record/record_date=2021-11-05/part-….parquet
+    <archive>/kind=quarantine/record_date=undated/part-….parquet
+
+Both kinds go through the same sink, so the log is read once and the sink's one commit per batch
+archives or quarantines each message exactly once. Nothing is shuffled.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edgemeter.schemas import ADDRESS, BYTES, LOG_FIELDS
-from edgemeter.sources.access_log import records, rejected_messages
+from edgemeter.schemas import ADDRESS, LOG_FIELD_NAMES, TYPED_RECORD
+from edgemeter.sources.access_log import parse_lines
 from edgemeter.sources.brokers import Broker, table_broker
+from edgemeter.sources.traffic_store import UNDATED
 from edgemeter.streaming.runner import UNTIL_DRAINED, trigger_for
 from edgemeter.workspace import new_folder
 
-ARCHIVED_RECORD = ", ".join(
-    [
-        "topic string, partition_num bigint, msg_offset bigint",
-        *(f"`{f.name}` {BYTES if f.kind == 'bigint' else f.kind}" for f in LOG_FIELDS),
-        "record_date string",
-    ]
-)
+_ARCHIVED_MESSAGE = f"{TYPED_RECORD}, payload string, kind string, record_date string"
 
 
 def start_archive(
     broker: Broker, archive: str, checkpoint: str, *, batch_interval: str | None = "5 minutes"
-) -> list[StreamingQuery]:
-    """Append records to ``<archive>/records`` and all other messages to ``<archive>/quarantine``.
-
-    Both are plain Parquet tables written by Spark's file sink, whose log hides the files of a
-    failed batch from readers. A late record lands in its own day's folder, and nothing is shuffled.
-    """
-    messages = broker.subscribe()
-    typed = records(messages).select(*ADDRESS, *(f.name for f in LOG_FIELDS), "record_date")
-    writers = {
-        "records": typed.writeStream.partitionBy("record_date"),
-        "quarantine": rejected_messages(messages.select(*ADDRESS, "payload")).writeStream,
-    }
-    return [
-        writer.trigger(**trigger_for(batch_interval)).start(
-            f"{archive}/{table}", "parquet", checkpointLocation=f"{checkpoint}/{table}"
-        )
-        for table, writer in writers.items()
-    ]
+) -> StreamingQuery:
+    """Append every message of every topic to ``archive``; a late record joins its own day."""
+    rows = parse_lines(broker.subscribe()).select(
+        *ADDRESS,
+        *LOG_FIELD_NAMES,
+        F.expr("if(is_record, NULL, payload) AS payload"),
+        F.expr("if(is_record, 'record', 'quarantine') AS kind"),
+        F.expr(f"if(is_record, record_date, '{UNDATED}') AS record_date"),
+    )
+    writer = rows.writeStream.partitionBy("kind", "record_date")
+    return writer.trigger(**trigger_for(batch_interval)).start(
+        archive, "parquet", checkpointLocation=checkpoint
+    )
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    return spark.read.schema(ARCHIVED_RECORD).parquet(f"{archive}/records")
+    """The archived records: address, 39 typed fields and ``record_date``."""
+    return _read_kind(spark, archive, "record").select(*ADDRESS, *LOG_FIELD_NAMES, "record_date")
+
+
+def read_archive_quarantine(spark: SparkSession, archive: str) -> DataFrame:
+    """The address and payload of each message that was no record."""
+    return _read_kind(spark, archive, "quarantine").select(*ADDRESS, "payload")
+
+
+def _read_kind(spark: SparkSession, archive: str, kind: str) -> DataFrame:
+    """Read from the archive's root, where the sink's log hides the files of failed batches."""
+    return spark.read.schema(_ARCHIVED_MESSAGE).parquet(archive).where(F.col("kind") == kind)
 
 
 def summarize_archive(archived: DataFrame) -> DataFrame:
@@ -58,10 +68,7 @@ def summarize_archive(archived: DataFrame) -> DataFrame:
 
 def raw_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary per day and node of the archive that the log stream leaves."""
-    archive = new_folder(spark, "archive")
+    archive, checkpoint = new_folder(spark, "archive"), new_folder(spark, "checkpoint")
     broker = table_broker(spark, data_dir, "access_log")
-    for query in start_archive(
-        broker, archive, f"{archive}/_checkpoint", batch_interval=UNTIL_DRAINED
-    ):
-        query.awaitTermination()
+    start_archive(broker, archive, checkpoint, batch_interval=UNTIL_DRAINED).awaitTermination()
     return summarize_archive(read_archive(spark, archive))

@@ -25,15 +25,14 @@ def publish_readings(readings: DataFrame, broker: Broker, topic: str = BANDWIDTH
     broker.publish(encode_readings(readings, topic))
 
 
-def sum_bandwidth(events: DataFrame) -> DataFrame:
-    """The events' bandwidth and number per arrival minute, device, provider and location."""
+def _tally_reports(messages: DataFrame) -> DataFrame:
+    """The one read of a batch: a row for each sum of events, and one for each ``reject``."""
+    reject = F.when(F.col("verdict") != "ok", F.struct(*ADDRESS, "verdict", "payload"))
     return (
-        events.groupBy(arrival_slot(MINUTE).alias("minute"), *TEXT_MEMBERS)
+        decode_reports(messages)
+        .withColumn("verdict", verdict())
+        .groupBy(arrival_slot(MINUTE).alias("minute"), *TEXT_MEMBERS, reject.alias("reject"))
         .agg(*sums("bandwidth"), F.count("*").alias("events"))
-        .select(
-            time_text("minute").alias("batch_minute"),
-            *("uuid", "sp", "bandwidth", "location", "events"),
-        )
     )
 
 
@@ -54,13 +53,16 @@ def start_bandwidth_sums(
     """
 
     def update(change: Transaction, messages: DataFrame) -> None:
-        with cached(_essentials(messages)) as reports:
-            unusable = reports.where("verdict != 'ok'").select(*ADDRESS, "verdict", "payload")
-            if strict and (fatal := describe_rows(unusable.drop("payload"))):
-                raise MalformedBatch(f"Unusable bandwidth reports at {fatal}")
-            batch_sums = sum_bandwidth(reports.where("verdict = 'ok'"))
-            change.append(SUMS_TABLE, batch_sums, file_format="json")
-            change.append(QUARANTINE_TABLE, unusable.hint("rebalance"))
+        with cached(_tally_reports(messages)) as tally:
+            rejects = tally.where("reject IS NOT NULL").select("reject.*")
+            if strict and (examples := describe_rows(rejects.drop("payload"))):
+                raise MalformedBatch(f"Unusable bandwidth reports at {examples}")
+            batch_sums = tally.where("reject IS NULL").select(
+                time_text("minute").alias("batch_minute"),
+                *("uuid", "sp", "bandwidth", "location", "events"),
+            )
+            change.append(SUMS_TABLE, batch_sums.hint("rebalance"), file_format="json")
+            change.append(QUARANTINE_TABLE, rejects.hint("rebalance"))
             if echo_lines:
                 for (line,) in batch_sums.select(F.to_json(F.struct("*"))).take(echo_lines):
                     print(line, flush=True)
@@ -68,17 +70,6 @@ def start_bandwidth_sums(
     return StreamJob(broker.subscribe(topic), once_into(store, update), checkpoint, batch_interval)
 
 
-def _essentials(messages: DataFrame) -> DataFrame:
-    """Decode once, and keep the payload only of an unusable report."""
-    reports = decode_reports(messages).withColumn("verdict", verdict())
-    return reports.selectExpr(
-        *ADDRESS,
-        *TEXT_MEMBERS,
-        *("arrived_at", "bandwidth", "verdict"),
-        "if(verdict = 'ok', NULL, payload) AS payload",
-    )
-
-
 def device_totals(store: TableStore) -> DataFrame:
     """All the stream's lines added up per device, provider and location."""
     return store.read(SUMS_TABLE).groupBy(*TEXT_MEMBERS).agg(*sums("bandwidth", "events"))
