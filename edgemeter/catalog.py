@@ -1,6 +1,7 @@
-"""Every job that runs on a data folder, by name."""
+"""The jobs that run on a data folder, and the live tables, by name."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,12 +9,13 @@ from edgemeter.plans.audience import abuse, reach, token_rings
 from edgemeter.plans.billing import charges, disputes
 from edgemeter.plans.capacity import curves, load, rollups
 from edgemeter.plans.delivery import caching, content, performance
-from edgemeter.plans.devices import whereabouts
+from edgemeter.plans.devices import reported, whereabouts
 from edgemeter.plans.metering import backfill, traffic, upkeep
 from edgemeter.plans.models import cache_misses, day_shapes, download_time, forecast, sampling
 from edgemeter.plans.offsets import ranges, replay, resume, submissions
-from edgemeter.plans.quality import log_health, parsing
-from edgemeter.plans.topology import hierarchy
+from edgemeter.plans.quality import log_health, parsing, salvage
+from edgemeter.plans.topology import hierarchy, offload
+from edgemeter.sinks.table_store import TableStore
 from edgemeter.streaming import (
     alerts,
     archive,
@@ -25,6 +27,7 @@ from edgemeter.streaming import (
     node_traffic,
     sessions,
 )
+from edgemeter.streaming.runner import StreamJob
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -53,6 +56,7 @@ JOBS: dict[str, Job] = {
         charges.channel_p95_billing,
         charges.channel_daily_peak,
         charges.node_peak_cost_share,
+        disputes.metered_line_items,
         disputes.metering_reconciliation,
         disputes.resent_line_overbilling,
         disputes.late_traffic_restatement,
@@ -73,6 +77,7 @@ JOBS: dict[str, Job] = {
         performance.channel_service_levels,
         performance.upstream_health,
         performance.approx_latency_quantiles,
+        reported.device_bandwidth_daily,
         whereabouts.device_state_history,
         whereabouts.traffic_by_device_location,
         backfill.node_traffic_backfill,
@@ -99,7 +104,43 @@ JOBS: dict[str, Job] = {
         parsing.log_lines_quarantine,
         parsing.bandwidth_events_typed,
         parsing.strict_batch_validation,
+        salvage.quarantine_salvage,
+        offload.origin_offload,
         hierarchy.upstream_chain_roots,
         hierarchy.upstream_failure_reach,
     )
 }
+
+
+class LiveJob(NamedTuple):
+    """How to keep a table current from the message streams named in ``inputs``, and read it."""
+
+    start: Callable[..., StreamJob]
+    read: Callable[[TableStore], DataFrame]
+    inputs: tuple[str, ...] = ("access_log",)
+
+
+LIVE_TABLES: dict[str, LiveJob] = {
+    "daily_totals": LiveJob(channel_usage.start_daily_totals, channel_usage.read_daily_totals),
+    "sliding_bandwidth": LiveJob(
+        channel_usage.start_sliding_bandwidth, channel_usage.read_sliding_bandwidth
+    ),
+    "quota_crossings": LiveJob(
+        channel_usage.start_quota_crossings, channel_usage.read_quota_crossings
+    ),
+    "deduplicated_traffic": LiveJob(
+        corrections.start_deduplicated_metering, corrections.read_deduplicated_traffic
+    ),
+    "late_split": LiveJob(corrections.start_late_split, corrections.read_late_split),
+    "incidents": LiveJob(alerts.start_error_alerts, alerts.read_incidents),
+    "viewer_sessions": LiveJob(sessions.start_viewer_sessions, sessions.read_sessions),
+    "heavy_clients": LiveJob(heavy_clients.start_heavy_clients, heavy_clients.read_heavy_clients),
+    "device_latest": LiveJob(
+        device_watch.start_device_latest, device_watch.read_device_latest, ("bandwidth_feed",)
+    ),
+    "reported_vs_metered": LiveJob(
+        device_watch.start_reported_vs_metered,
+        device_watch.read_reported_vs_metered,
+        ("access_log", "bandwidth_feed"),
+    ),
+}

@@ -18,7 +18,7 @@ class LedgerConflict(MeteringError):
 
 
 class ConcurrentCommit(MeteringError):
-    """Another writer committed to the same table store first."""
+    """Another writer changed the data that a commit was about to replace."""
 
 
 class TotalsMismatch(MeteringError):

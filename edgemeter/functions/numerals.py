@@ -1,6 +1,6 @@
 """How numbers are spelled in a log line, as regular expressions.
 
-A cast cannot judge these texts: Spark forgives blanks around a whole number and spellings such as
+A cast cannot check these texts: Spark forgives blanks around a whole number and spellings such as
 ``inf``, and the log format does not. Every text that matches here casts to its type.
 """
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgemeter.functions.clock import floor_div
-from edgemeter.schemas import PARTITION
+from edgemeter.schemas import ADDRESS, PARTITION
 
 LEDGER_KEY = (*PARTITION, "from_offset")
 PARTITIONS_PER_STREAM = 200_000
@@ -76,6 +76,21 @@ def resume_points(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def lost_positions(messages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The positions that lie before or beyond their partition's retained offsets."""
+    return (
+        messages.select(*ADDRESS)
+        .unionByName(ledger, allowMissingColumns=True)
+        .groupBy(*PARTITION)
+        .agg(
+            F.expr("max(from_offset) AS position"),
+            F.expr("min(msg_offset) AS earliest_offset"),
+            F.expr("max(msg_offset) + 1 AS end_offset"),
+        )
+        .where("position NOT BETWEEN earliest_offset AND end_offset")
+    )
+
+
 def start_verdict() -> Column:
     """How a range's ``from_offset`` stands to its partition's ``position``."""
     return F.expr(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from edgemeter.functions.measures import sums
 from edgemeter.operators.joins import join_null_safe
 
-# Bands widen with the value, so any range of values takes a few thousand of them at most.
-_BAND = "coalesce(floor(signum(_value) * log1p(abs(_value)) * 128), 0)"
+# A band spans under one percent of its values, and a few thousand bands cover any range.
+_BAND = "coalesce(floor(signum(_value) * log1p(abs(_value) * 1e6) * 128), 0)"
 
 
 def percentiles_with_sums(
@@ -57,12 +57,11 @@ def percentiles_with_sums(
         f"{rank} - _below BETWEEN 1 AND _unopened.measured" for rank in ranks.values()
     )
     in_band = Window.partitionBy(*keys, "_band").orderBy("_value")
+    amounts = {name: F.expr(f"if(measured IS NULL, _unopened.{name}, {name})") for name in additive}
     opened = (
         join_null_safe(bands, histogram, [*keys, "_band"], "left", F.expr(holds_a_rank))
-        .withColumns({name: F.expr(f"coalesce({name}, _unopened.{name})") for name in additive})
+        .withColumns(amounts)
         .withColumn("_rank", F.col("_below") + F.sum("measured").over(in_band))
     )
-    return opened.groupBy(*keys).agg(
-        *sums(*additive),
-        *(F.expr(f"min(if(_rank >= {rank}, _value, NULL)) AS {name}") for name, rank in ranks.items()),
-    )
+    at_ranks = [f"min(if(_rank >= {rank}, _value, NULL)) AS {name}" for name, rank in ranks.items()]
+    return opened.groupBy(*keys).agg(*sums(*additive), *map(F.expr, at_ranks))

@@ -74,7 +74,7 @@ def score_clients(behaviour: DataFrame, suspect_score: float = SUSPECT_SCORE) ->
         excesses[name] = F.least(F.greatest(deviations, F.lit(0.0)), F.lit(MAX_DEVIATIONS))
     score = sum(excesses.values()) / len(excesses)
     strongest = F.greatest(
-        *(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in excesses.items())
+        *(F.struct(by.alias("by"), F.lit(name).alias("name")) for name, by in excesses.items())
     )
     return behaviour.select(
         "*",

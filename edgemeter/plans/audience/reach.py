@@ -43,9 +43,11 @@ def unique_clients(sketches: DataFrame) -> DataFrame:
 def returning_clients(sketches: DataFrame) -> DataFrame:
     """Per channel and day, the clients of that day or the day before, and those of both."""
     by_day = Window.partitionBy("sp_channel").orderBy("record_date")
-    pairs = sketches.withColumns(
-        {"earlier": F.lag("clients").over(by_day), "earlier_date": F.lag("record_date").over(by_day)}
-    ).where("datediff(date(record_date), date(earlier_date)) = 1")
+    pairs = (
+        sketches.withColumn("earlier", F.lag("clients").over(by_day))
+        .withColumn("earlier_date", F.lag("record_date").over(by_day))
+        .where("datediff(date(record_date), date(earlier_date)) = 1")
+    )
     either = _estimate(F.theta_union("clients", "earlier", SKETCH_BITS))
     both = _estimate(F.theta_intersection("clients", "earlier"))
     return pairs.select(

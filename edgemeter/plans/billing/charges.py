@@ -34,7 +34,8 @@ def p95_bills(stored: DataFrame) -> DataFrame:
         }
     )
     buckets = f"active_days * {BUCKETS_PER_DAY}"
-    is_billed = f"rank + if(traffic < 0, {buckets} - reported, 0) = {buckets} div {BUCKETS_PER_PEAK} + 1"
+    true_rank = f"rank + if(traffic < 0, {buckets} - reported, 0)"
+    is_billed = f"{true_rank} = {buckets} div {BUCKETS_PER_PEAK} + 1"
     p95_traffic = or_zero(F.expr(f"max(if({is_billed}, traffic, NULL))"))
     return ranked.groupBy(*month, "active_days").agg(
         p95_traffic.alias("p95_traffic"),

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgemeter.functions.clock import DAY, HOUR, arrival_date, floor_to
+from edgemeter.functions.clock import DAY, HOUR, arrival_date, floor_to, time_text
 from edgemeter.functions.measures import sum_where
 from edgemeter.functions.submit_ids import batch_ms
-from edgemeter.schemas import BYTES
+from edgemeter.schemas import ADDRESS, BYTES
 from edgemeter.sources.access_log import line_fingerprint, metered_records, parse_lines
 from edgemeter.sources.tables import read_table
 from edgemeter.sources.traffic_store import dated_rows
@@ -14,6 +14,18 @@ from edgemeter.sources.traffic_store import dated_rows
 CLOSING_DELAY = HOUR
 
 
+def line_items(messages: DataFrame) -> DataFrame:
+    """Each metered line with the bucket that it was billed in and the bytes that it was billed."""
+    return metered_records(messages).select(
+        *ADDRESS,
+        *("sp_channel", "node_tag", time_text("bucket").alias("record_time")),
+        *("request_method", "host", "path"),
+        F.expr("segment_bytes_sent AS segment_bytes"),
+        F.expr("if(is_closing, request_length, 0) AS request_bytes"),
+        "traffic",
+    )
+
+
 def reconcile(messages: DataFrame) -> DataFrame:
     """Every message under the first rule that applies to it, per arrival day and channel."""
     outcome = F.expr(
@@ -24,14 +36,14 @@ def reconcile(messages: DataFrame) -> DataFrame:
                 ELSE 'metered' END AS outcome"""
     )
     channel = F.expr("if(is_record, sp_channel, NULL) AS sp_channel")
-    request_bytes = sum_where(F.expr("is_record AND is_closing"), F.col("request_length").cast(BYTES))
+    request_length = F.col("request_length").cast(BYTES)
     return (
         parse_lines(messages)
         .groupBy(arrival_date(), channel, outcome)
         .agg(
             F.count("*").alias("messages"),
             sum_where("is_record", "segment_bytes_sent").alias("segment_bytes"),
-            request_bytes.alias("request_bytes"),
+            sum_where(F.expr("is_record AND is_closing"), request_length).alias("request_bytes"),
         )
     )
 
@@ -73,6 +85,11 @@ def restatements(stored: DataFrame, closing_delay: int = CLOSING_DELAY) -> DataF
     )
 
 
+def metered_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An itemised bill: every metered line with its bucket and bytes, as evidence in a dispute."""
+    return line_items(read_table(spark, data_dir, "access_log"))
+
+
 def metering_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every log message per channel: what was billed, what each rule left out."""
     return reconcile(read_table(spark, data_dir, "access_log"))

@@ -115,10 +115,11 @@ def spikes(stored: DataFrame, factor: int = SPIKE_FACTOR) -> DataFrame:
 
 def silences(stored: DataFrame, min_buckets: int = MIN_SILENT_BUCKETS) -> DataFrame:
     """Stretches of at least ``min_buckets`` without a row, between two active buckets of a node."""
+    by_time = Window.partitionBy("node_tag").orderBy("bucket")
     return (
         totals_by(stored, "node_tag", "bucket")
         .where(F.col("bucket") >= FIRST_CLOCKED_SECOND)
-        .withColumn("resumed", F.lead("bucket").over(Window.partitionBy("node_tag").orderBy("bucket")))
+        .withColumn("resumed", F.lead("bucket").over(by_time))
         .select(
             "node_tag",
             time_text(F.col("bucket") + BUCKET).alias("silent_from"),

@@ -28,7 +28,8 @@ def heaviest_objects(messages: DataFrame, count: int = TOP_OBJECTS) -> DataFrame
         )
     )
     so_far = F.sum("traffic").over(Window.partitionBy("sp_channel").orderBy("rank"))
-    return top_items_with_total(per_client, ["sp_channel"], ["host", "path"], amounts, count).select(
+    heaviest = top_items_with_total(per_client, ["sp_channel"], ["host", "path"], amounts, count)
+    return heaviest.select(
         "sp_channel",
         F.col("rank").alias("traffic_rank"),
         "host",
@@ -43,9 +44,8 @@ def hotlinks(messages: DataFrame) -> DataFrame:
     is_foreign = "site != '' AND site != own AND NOT endswith(site, '.' || own)"
     referred = (
         metered_records(messages)
-        .withColumns(
-            {"site": ascii_lower(F.regexp_extract("http_referer", _SITE, 1)), "own": ascii_lower("host")}
-        )
+        .withColumn("own", ascii_lower("host"))
+        .withColumn("site", ascii_lower(F.regexp_extract("http_referer", _SITE, 1)))
         .withColumn("site", F.expr(f"if({is_foreign}, site, NULL)"))
     )
     # All other traffic of a channel stays in one row without a site, to complete its total.

@@ -89,7 +89,7 @@ def merge_delivery(store: TableStore, delivery: DataFrame, delivery_id: str) ->
             )
         )
         change.replace_partitions(TOTALS_TABLE, merged, "record_date")
-        change.marks[mark] = change.version
+        change.marks[mark] = True
 
 
 def delivery_outcome(totals: DataFrame, delivery_id: str) -> DataFrame:

@@ -18,7 +18,8 @@ def fit_download_times(messages: DataFrame, min_requests: int = MIN_REQUESTS) ->
     """
     moments = (
         requests(messages)
-        .where(F.expr("status IN (200, 206) AND body_bytes_sent > 0") & is_plausible("request_time"))
+        .where("status IN (200, 206) AND body_bytes_sent > 0")
+        .where(is_plausible("request_time"))
         .selectExpr(
             *("node_tag", "cache_hit", "bigint(body_bytes_sent) AS size"),
             *("ln(body_bytes_sent) AS x", "ln(request_time) AS y"),

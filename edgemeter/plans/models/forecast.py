@@ -26,7 +26,7 @@ _ANGLE = "pi() * wave * hour / 12"
 
 
 def hourly_traffic(stored: DataFrame, day: date) -> DataFrame:
-    """Each channel's ``traffic`` and stored ``rows`` per ``hour`` and ``days_back`` from ``day``."""
+    """Each channel's ``traffic`` and ``rows`` per ``hour`` and ``days_back`` from ``day``."""
     return (
         dated_rows(stored)
         .where((F.col("bucket") >= FIRST_CLOCKED_SECOND) & (F.col("record_date") <= str(day)))
@@ -80,7 +80,7 @@ def forecast(hourly: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame
 
 
 def forecast_errors(forecasts: DataFrame, hourly: DataFrame) -> DataFrame:
-    """The squared errors on day 0 of the forecasts, of the day before, and of a flat weekly mean."""
+    """The squared errors on day 0 of the forecasts, the day before and a flat weekly mean."""
     hours = (
         hourly.where("days_back <= 7")
         .unionByName(forecasts, allowMissingColumns=True)

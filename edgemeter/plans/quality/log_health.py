@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from edgemeter.functions.clock import BUCKET, DAY, arrival_date, arrival_slot, day_text
 from edgemeter.functions.measures import or_zero, sums
 from edgemeter.operators.percentiles import percentiles_with_sums
-from edgemeter.schemas import BLANKS, LOG_FIELDS, NUMERIC_LOG_FIELDS
+from edgemeter.schemas import BLANKS, LOG_FIELDS
 from edgemeter.sources.access_log import (
     FIELD_COUNT,
     records,
     split_lines,
-    valid_numbers,
+    valid_at_position,
     without_resends,
 )
 from edgemeter.sources.tables import read_table
@@ -30,15 +30,12 @@ def field_profile(messages: DataFrame) -> DataFrame:
         .groupBy("day", "field_index", "value")
         .agg(F.count("*").alias("lines"))
     )
-    is_valid = " ".join(
-        f"WHEN {field.position} THEN {valid_numbers({field: 'value'})}"
-        for field in NUMERIC_LOG_FIELDS
-    )
+    is_valid = valid_at_position("field_index", "value")
     profile = values.groupBy("day", "field_index").agg(
         *sums("lines"),
         F.expr("sum(if(value = '-', lines, 0)) AS dashes"),
         F.expr("sum(if(value = '', lines, 0)) AS empties"),
-        F.expr(f"sum(if(CASE field_index {is_valid} ELSE true END, 0, lines)) AS invalid_numbers"),
+        F.expr(f"sum(if({is_valid}, 0, lines)) AS invalid_numbers"),
         F.expr("count(*) AS distinct_values"),
         F.expr("max(length(value)) AS max_length"),
     )
@@ -57,7 +54,8 @@ def arrival_delays(messages: DataFrame) -> DataFrame:
     delays = (
         records(messages)
         .where("msec > 0")
-        .select("node_tag", arrival_date(), F.expr("unix_seconds(arrived_at) - floor(msec) AS delay"))
+        .withColumn("delay", F.expr("unix_seconds(arrived_at) - floor(msec)"))
+        .select("node_tag", arrival_date(), "delay")
     )
     return percentiles_with_sums(
         delays,

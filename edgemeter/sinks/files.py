@@ -23,8 +23,8 @@ class Files:
         self._system.mkdirs(self._path(path))
 
     def subfolders(self, path: str) -> list[str]:
-        """Names of the folders directly inside ``path``."""
-        entries = self._system.listStatus(self._path(path))
+        """Names of the folders directly inside ``path``; none if it does not exist."""
+        entries = self._system.listStatus(self._path(path)) if self.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def read_text(self, path: str) -> str:

@@ -7,8 +7,9 @@ commit file then says which folders count::
     <root>/traffic/write=w3f2…/record_date=2021-11-05/part-….parquet
     <root>/_commits/0000000007.json
 
-Readers see only committed folders, an interrupted writer leaves the tables as they were, and of
-two writers racing for one commit number the second fails. Nothing is overwritten or removed;
+Readers see only committed folders, and an interrupted writer leaves the tables as they were. A
+commit fails if another has meanwhile changed what it replaces, so a compaction of past days can
+run beside the stream, and two streams on one ledger cannot. Nothing is overwritten or removed;
 :meth:`TableStore.unused_folders` tells a retention job what may go.
 """
 
@@ -31,6 +32,8 @@ from edgemeter.workspace import new_folder
 FULL_LISTING_EVERY = 50
 """Most commits list only their changes. These list every folder, so opening a store stays quick."""
 
+_COMMIT_TRIES = 10
+
 
 class Folder(NamedTuple):
     """A folder of data files; ``partition`` is empty in a table without partitions."""
@@ -88,6 +91,11 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot under change. It reads its own writes; nobody else does until it commits."""
 
+    def __init__(self, base: Snapshot):
+        super().__init__(base.store, base.version, base.folders, base.layouts, base.marks)
+        self._base = base
+        self._replaced: set[tuple[str, str]] = set()
+
     def declare(self, table: str, columns: str) -> None:
         """Make a table with the given DDL ``columns`` readable before it has any rows."""
         schema = StructType.fromDDL(columns).jsonValue()
@@ -120,7 +128,7 @@ class Transaction(Snapshot):
             ]
         known = self.schema(table) if self.has_table(table) else []
         columns = {column.name: column for column in (*known, *rows.schema)}
-        schema = StructType(list(columns.values()))
+        schema = StructType(list(columns.values())).toNullable()
         self.layouts[table] = {"format": file_format, "schema": schema.jsonValue()}
         self.folders.update(written)
         return {folder.partition for folder in written}
@@ -132,13 +140,30 @@ class Transaction(Snapshot):
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: str | None, clear: Collection[str] = ()
     ) -> set[str]:
-        """Replace the partitions that ``rows`` fall in, and return them. Empty those in ``clear``."""
+        """Replace the partitions that ``rows`` fall in and return them; also empty ``clear``."""
         before = {folder for folder in self.folders if folder.table == table}
         written = self.append(table, rows, partition_by)
         replaced = written.union(clear)
         self.folders -= {folder for folder in before if folder.partition in replaced}
+        self._replaced.update((table, partition) for partition in replaced)
         return written
 
+    def as_commit(self, latest: Snapshot) -> dict:
+        """The content of the commit file that applies these changes on top of ``latest``."""
+        base = self._base
+        layouts, marks = _changed(self.layouts, base.layouts), _changed(self.marks, base.marks)
+        theirs = {(folder.table, folder.partition) for folder in latest.folders ^ base.folders}
+        if theirs & self._replaced or marks.keys() & _changed(latest.marks, base.marks).keys():
+            raise ConcurrentCommit(f"Another writer changed the same data in {self.store.root}.")
+        folders = (latest.folders - (base.folders - self.folders)) | (self.folders - base.folders)
+        inherited = _inherited_folders(latest, latest.version + 1)
+        return {
+            "added": sorted(folders - inherited),
+            "removed": sorted(inherited - folders),
+            "layouts": latest.layouts | layouts,
+            "marks": latest.marks | marks,
+        }
+
 
 class TableStore:
     """The tables kept under the folder ``root``, which need not exist yet."""
@@ -176,20 +201,17 @@ class TableStore:
     def transaction(self) -> Iterator[Transaction]:
         """Commit everything that the block changes, or nothing if it raises."""
         base = self.snapshot()
-        change = Transaction(self, base.version + 1, base.folders, base.layouts, base.marks)
+        change = Transaction(base)
         yield change
         before = (base.folders, base.layouts, base.marks)
         if (change.folders, change.layouts, change.marks) == before:
             return
-        inherited = _inherited_folders(base, change.version)
-        commit = {
-            "added": sorted(change.folders - inherited),
-            "removed": sorted(inherited - change.folders),
-            "layouts": change.layouts,
-            "marks": change.marks,
-        }
-        if not self.files.create_text(self._commit_path(change.version), json.dumps(commit)):
-            raise ConcurrentCommit(f"Another writer made commit {change.version} of {self.root}.")
+        for _ in range(_COMMIT_TRIES):
+            latest = self.snapshot()
+            commit = json.dumps(change.as_commit(latest))
+            if self.files.create_text(self._commit_path(latest.version + 1), commit):
+                return
+        raise ConcurrentCommit(f"Other writers keep taking the next commit number of {self.root}.")
 
     def unused_folders(self) -> list[str]:
         """Writes that the latest commit no longer uses, or that were never committed.
@@ -219,6 +241,10 @@ class TableStore:
         return version
 
 
+def _changed(entries: dict, before: dict) -> dict:
+    return {name: value for name, value in entries.items() if before.get(name) != value}
+
+
 def _inherited_folders(previous: Snapshot, version: int) -> set[Folder]:
     """The folders that commit ``version`` takes over without listing them."""
     return previous.folders if version % FULL_LISTING_EVERY else set()

@@ -21,6 +21,12 @@ from edgemeter.schemas import ADDRESS, LOG_FIELD_NAMES, LOG_FIELDS, NUMERIC_LOG_
 FIELD_COUNT = len(LOG_FIELDS)
 MAX_EPOCH_SECONDS = 1e10
 
+METERED_FIELDS = (
+    *("sp_channel", "msec", "request_method", "segment_bytes_sent"),
+    *("device_node", "request_length", "segment_type"),
+)
+"""The fields on which a bill depends."""
+
 REASONS = ("null_payload", "too_few_fields", "too_many_fields", "bad_number")
 FATAL_REASONS = ("null_payload", "bad_number")
 """What fails a strict job. A wrong field count is everyday damage in transit, and never does."""
@@ -76,6 +82,14 @@ def valid_numbers(texts: Mapping[LogField, str]) -> str:
     return " AND ".join(conditions)
 
 
+def valid_at_position(position: str, text: str) -> str:
+    """SQL condition: ``text`` is a valid value of the field at ``position``; any string is."""
+    numeric_cases = " ".join(
+        f"WHEN {field.position} THEN {valid_numbers({field: text})}" for field in NUMERIC_LOG_FIELDS
+    )
+    return f"CASE {position} {numeric_cases} ELSE true END"
+
+
 def split_lines(messages: DataFrame) -> DataFrame:
     """Add ``fields``: the payload split at every pipe, less the empty fields at its end.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemeter.errors import LostPosition, MeteringError
-from edgemeter.operators.ledger import assignments, describe_rows, resume_points
+from edgemeter.operators.ledger import assignments, describe_rows, lost_positions
 from edgemeter.schemas import MESSAGES
 from edgemeter.sinks.files import Files
 from edgemeter.sources.tables import table_path
@@ -62,8 +62,8 @@ class FolderBroker:
         return messages if topic is None else messages.where(F.col("topic") == topic)
 
     def assign(self, topic: str, positions: DataFrame, strict: bool) -> DataFrame:
-        points = resume_points(self.retained().where(F.col("topic") == topic), positions)
-        if lost := describe_rows(points.where("state IN ('expired', 'ahead')")):
+        retained = self.retained().where(F.col("topic") == topic)
+        if lost := describe_rows(lost_positions(retained, positions)):
             if strict:
                 raise LostPosition(f"Positions outside the retained offsets: {lost}")
             logger.warning("Positions outside the retained offsets: %s", lost)
@@ -97,11 +97,13 @@ class KafkaBroker:
     """A Kafka cluster, through Spark's ``spark-sql-kafka`` connector.
 
     The connector never commits offsets to Kafka: progress lives in the ledger and the checkpoint.
+    ``topic_pattern`` is the regular expression for the topics of a job that names none.
     ``client_options`` are Kafka client settings, such as ``security.protocol``.
     """
 
     spark: SparkSession
     servers: str
+    topic_pattern: str | None = None
     max_messages_per_batch: int | None = None
     max_messages_per_task: int = 1_000_000
     client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -118,7 +120,9 @@ class KafkaBroker:
 
     def subscribe_options(self, topic: str | None) -> dict[str, str]:
         """Connector options to follow a topic, including partitions that are added later."""
-        topics = {"subscribePattern": "(?!__).*"} if topic is None else {"subscribe": topic}
+        if not (topic or self.topic_pattern):
+            raise MeteringError(f"Name the topics to read, as in {KAFKA_SCHEME}host:9092/edge_.*")
+        topics = {"subscribe": topic} if topic else {"subscribePattern": self.topic_pattern}
         return {**self._reader_options(), **topics, "startingOffsets": "earliest"}
 
     def assign_options(self, topic: str, positions: DataFrame, strict: bool) -> dict[str, str]:
@@ -167,13 +171,19 @@ def to_kafka_rows(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("topic", "msg_key AS key", "payload AS value")
 
 
-def open_broker(spark: SparkSession, address: str, batch_limit: int | None = None) -> Broker:
-    """The broker at ``kafka://host:port`` or in a folder.
+def open_broker(
+    spark: SparkSession,
+    address: str,
+    batch_limit: int | None = None,
+    client_options: Mapping[str, str] | None = None,
+) -> Broker:
+    """The broker at ``kafka://host:port[/topic pattern]``, or in a folder.
 
     ``batch_limit`` bounds a batch, in messages for Kafka and in files for a folder.
     """
     if address.startswith(KAFKA_SCHEME):
-        return KafkaBroker(spark, address.removeprefix(KAFKA_SCHEME), batch_limit)
+        servers, _, topics = address.removeprefix(KAFKA_SCHEME).partition("/")
+        return KafkaBroker(spark, servers, topics, batch_limit, client_options=client_options or {})
     return FolderBroker(spark, address, batch_limit)
 
 

@@ -76,6 +76,11 @@ def start_error_alerts(
     return StreamJob(outcomes, once_into(store, _update_incidents), checkpoint, batch_interval)
 
 
+def read_incidents(store: TableStore) -> DataFrame:
+    """The incidents as they stand after the latest batch."""
+    return store.read(INCIDENTS_TABLE)
+
+
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One incident per run of buckets in which a node failed many requests, from the log stream."""
-    return replay_tables(spark, data_dir, start_error_alerts, "access_log").read(INCIDENTS_TABLE)
+    return read_incidents(replay_tables(spark, data_dir, start_error_alerts, "access_log"))

@@ -61,6 +61,7 @@ def start_daily_totals(
 
 
 def read_daily_totals(store: TableStore) -> DataFrame:
+    """Each channel's usage per day, with its first and last bucket as text."""
     as_text = {name: time_text(name) for name in ("first_bucket", "last_bucket")}
     return store.read(DAILY_TOTALS.name).withColumns(as_text)
 
@@ -83,6 +84,7 @@ def start_sliding_bandwidth(
 
 
 def read_sliding_bandwidth(store: TableStore) -> DataFrame:
+    """Each channel's traffic and mean bandwidth in every window that holds a record."""
     return store.read(SLIDING_TOTALS.name).select(
         "sp_channel",
         time_text("window_start").alias("window_start"),
@@ -132,6 +134,11 @@ def start_quota_crossings(
     return StreamJob(metered, once_into(store, update), checkpoint, batch_interval)
 
 
+def read_quota_crossings(store: TableStore) -> DataFrame:
+    """The tiers that each channel has reached in each month, and when."""
+    return store.read(CROSSINGS_TABLE)
+
+
 def stream_channel_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's daily usage, as the live table stands once the log has been streamed."""
     return read_daily_totals(replay_tables(spark, data_dir, start_daily_totals, "access_log"))
@@ -145,4 +152,4 @@ def stream_sliding_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quota_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each channel's monthly traffic first reached each usage tier, from the log stream."""
-    return replay_tables(spark, data_dir, start_quota_crossings, "access_log").read(CROSSINGS_TABLE)
+    return read_quota_crossings(replay_tables(spark, data_dir, start_quota_crossings, "access_log"))

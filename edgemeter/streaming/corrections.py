@@ -46,6 +46,7 @@ def start_deduplicated_metering(
 
 
 def read_deduplicated_traffic(store: TableStore) -> DataFrame:
+    """The distinct lines and their traffic per channel, node and bucket, over all batches."""
     return store.read(DEDUPLICATED_TABLE).groupBy(*TRAFFIC_KEY).agg(*sums("lines", "traffic"))
 
 
@@ -64,15 +65,13 @@ def start_late_split(
     """
 
     def update(change: Transaction, batch: DataFrame) -> None:
-        record_time = time_text("bucket").alias("record_time")
-        with cached(batch):
-            on_time = batch.where("NOT is_late").groupBy("node_tag", "bucket").agg(*sums("traffic"))
-            late = batch.where("is_late").hint("rebalance")
-            change.append(ON_TIME_TABLE, on_time.select("node_tag", record_time, "traffic"))
-            change.append(
-                CORRECTIONS_TABLE,
-                late.select(*ADDRESS, "sp_channel", "node_tag", record_time, "traffic"),
-            )
+        late = F.when(F.col("is_late"), F.struct(*ADDRESS, "sp_channel")).alias("late")
+        columns = ["node_tag", time_text("bucket").alias("record_time"), "traffic"]
+        with cached(batch.groupBy("node_tag", "bucket", late).agg(*sums("traffic"))) as tally:
+            on_time = tally.where("late IS NULL").select(*columns)
+            corrections = tally.where("late IS NOT NULL").select("late.*", *columns)
+            change.append(ON_TIME_TABLE, on_time.hint("rebalance"))
+            change.append(CORRECTIONS_TABLE, corrections.hint("rebalance"))
 
     metered = metered_records(broker.subscribe()).selectExpr(
         *ADDRESS,

@@ -1,4 +1,4 @@
-"""Live tables about the devices: their latest report, and what they report against what they log."""
+"""Live tables about devices: their latest report, and what they report against what they log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +99,7 @@ def start_reported_vs_metered(
 
 
 def read_reported_vs_metered(store: TableStore) -> DataFrame:
+    """Each device's hours, with ``seen_in`` for the streams in which it appeared."""
     return store.read(DEVICE_HOURS.name).select(
         "device_id",
         time_text("hour").alias("hour_start"),

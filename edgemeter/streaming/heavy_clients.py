@@ -43,7 +43,8 @@ def _merge_batch(change: Transaction, clients: DataFrame) -> None:
     counts = clients.selectExpr("explode(array(client, NULL)) AS remote_addr", "1L AS requests")
     if change.has_table(SUMMARY_TABLE):
         counts = counts.unionByName(change.read(SUMMARY_TABLE))
-    change.replace(SUMMARY_TABLE, trim_summary(counts.groupBy("remote_addr").agg(*sums("requests"))))
+    merged = counts.groupBy("remote_addr").agg(*sums("requests"))
+    change.replace(SUMMARY_TABLE, trim_summary(merged))
 
 
 def start_heavy_clients(

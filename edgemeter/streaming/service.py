@@ -32,6 +32,7 @@ class MeteringService:
     log_interval: str = "10 seconds"
     feed_interval: str = "60 seconds"
     strict: bool = False
+    zone: str = "UTC"
 
     @property
     def bandwidth(self) -> TableStore:
@@ -53,6 +54,7 @@ class MeteringService:
                 topic=self.log_topic,
                 batch_interval=self.log_interval,
                 strict=self.strict,
+                zone=self.zone,
             )
             on_exit.callback(metering.stop)
             bandwidth = start_bandwidth_sums(

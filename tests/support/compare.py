@@ -34,8 +34,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     session = connect(data_dir)
     expected = session.sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types, strict=True))
-    assert_same_rows(result.collect(), expected.fetchall())
+    columns = list(zip(expected.columns, types, strict=True))
+    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
+    rows = expected.fetchall()
+    assert rows, "The data gives the comparison nothing to check."
+    assert_same_rows(result.collect(), rows)
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
