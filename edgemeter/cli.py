@@ -128,6 +128,11 @@ def _compact(spark: SparkSession, options: Options) -> None:
     compact(TableStore(spark, options.store), options.table, options.day)
 
 
+def _repack(spark: SparkSession, options: Options) -> None:
+    """Gather the small files that a stream has appended to any table."""
+    TableStore(spark, options.store).repack(options.table, options.partition)
+
+
 def _read(spark: SparkSession, options: Options) -> None:
     """Show or export a table that a stream or a backfill keeps."""
     store = TableStore(spark, options.store)
@@ -279,6 +284,11 @@ def _add_batch_commands(add_command: Callable[..., Parser]) -> None:
     command.add_argument("--table", default=TRAFFIC_TABLE)
     command.add_argument("--day", action="append", help="may be repeated; default: all days")
 
+    command = add_command("repack", _repack)
+    command.add_argument("table")
+    command.add_argument("--store", required=True)
+    command.add_argument("--partition", action="append", help="may be repeated; default: all")
+
     command = add_command("read", _read)
     command.add_argument("table")
     command.add_argument("--store", required=True)

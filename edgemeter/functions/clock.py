@@ -7,6 +7,8 @@ zone-less timestamps, so neither the session's nor the machine's time zone can c
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from edgemeter.functions.columns import ColumnOrName, as_column
+
 MINUTE = 60
 BUCKET = 300
 HOUR = 3600
@@ -16,12 +18,6 @@ BUCKETS_PER_DAY = DAY // BUCKET
 FIRST_CLOCKED_SECOND = 365 * DAY
 """Start of 1971. Earlier buckets come from servers that logged without a clock."""
 
-ColumnOrName = Column | str
-
-
-def as_column(value: ColumnOrName) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
 
 def floor_to(value: ColumnOrName, step: int) -> Column:
     """The largest multiple of ``step`` that is not above the whole number ``value``."""

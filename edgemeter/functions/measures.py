@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from edgemeter.functions.clock import BUCKET, DAY, ColumnOrName, as_column
+from edgemeter.functions.clock import BUCKET, DAY
+from edgemeter.functions.columns import ColumnOrName, as_column
 
 
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -20,6 +21,7 @@ def bits_per_second(traffic: ColumnOrName, seconds: int = BUCKET) -> Column:
 
 
 def or_zero(value: ColumnOrName) -> Column:
+    """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 

@@ -22,13 +22,14 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
     that open walks point at can only shrink. Once it stops shrinking, following links merely
     permutes it, so it is exactly the nodes on loops.
     """
-    walks = parents.selectExpr("node", "parent", "parent AS tip", "1L AS hops", "false AS ended")
-    walks, _ = save_step(walks, nodes=F.count("*"))
+    walks = materialize(
+        parents.selectExpr("node", "parent", "parent AS tip", "1L AS hops", "false AS ended")
+    )
     previous_tips = None
     while True:
-        walks, step = save_step(_jump(_jump(walks)), open_walks=F.count_if(~F.col("ended")))
+        walks, open_walks = save_step(_jump(_jump(walks)), "NOT ended")
         tips = walks.where("NOT ended").select(F.col("tip").alias("node")).distinct()
-        progress = (step["open_walks"], tips.count()) if step["open_walks"] else None
+        progress = (open_walks, tips.count()) if open_walks else None
         if progress in (None, previous_tips):
             break
         previous_tips = progress
@@ -63,9 +64,9 @@ def shortest_chains(links: DataFrame) -> DataFrame:
     ``links`` are distinct and none leads from a node to itself. With all chains of up to n hops
     known, a longer one of up to 2n is a chain of exactly n followed by a known one.
     """
-    chains, step = save_step(links.withColumn("hops", F.lit(1)), longest=F.count("*"))
+    chains, extensible = save_step(links.withColumn("hops", F.lit(1)))
     length = 1
-    while step["longest"]:
+    while extensible:
         heads = chains.where(F.col("hops") == length).selectExpr("source", "target AS via")
         tails = chains.selectExpr("source AS via", "target", f"hops + {length} AS hops")
         longer = heads.join(tails, "via").where("source != target").drop("via")
@@ -73,7 +74,7 @@ def shortest_chains(links: DataFrame) -> DataFrame:
             chains.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
         )
         length *= 2
-        chains, step = save_step(shortest, longest=F.count_if(F.col("hops") == length))
+        chains, extensible = save_step(shortest, f"hops = {length}")
     return chains
 
 
@@ -85,7 +86,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     together cost a few passes over the links (Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020).
     """
-    links, _ = save_step(links.distinct(), links=F.count("*"))
+    links = materialize(links.distinct())
     merges = []
     for seed in count():
         neighbourhoods = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
@@ -106,8 +107,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             .selectExpr("least(merged_a, merged_b) AS a", "greatest(merged_a, merged_b) AS b")
             .distinct()
         )
-        links, step = save_step(contracted, links=F.count("*"))
-        if not step["links"]:
+        links, remaining = save_step(contracted)
+        if not remaining:
             break
 
     labels = merges.pop()

@@ -26,8 +26,8 @@ def join_null_safe(
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join an aggregate with one row per key to ``rows``, in which a key may be very frequent.
 
-    Adaptive execution broadcasts the aggregate if its measured size allows, and otherwise splits
-    the hot key over many tasks. It can split only a join whose sides come straight from shuffles,
-    so the aggregate is finished first.
+    The aggregate is written first. If its size allows, Spark then broadcasts it and never shuffles
+    ``rows``. If not, adaptive execution splits the hot key over many tasks, which it can do only
+    for a join whose sides come straight from shuffles.
     """
     return rows.join(materialize(per_key), list(keys))

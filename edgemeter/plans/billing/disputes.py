@@ -53,7 +53,7 @@ def overbilling(messages: DataFrame) -> DataFrame:
     day = ["sp_channel", "record_date"]
     return (
         metered_records(messages)
-        .groupBy(line_fingerprint(), *day, "traffic")
+        .groupBy(*line_fingerprint(), *day, "traffic")
         .agg(F.count("*").alias("copies"))
         .groupBy(*day)
         .agg(

@@ -36,15 +36,16 @@ def compact(
 ) -> None:
     """Rewrite the given ``days`` of a traffic table, or all of it, as one folder per day.
 
-    The old rows stay readable throughout, and remain the table if the run fails.
+    The old rows stay readable throughout, and remain the table if the run fails. The metering
+    stream may go on appending.
     """
     with store.transaction() as change:
-        replace_with_compacted(change, table, change.read(table, days))
+        append_compacted(change, table, change.take_out(table, days))
 
 
-def replace_with_compacted(change: Transaction, table: str, stored: DataFrame) -> None:
-    """Replace the days of the ``stored`` rows by their compaction, if the files add up to them."""
-    days = change.replace_partitions(table, with_day_folder(compacted(stored)), "record_date")
+def append_compacted(change: Transaction, table: str, stored: DataFrame) -> None:
+    """Write the compaction of the ``stored`` rows, and check that its files add up to them."""
+    days = change.append(table, with_day_folder(compacted(stored)), "record_date")
     written = change.read(table, days)
     difference = stored.select("traffic").union(written.select(-F.col("traffic")))
     if lost := difference.agg(F.sum("traffic")).first()[0]:
@@ -108,7 +109,7 @@ def delivery_outcome(totals: DataFrame, delivery_id: str) -> DataFrame:
 def traffic_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A compacted copy of the stored traffic, read back: one row per channel, node and bucket."""
     with new_store(spark, "compaction").transaction() as change:
-        replace_with_compacted(change, TRAFFIC_TABLE, read_table(spark, data_dir, "traffic_store"))
+        append_compacted(change, TRAFFIC_TABLE, read_table(spark, data_dir, "traffic_store"))
     return change.read(TRAFFIC_TABLE).drop("record_date")
 
 

@@ -43,8 +43,8 @@ def labelled_requests(messages: DataFrame) -> DataFrame:
     )
 
 
-def train(examples: DataFrame, feature_slots: int = FEATURE_SLOTS) -> PipelineModel:
-    """Fit a logistic regression of ``missed`` on the traits.
+def train(examples: DataFrame, model_folder: str, feature_slots: int = FEATURE_SLOTS) -> None:
+    """Fit a logistic regression of ``missed`` on the traits, and save it in a new folder.
 
     Requests with equal traits and outcome become one weighted row, so the optimizer's passes run
     over kinds of requests and not over the log. One traitless row of each outcome is added as a
@@ -61,11 +61,12 @@ def train(examples: DataFrame, feature_slots: int = FEATURE_SLOTS) -> PipelineMo
     regression = LogisticRegression(
         weightCol="weight", regParam=1e-3, standardization=False, maxIter=30, tol=1e-4
     )
-    return Pipeline(stages=[hasher, regression]).fit(kinds)
+    Pipeline(stages=[hasher, regression]).fit(kinds).save(model_folder)
 
 
-def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """Each request's address, its true ``missed`` and the model's ``miss_probability``."""
+def score(examples: DataFrame, model_folder: str) -> DataFrame:
+    """Each request's address, its true ``missed`` and the saved model's ``miss_probability``."""
+    model = PipelineModel.load(model_folder)
     probability = vector_to_array(F.col("probability"))[1].alias("miss_probability")
     return model.transform(examples).select(*ADDRESS, "missed", probability)
 
@@ -85,7 +86,7 @@ def cache_miss_classifier(
     examples = materialize(labelled_requests(read_table(spark, data_dir, "access_log")))
     is_training = F.col("record_date") < first_scored_day
     folder = new_folder(spark, "miss_model")
-    train(examples.where(is_training)).save(folder)
-    scored = materialize(score(PipelineModel.load(folder), examples.where(~is_training)))
+    train(examples.where(is_training), folder)
+    scored = materialize(score(examples.where(~is_training), folder))
     logger.info("Held-out area under the ROC curve of %s: %.3f", folder, area_under_roc(scored))
     return scored

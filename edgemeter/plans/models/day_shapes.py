@@ -42,13 +42,17 @@ def day_profiles(stored: DataFrame) -> DataFrame:
 def assign_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Add ``cluster_no`` by k-means, started afresh while much of the spread is unexplained."""
     spread_sql = " + ".join(f"var_pop(profile[{hour}])" for hour in _HOURS)
-    spread = profiles.selectExpr(f"({spread_sql}) * count(*)").first()[0]
-    if not spread:
+    spread, shapes = profiles.selectExpr(
+        f"({spread_sql}) * count(*)", "count(DISTINCT hash(profile))"
+    ).first()
+    # Spark's k-means fails unless its start finds as many different points as it has clusters.
+    k = min(clusters, shapes)
+    if k < 2:
         return profiles.withColumn("cluster_no", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     models = []
     for seed in range(_MAX_STARTS):
-        k_means = KMeans(k=clusters, seed=seed, maxIter=200, predictionCol="cluster_no")
+        k_means = KMeans(k=k, initSteps=k, seed=seed, maxIter=200, predictionCol="cluster_no")
         models.append(k_means.fit(points))
         if models[-1].summary.trainingCost <= _GOOD_SPREAD_LEFT * spread:
             break

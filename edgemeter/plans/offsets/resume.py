@@ -23,7 +23,7 @@ def apply_next_batches(ranges: DataFrame, ledger: DataFrame, folder: str) -> Dat
     The resulting ledger is saved in ``folder``; rows that no committed range matched are unchanged.
     """
     earliest = ranges.groupBy("topic").agg(F.min("attempt_id").alias("attempt_id"))
-    attempted = attach(ranges, earliest, ["topic", "attempt_id"])
+    attempted = attach(ranges.drop("batch_time"), earliest, ["topic", "attempt_id"])
     checked = materialize(check_ranges(attempted, ledger))
     outcomes = checked.groupBy("topic").agg(F.expr("bool_and(verdict = 'ok') AS committed"))
     decided = attach(checked, outcomes, ["topic"])

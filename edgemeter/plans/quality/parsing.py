@@ -43,10 +43,7 @@ def typed_reports(messages: DataFrame) -> DataFrame:
     return decoded.withColumn("verdict", bandwidth_feed.verdict()).selectExpr(
         *ADDRESS,
         "verdict",
-        *(
-            f"if(verdict = 'ok', {member}, NULL) AS {member}"
-            for member in ("uuid", "sp", "bandwidth", "location")
-        ),
+        *(f"if(verdict = 'ok', {member}, NULL) AS {member}" for member in bandwidth_feed.MEMBERS),
     )
 
 

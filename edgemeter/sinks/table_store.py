@@ -8,8 +8,8 @@ commit file then says which folders count::
     <root>/_commits/0000000007.json
 
 Readers see only committed folders, and an interrupted writer leaves the tables as they were. A
-commit fails if another has meanwhile changed what it replaces, so a compaction of past days can
-run beside the stream, and two streams on one ledger cannot. Nothing is overwritten or removed;
+commit fails if another has meanwhile changed what it replaces, so a compaction can run beside the
+stream, and two streams on one ledger cannot. Nothing is overwritten or removed;
 :meth:`TableStore.unused_folders` tells a retention job what may go.
 """
 
@@ -70,16 +70,12 @@ class Snapshot:
 
     def partitions(self, table: str) -> Counter[str]:
         """The number of folders in each partition of ``table``."""
-        return Counter(folder.partition for folder in self.folders if folder.table == table)
+        return Counter(folder.partition for folder in self._folders_of(table))
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """Scan a table, or only the given partitions of it."""
         spark, root, schema = self.store.spark, self.store.root, self.schema(table)
-        paths = sorted(
-            f"{root}/{folder.path}"
-            for folder in self.folders
-            if folder.table == table and (partitions is None or folder.partition in partitions)
-        )
+        paths = sorted(f"{root}/{folder.path}" for folder in self._folders_of(table, partitions))
         if not paths:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return spark.range(0).select(*nulls).limit(0)
@@ -87,6 +83,13 @@ class Snapshot:
         rows = spark.read.load(paths, file_format, schema, basePath=f"{root}/{table}")
         return rows.select(*schema.names)
 
+    def _folders_of(self, table: str, partitions: Collection[str] | None = None) -> set[Folder]:
+        return {
+            folder
+            for folder in self.folders
+            if folder.table == table and (partitions is None or folder.partition in partitions)
+        }
+
 
 class Transaction(Snapshot):
     """A snapshot under change. It reads its own writes; nobody else does until it commits."""
@@ -98,8 +101,7 @@ class Transaction(Snapshot):
 
     def declare(self, table: str, columns: str) -> None:
         """Make a table with the given DDL ``columns`` readable before it has any rows."""
-        schema = StructType.fromDDL(columns).jsonValue()
-        self.layouts.setdefault(table, {"format": "parquet", "schema": schema})
+        self.layouts.setdefault(table, _layout(StructType.fromDDL(columns), None, "parquet"))
 
     def append(
         self,
@@ -128,8 +130,7 @@ class Transaction(Snapshot):
             ]
         known = self.schema(table) if self.has_table(table) else []
         columns = {column.name: column for column in (*known, *rows.schema)}
-        schema = StructType(list(columns.values())).toNullable()
-        self.layouts[table] = {"format": file_format, "schema": schema.jsonValue()}
+        self.layouts[table] = _layout(StructType(list(columns.values())), partition_by, file_format)
         self.folders.update(written)
         return {folder.partition for folder in written}
 
@@ -141,21 +142,32 @@ class Transaction(Snapshot):
         self, table: str, rows: DataFrame, partition_by: str | None, clear: Collection[str] = ()
     ) -> set[str]:
         """Replace the partitions that ``rows`` fall in and return them; also empty ``clear``."""
-        before = {folder for folder in self.folders if folder.table == table}
+        before = self._folders_of(table)
         written = self.append(table, rows, partition_by)
         replaced = written.union(clear)
         self.folders -= {folder for folder in before if folder.partition in replaced}
         self._replaced.update((table, partition) for partition in replaced)
         return written
 
+    def take_out(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """Remove the present rows from a table and return them, to be appended in another form.
+
+        Unlike a replacement, this leaves other writers free to append in the meantime.
+        """
+        rows = self.read(table, partitions)
+        self.folders -= self._folders_of(table, partitions)
+        return rows
+
     def as_commit(self, latest: Snapshot) -> dict:
         """The content of the commit file that applies these changes on top of ``latest``."""
         base = self._base
         layouts, marks = _changed(self.layouts, base.layouts), _changed(self.marks, base.marks)
         theirs = {(folder.table, folder.partition) for folder in latest.folders ^ base.folders}
-        if theirs & self._replaced or marks.keys() & _changed(latest.marks, base.marks).keys():
+        added, removed = self.folders - base.folders, base.folders - self.folders
+        their_marks = _changed(latest.marks, base.marks)
+        if theirs & self._replaced or removed - latest.folders or marks.keys() & their_marks.keys():
             raise ConcurrentCommit(f"Another writer changed the same data in {self.store.root}.")
-        folders = (latest.folders - (base.folders - self.folders)) | (self.folders - base.folders)
+        folders = (latest.folders - removed) | added
         inherited = _inherited_folders(latest, latest.version + 1)
         return {
             "added": sorted(folders - inherited),
@@ -213,6 +225,13 @@ class TableStore:
                 return
         raise ConcurrentCommit(f"Other writers keep taking the next commit number of {self.root}.")
 
+    def repack(self, table: str, partitions: Collection[str] | None = None) -> None:
+        """Gather the many small folders that batches have appended, without changing any row."""
+        with self.transaction() as change:
+            rows = change.take_out(table, partitions).hint("rebalance")
+            layout = change.layouts[table]
+            change.append(table, rows, layout["partition_by"], layout["format"])
+
     def unused_folders(self) -> list[str]:
         """Writes that the latest commit no longer uses, or that were never committed.
 
@@ -241,6 +260,11 @@ class TableStore:
         return version
 
 
+def _layout(schema: StructType, partition_by: str | None, file_format: str) -> dict:
+    columns = schema.toNullable().jsonValue()
+    return {"schema": columns, "partition_by": partition_by, "format": file_format}
+
+
 def _changed(entries: dict, before: dict) -> dict:
     return {name: value for name, value in entries.items() if before.get(name) != value}
 

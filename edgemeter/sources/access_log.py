@@ -14,7 +14,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgemeter.functions.clock import BUCKET, DAY, ColumnOrName
+from edgemeter.functions.clock import BUCKET, DAY
+from edgemeter.functions.columns import ColumnOrName, pinned
 from edgemeter.functions.numerals import NUMERALS
 from edgemeter.schemas import ADDRESS, LOG_FIELD_NAMES, LOG_FIELDS, NUMERIC_LOG_FIELDS, LogField
 
@@ -35,6 +36,7 @@ FATAL_REASONS = ("null_payload", "bad_number")
 _SPLIT = r"split(if(endswith(payload, '|'), trim(TRAILING '|' FROM payload), payload), r'\|')"
 
 _BUCKET = f"try_cast(msec AS bigint) div {BUCKET} * {BUCKET}"
+_FINGERPRINT_HALVES = ("fingerprint_high", "fingerprint_low")
 
 # Business terms that every record carries beside its fields.
 _TERMS = {
@@ -91,12 +93,8 @@ def valid_at_position(position: str, text: str) -> str:
 
 
 def split_lines(messages: DataFrame) -> DataFrame:
-    """Add ``fields``: the payload split at every pipe, less the empty fields at its end.
-
-    Exploding a one-element array pins the split in place. As a plain column, Catalyst would
-    copy it into every filter condition downstream and split each line dozens of times.
-    """
-    return messages.selectExpr("*", f"explode(array({_SPLIT})) AS fields")
+    """Add ``fields``: the payload split at every pipe, less the empty fields at its end."""
+    return messages.withColumn("fields", pinned(F.expr(_SPLIT)))
 
 
 def parse_lines(messages: DataFrame) -> DataFrame:
@@ -171,14 +169,17 @@ def is_fatal() -> Column:
     return F.expr(f"fields IS NULL OR (size(fields) = {FIELD_COUNT} AND NOT is_record)")
 
 
-def line_fingerprint() -> Column:
-    """SHA-256 of the payload, so that finding resent lines shuffles 32 bytes, not the line."""
-    return F.expr("unhex(sha2(payload, 256)) AS fingerprint")
+def line_fingerprint() -> list[Column]:
+    """128 bits that stand for the payload, so that finding resent lines does not shuffle them.
+
+    Among a trillion different lines, the chance that any two share them is about one in 10**15.
+    """
+    return [F.xxhash64(F.lit(half), "payload").alias(half) for half in _FINGERPRINT_HALVES]
 
 
 def without_resends(lines: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The given columns of parsed lines, once per distinct payload."""
-    return lines.select(line_fingerprint(), *columns).distinct().drop("fingerprint")
+    return lines.select(*line_fingerprint(), *columns).distinct().drop(*_FINGERPRINT_HALVES)
 
 
 def ascii_lower(text: ColumnOrName) -> Column:

@@ -59,7 +59,7 @@ records AS (
            device_node AS node_tag,
            request_method NOT IN ('HEAD', 'PURGE') AND segment_type <> 0 AS is_metered,
            segment_bytes_sent + CASE WHEN segment_type = 2 THEN request_length ELSE 0 END AS traffic,
-           trunc(msec)::BIGINT // 300 * 300 AS bucket,
+           if(abs(msec) < 1e10, trunc(msec), 0)::BIGINT // 300 * 300 AS bucket,
            make_timestamp(bucket * 1000000)::VARCHAR AS record_time,
            left(record_time, 10) AS record_date,
            nullif(nullif(remote_addr, '-'), '') AS client,

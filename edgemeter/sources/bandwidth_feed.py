@@ -7,11 +7,20 @@ written as a number or as a string that holds just a number.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgemeter.functions.columns import pinned
+
+MEMBERS = ("uuid", "sp", "bandwidth", "location")
 TEXT_MEMBERS = ("uuid", "sp", "location")
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEALED_REPORT = (
-    "array<struct<uuid: string, sp: string, bandwidth: string, location: string, seal: string>>"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
+_SEAL = "string(xxhash64(payload))"
+_ENVELOPE = (
+    "sealed array<struct<uuid: string, sp: string, bandwidth: string, location: string, "
+    "seal: string>>, damage string"
 )
 
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
@@ -20,20 +29,47 @@ _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?=\s*[,\]}}])'
 _UNUSUAL_TEXT_MEMBER = r'"(?:uuid|sp|location)"\s*+:\s*+(?!"|\[[0-9, ]*\])'
 _GUARD = "\ufdd0\ufdd1"
 
+# Nearly all reports: the four members in any order, with nothing escaped, nested or left empty.
+_PLAIN = r'[^"\\\x00-\x1f]++'
+_COORDINATE = r"(?:0|[1-9][0-9]*+)"
+_EVERYDAY_REPORT = (
+    rf'\A\{{(?:(?:"uuid": ?"({_PLAIN})"|"sp": ?"({_PLAIN})"|"bandwidth": ?({_NUMBER})'
+    rf'|"location": ?(\[{_COORDINATE},) ?({_COORDINATE}\]))(?:, ?(?=")|\}}\z)){{4}}\z'
+)
+
+
+def _everyday_members(payload: Column) -> Column:
+    """The :data:`MEMBERS` of an everyday report as an array of text; null for any other payload.
+
+    One pattern checks and takes apart such a report at a fraction of the JSON parser's cost.
+    """
+    members = F.regexp_replace(payload, _EVERYDAY_REPORT, '$1"$2"$3"$4$5')
+    return F.split(F.nullif(members, payload), '"')
+
 
-def _guard_numbers(payload: Column) -> Column:
-    """Turn each number into a string between Unicode noncharacters, to keep its spelling.
+def _parse_sealed(payload: Column) -> Column:
+    """Any payload through Spark's JSON parser, made strict and exact.
 
-    Spark respells a number that it reads as text, which would make provider 2.10 provider 2.1.
+    ``from_json`` ignores whatever follows the first value. The payload is therefore parsed as the
+    first element of an array that ends in a seal; glued or trailing text breaks the seal. A broken
+    member, which the parser merely skips, shows as ``damage``.
+
+    It also respells a number that it reads as text, which would make provider 2.10 provider 2.1.
+    Where that could happen, numbers travel as strings between Unicode noncharacters.
     """
-    return F.regexp_replace(payload, _NEXT_NUMBER, f'$1"{_GUARD}$2{_GUARD}"')
+    may_be_respelled = payload.rlike(_UNUSUAL_TEXT_MEMBER) | payload.contains(r"\u")
+    guarded = F.regexp_replace(payload, _NEXT_NUMBER, f'$1"{_GUARD}$2{_GUARD}"')
+    report = F.when(may_be_respelled, guarded).otherwise(payload)
+    parts = (F.lit('{"sealed":['), report, F.lit(',{"seal":"'), F.expr(_SEAL), F.lit('"}]}'))
+    return F.from_json(F.concat(*parts), _ENVELOPE, _STANDARD_JSON)
 
 
 def _member(name: str) -> str:
-    """SQL for the text of one member of the decoded report, with guarded numbers restored."""
-    text = f"get(parsed, 0).{name}"
+    """SQL for the text of one member, from whichever way the report was read."""
+    everyday = f"nullif(get(everyday, {MEMBERS.index(name)}), '')"
+    text = f"get(parsed.sealed, 0).{name}"
     restored = f"""regexp_replace({text}, '"?{_GUARD}([-+.0-9eE]+){_GUARD}"?', '$1')"""
-    return f"if(contains({text}, '{_GUARD}'), {restored}, {text})"
+    return f"coalesce({everyday}, if(contains({text}, '{_GUARD}'), {restored}, {text}))"
 
 
 def decode_reports(messages: DataFrame) -> DataFrame:
@@ -41,28 +77,24 @@ def decode_reports(messages: DataFrame) -> DataFrame:
 
     ``bandwidth`` is null unless it is a finite number. The other members are text: a string gives
     its content and any other value its compact JSON, so ``[3, 4]`` and ``"[3,4]"`` are equal.
-
-    ``from_json`` ignores whatever follows the first value. The payload is therefore parsed as the
-    first element of an array that ends in a seal; glued or trailing text breaks the seal.
     """
     payload = F.col("payload")
-    may_be_respelled = payload.rlike(_UNUSUAL_TEXT_MEMBER) | payload.contains(r"\u")
-    spelled = F.when(may_be_respelled, _guard_numbers(payload))
-    seal = "string(xxhash64(payload))"
-    sealed = F.concat(
-        F.lit("["), spelled.otherwise(payload), F.lit(',{"seal":"'), F.expr(seal), F.lit('"}]')
-    )
-    parsed_once = F.explode(F.array(F.from_json(sealed, _SEALED_REPORT, _STANDARD_JSON)))
-    members = messages.select("*", parsed_once.alias("parsed")).selectExpr(
-        "*",
-        f"(size(parsed) = 2 AND get(parsed, 0) IS NOT NULL AND get(parsed, 1).seal = {seal}) "
-        "IS TRUE AS is_object",
-        *(f"{_member(name)} AS {name}" for name in TEXT_MEMBERS),
-        rf"explode(array(if({_member('bandwidth')} RLIKE r'\A{_NUMBER}\z', "
-        f"try_cast({_member('bandwidth')} AS double), NULL))) AS bandwidth",
+    is_sealed = f"""parsed.damage IS NULL AND size(parsed.sealed) = 2
+        AND get(parsed.sealed, 0) IS NOT NULL AND get(parsed.sealed, 1).seal = {_SEAL}"""
+    is_number = rf"everyday IS NOT NULL OR {_member('bandwidth')} RLIKE r'\A{_NUMBER}\z'"
+    number = F.expr(f"if({is_number}, try_cast({_member('bandwidth')} AS double), NULL)")
+    return (
+        messages.withColumn("everyday", pinned(_everyday_members(payload)))
+        .withColumn("parsed", pinned(F.when(F.isnull("everyday"), _parse_sealed(payload))))
+        .withColumn("number", pinned(number))
+        .selectExpr(
+            "*",
+            f"(everyday IS NOT NULL OR {is_sealed}) IS TRUE AS is_object",
+            *(f"{_member(name)} AS {name}" for name in TEXT_MEMBERS),
+            "if(abs(number) < double('Infinity'), number, NULL) AS bandwidth",
+        )
+        .drop("everyday", "parsed", "number")
     )
-    finite = F.expr("if(abs(bandwidth) < double('Infinity'), bandwidth, NULL)")
-    return members.withColumn("bandwidth", finite).drop("parsed")
 
 
 def verdict() -> Column:

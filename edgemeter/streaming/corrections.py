@@ -36,10 +36,11 @@ def start_deduplicated_metering(
         )
         change.append(DEDUPLICATED_TABLE, batch_sums.drop("bucket"))
 
+    # The bucket leads the state's key, so that the lines of one batch lie together on disk.
     sightings = (
         metered_records(broker.subscribe())
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy(line_fingerprint(), "sp_channel", "node_tag", "bucket", "traffic")
+        .groupBy("bucket", *line_fingerprint(), "sp_channel", "node_tag", "traffic")
         .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
     )
     return StreamJob(sightings, once_into(store, update), checkpoint, batch_interval)

@@ -9,7 +9,13 @@ from edgemeter.functions.measures import sums
 from edgemeter.operators.ledger import describe_rows
 from edgemeter.schemas import ADDRESS
 from edgemeter.sinks.table_store import TableStore, Transaction
-from edgemeter.sources.bandwidth_feed import TEXT_MEMBERS, decode_reports, encode_readings, verdict
+from edgemeter.sources.bandwidth_feed import (
+    MEMBERS,
+    TEXT_MEMBERS,
+    decode_reports,
+    encode_readings,
+    verdict,
+)
 from edgemeter.sources.brokers import Broker, FolderBroker
 from edgemeter.sources.tables import read_table
 from edgemeter.streaming.runner import StreamJob, once_into, replay_tables
@@ -58,8 +64,7 @@ def start_bandwidth_sums(
             if strict and (examples := describe_rows(rejects.drop("payload"))):
                 raise MalformedBatch(f"Unusable bandwidth reports at {examples}")
             batch_sums = tally.where("reject IS NULL").select(
-                time_text("minute").alias("batch_minute"),
-                *("uuid", "sp", "bandwidth", "location", "events"),
+                time_text("minute").alias("batch_minute"), *MEMBERS, "events"
             )
             change.append(SUMS_TABLE, batch_sums.hint("rebalance"), file_format="json")
             change.append(QUARANTINE_TABLE, rejects.hint("rebalance"))
@@ -79,13 +84,11 @@ def device_bandwidth_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported bandwidth per minute, device, provider and location, summed as a stream."""
     store = replay_tables(spark, data_dir, start_bandwidth_sums, "bandwidth_feed")
     minutes = store.read(SUMS_TABLE).groupBy("batch_minute", *TEXT_MEMBERS).agg(*sums("bandwidth"))
-    return minutes.select("batch_minute", "uuid", "sp", "bandwidth", "location")
+    return minutes.select("batch_minute", *MEMBERS)
 
 
 def bandwidth_event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device readings published as JSON messages, read back and decoded."""
     broker = FolderBroker(spark, new_folder(spark, "published"))
     publish_readings(read_table(spark, data_dir, "device_readings"), broker)
-    return decode_reports(broker.retained()).select(
-        "topic", "payload", "uuid", "sp", "bandwidth", "location"
-    )
+    return decode_reports(broker.retained()).select("topic", "payload", *MEMBERS)

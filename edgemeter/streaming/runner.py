@@ -136,14 +136,22 @@ def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
             spark.conf.unset(name)
 
 
+def commit_once(store: TableStore, update: TableUpdate, rows: DataFrame, batch_id: BatchId) -> bool:
+    """Commit ``update`` together with the batch's id. Return False if the store already has it."""
+    with store.transaction() as change:
+        if is_new := not batch_id.is_in(change):
+            update(change, rows)
+            batch_id.mark(change)
+    return is_new
+
+
 def once_into(store: TableStore, update: TableUpdate) -> BatchHandler:
-    """A handler that commits ``update`` together with the batch's id, and skips a repeat."""
+    """A handler that applies ``update`` once per batch, however often the batch is retried."""
 
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
-        with store.transaction() as change:
-            if not batch_id.is_in(change):
-                update(change, batch)
-                batch_id.mark(change)
+        if not commit_once(store, update, batch, batch_id):
+            # Spark saves a stream's state only when the batch is computed.
+            batch.write.format("noop").mode("overwrite").save()
 
     return handle
 

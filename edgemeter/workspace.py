@@ -5,25 +5,24 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from edgemeter.errors import MeteringError
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the cluster's checkpoint folder, and make sure that Spark checkpoints into it.
+    """Return the cluster's checkpoint folder.
 
-    A temporary folder stands in only when none is set and everything runs on one machine.
+    A temporary folder is set only when there is none and everything runs on one machine.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise MeteringError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="edgemeter-")
-    if not in_use:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="edgemeter-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -33,23 +32,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, for plans that read them several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Write ``rows`` to the shared folder and read them back, for plans that use them repeatedly.
 
-
-def save_step(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Write one step of an iterative job; return it read back, and aggregates over its rows.
-
-    A written table has a true size, so Spark picks the next step's join strategy from facts.
-    A checkpoint would inherit an estimate that is multiplied anew by every step's joins.
+    A written table has a true size, so Spark decides from facts whether it may be broadcast. A
+    checkpoint would inherit an estimate, which every join and aggregation makes worse.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def save_step(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Materialize one step of a loop, counting on the way the rows that meet ``condition``."""
     observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    rows.observe(observation, *named).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), observation.get
+    saved = materialize(rows.observe(observation, F.count_if(F.expr(condition)).alias("rows")))
+    return saved, observation.get["rows"]
 
 
 @contextmanager

@@ -49,10 +49,11 @@ def test_cache_misses_are_predicted_on_a_later_day(spark, sample_data, caplog):
     assert "Held-out area under the ROC curve" in caplog.text
 
 
-def test_a_model_that_never_saw_a_miss_still_scores_unseen_requests(spark):
+def test_a_model_that_never_saw_a_miss_still_scores_unseen_requests(spark, tmp_path):
     past = cache_misses.labelled_requests(message_frame(spark, line(is_hit="HIT")))
     unseen = message_frame(spark, line(is_hit="MISS", sp_channel="new", content_type=""))
-    scored = cache_misses.score(cache_misses.train(past), cache_misses.labelled_requests(unseen))
+    cache_misses.train(past, str(tmp_path / "model"))
+    scored = cache_misses.score(cache_misses.labelled_requests(unseen), str(tmp_path / "model"))
     assert 0 < scored.first().miss_probability < 1
 
 

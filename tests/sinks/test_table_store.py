@@ -83,6 +83,26 @@ def test_a_writer_cannot_replace_what_another_has_just_changed(store, days):
     assert rows_of(store.read("table")) == [("mon", 1), ("mon", 2)]
 
 
+def test_rows_appended_during_a_rewrite_are_kept(store, days):
+    store.save("table", days(("mon", 1)), "day")
+    with store.transaction() as slow:
+        slow.append("table", slow.take_out("table"), "day")
+        with reopened(store).transaction() as quick:
+            quick.append("table", days(("mon", 2)), "day")
+    assert rows_of(store.read("table")) == [("mon", 1), ("mon", 2)]
+
+
+def test_the_same_rows_cannot_be_rewritten_twice(store, days):
+    for amount in (1, 1):
+        with store.transaction() as change:
+            change.append("table", days(("mon", amount)), file_format="json")
+    with pytest.raises(ConcurrentCommit), store.transaction() as slow:
+        slow.append("table", slow.take_out("table"), file_format="json")
+        reopened(store).repack("table")
+    assert rows_of(store.read("table")) == [("mon", 1)] * 2
+    assert [path[-5:] for path in store.read("table").inputFiles()] == [".json"]
+
+
 def test_two_writers_cannot_note_the_same_progress(store):
     with pytest.raises(ConcurrentCommit), store.transaction() as slow:
         slow.marks["batch"] = 0

@@ -2,6 +2,7 @@
 
 import json
 import math
+from random import Random
 
 import pyarrow.parquet as pq
 
@@ -22,6 +23,7 @@ def test_only_one_standard_object_is_a_report(spark):
         *("{'bandwidth': 1}", "{bandwidth: 1}", '{"bandwidth": 1,}', '{"bandwidth": NaN}'),
         *('{"bandwidth": 01}', '{"bandwidth": +1}', '{"bandwidth": 1, "uuid": "raw\ttab"}'),
         *('{"bandwidth": 1, "sp": 01}', '{"bandwidth": 1, "more": [1,]}', '{"sp": 1, 2: 3}'),
+        *('{"location": [3:, 0], "bandwidth": 1}', report() + "]}"),
     ]
     assert decoded(spark, "verdict", payloads) == ["not_object"] * len(payloads)
 
@@ -51,6 +53,32 @@ def test_the_last_of_equally_named_members_counts(spark):
     assert decoded(spark, "bandwidth", payloads) == [2.0, None]
 
 
+def test_randomly_edited_reports_decode_as_a_json_parser_decodes_them(spark):
+    dice = Random(1)
+    members = ['"uuid":"d"', '"sp": "p"', '"bandwidth":-10.5', '"location": [30, 0]', '"sp":"q"']
+    payloads = []
+    for _ in range(3000):
+        text = "{" + dice.choice([",", ", "]).join(dice.sample(members, 4)) + "}"
+        place = dice.randrange(len(text) + 1)
+        edit = dice.choice(["", "", *'{}[]:,"\\ \t\n\x000e.-é'])
+        payloads.append(text[:place] + edit + text[place + dice.randint(0, 1) :])
+
+    def parsed(payload: str) -> tuple:
+        try:
+            value = json.loads(payload)
+        except ValueError:
+            return "not_object", None, None, None
+        if "bandwidth" not in value:
+            return "bad_bandwidth", None, None, None
+        return "ok", value.get("uuid"), value.get("sp"), value["bandwidth"]
+
+    for row in typed_reports(message_frame(spark, *payloads)).collect():
+        payload = payloads[row.msg_offset]
+        assert (row.verdict, row.uuid, row.sp, row.bandwidth) == parsed(payload), payload
+        if row.verdict == "ok":
+            assert json.loads(row.location or "null") == json.loads(payload).get("location")
+
+
 def test_long_members_are_read_whole(spark):
     name = 'é"' * 15_000
     assert decoded(spark, "uuid", [report(uuid=name, sp=1.5, more=list(range(9000)))]) == [name]

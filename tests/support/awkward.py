@@ -15,6 +15,7 @@ from tests.support.rows import LONG_MAX, MIDNIGHT, Message, instant, line, write
 # The last two sort one way by code point and the other way in UTF-16.
 _ODD_NAMES = ["-", "", "Hot", "hot ", "a/b=c%20", "tab\tand\nbreak", "～", "\U0001f600"]
 _ODD_NUMBERS = ["", " 1", "1.0", "nan", "inf", "1e", "٣", "--1", "9" * 20, "+7", "007", "-0", "-"]
+_ODD_TIMES = ["-", "-301", "-0.5", "0.4", "-9999999999", "9999999999.5", "1e10"]
 _DURATIONS = ["0.001", "0.25", " 0.25 ", ".5", "1.5e-2", "1d", "59", "300", "4000.5", "86400"]
 _IMPLAUSIBLE = ["-", "0", "-1", "0.0009", "86400.5", "NaN", "Infinity"]
 _CLOCKS_GO_BACK = MIDNIGHT + 2 * DAY + 6 * HOUR
@@ -60,7 +61,7 @@ def _log_line(dice: Random) -> tuple[float, str | None]:
         "sp_channel": _name(dice),
         "device_node": _name(dice),
         "device_id": _name(dice),
-        "msec": _mostly(dice, [second], ["-", "-301", "-0.5", "0.4", "9999999999.5", "1e10"], 0.05),
+        "msec": _mostly(dice, [second], _ODD_TIMES, 0.05),
         "request_method": _mostly(dice, ["GET"], ["HEAD", "PURGE", "head", "POST", ""]),
         "request_uri": _mostly(dice, ["/a", "/a?v=1", "/b", "/c"], ["?", *_ODD_NAMES]),
         "host": _mostly(dice, ["cdn.example"], ["CDN.example", "", "-", "İ.example"]),

@@ -15,7 +15,7 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB session with a view for each table that the folder holds."""
-    session = duckdb.connect()
+    session = duckdb.connect(config={"threads": 2})
     for table in TABLES:
         path = Path(data_dir, f"{table}.parquet")
         if path.exists():

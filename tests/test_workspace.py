@@ -1,15 +1,14 @@
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from edgemeter.errors import MeteringError
 from edgemeter.workspace import cached, save_step, shared_folder
 
 
 def test_steps_are_written_to_the_folder_that_the_session_names(spark):
-    saved, metrics = save_step(spark.range(5), total=F.sum("id"))
-    assert metrics == {"total": 10}
+    saved, large = save_step(spark.range(5), "id > 2")
+    assert (saved.count(), large) == (5, 2)
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in saved.inputFiles())
 
 
