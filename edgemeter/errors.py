@@ -22,4 +22,4 @@ class ConcurrentCommit(MeteringError):
 
 
 class TotalsMismatch(MeteringError):
-    """A rewritten table does not add up to the table it was meant to replace."""
+    """What was written does not add up to what was meant to be, so it was not committed."""

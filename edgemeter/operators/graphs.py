@@ -63,19 +63,33 @@ def shortest_chains(links: DataFrame) -> DataFrame:
 
     ``links`` are distinct and none leads from a node to itself. With all chains of up to n hops
     known, a longer one of up to 2n is a chain of exactly n followed by a known one.
+
+    Most nodes of a hierarchy are leaves that no link leads to. They stay out of the loop, and are
+    put in front of the finished chains.
     """
-    chains, extensible = save_step(links.withColumn("hops", F.lit(1)))
+    links = materialize(links.withColumn("hops", F.lit(1)))
+    targets = links.selectExpr("target AS source").distinct()
+    chains, extensible = save_step(links.join(targets, "source", "semi"))
     length = 1
     while extensible:
-        heads = chains.where(F.col("hops") == length).selectExpr("source", "target AS via")
-        tails = chains.selectExpr("source AS via", "target", f"hops + {length} AS hops")
-        longer = heads.join(tails, "via").where("source != target").drop("via")
-        shortest = (
-            chains.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        )
+        longer = _followed_by(chains.where(F.col("hops") == length), chains)
         length *= 2
-        chains, extensible = save_step(shortest, f"hops = {length}")
-    return chains
+        chains, extensible = save_step(_shortest(chains, longer), f"hops = {length}")
+    from_leaves = links.join(targets, "source", "anti")
+    return chains.unionByName(_shortest(from_leaves, _followed_by(from_leaves, chains)))
+
+
+def _followed_by(heads: DataFrame, tails: DataFrame) -> DataFrame:
+    return (
+        heads.selectExpr("source", "target AS via", "hops AS first_hops")
+        .join(tails.withColumnRenamed("source", "via"), "via")
+        .where("source != target")
+        .selectExpr("source", "target", "first_hops + hops AS hops")
+    )
+
+
+def _shortest(known: DataFrame, found: DataFrame) -> DataFrame:
+    return known.unionByName(found).groupBy("source", "target").agg(F.min("hops").alias("hops"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -22,6 +22,11 @@ logger = logging.getLogger(__name__)
 
 LOOKBACK_DAYS = 28
 
+# So that a corrupt byte count cannot take over a forecast, an hour is believed only up to this
+# multiple of the least among the channel's few busiest hours.
+CREDIBLE_MULTIPLE = 3
+BUSIEST_HOURS = 5
+
 _ANGLE = "pi() * wave * hour / 12"
 
 
@@ -42,20 +47,33 @@ def hourly_traffic(stored: DataFrame, day: date) -> DataFrame:
     )
 
 
+def _training_hours(hourly: DataFrame, lookback_days: int) -> DataFrame:
+    """The hours before day 0 with their credible traffic, which is 0 beyond the lookback."""
+    channel = Window.partitionBy("sp_channel")
+    size = F.abs("traffic")
+    is_among_busiest = (F.col("rank") <= BUSIEST_HOURS) & (size > 0)
+    return (
+        hourly.where("days_back > 0")
+        .withColumn("is_recent", F.col("days_back") <= lookback_days)
+        .withColumn("traffic", F.expr("if(is_recent, traffic, 0)"))
+        .withColumn("rank", F.row_number().over(channel.orderBy(size.desc())))
+        .withColumns(
+            {
+                "training_rows": F.sum("rows").over(channel),
+                "days": F.max(F.expr("if(is_recent, days_back, 1)")).over(channel),
+                "credible": CREDIBLE_MULTIPLE * F.min(F.when(is_among_busiest, size)).over(channel),
+            }
+        )
+        .withColumn("traffic", F.signum("traffic") * F.least(size, "credible"))
+    )
+
+
 def forecast(hourly: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Each channel's ``forecast_traffic`` for the 24 hours of day 0, from the days before it."""
-    is_recent = f"days_back <= {lookback_days}"
     channel = ["sp_channel", "training_rows", "days"]
-    whole_channel = Window.partitionBy("sp_channel")
-    training = hourly.where("days_back > 0").withColumns(
-        {
-            "training_rows": F.sum("rows").over(whole_channel),
-            "days": F.max(F.expr(f"if({is_recent}, days_back, 1)")).over(whole_channel),
-            "traffic": F.expr(f"if({is_recent}, traffic, 0)"),
-        }
-    )
     waves = (
-        training.withColumn("wave", F.expr(f"explode(sequence(0, if({is_recent}, 12, 0)))"))
+        _training_hours(hourly, lookback_days)
+        .withColumn("wave", F.expr("explode(sequence(0, if(is_recent, 12, 0)))"))
         .groupBy(*channel, "wave", "days_back")
         .agg(
             F.expr(f"sum(traffic * cos({_ANGLE})) AS a"),

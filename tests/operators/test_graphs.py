@@ -36,7 +36,7 @@ def test_walks_end_at_their_root_or_on_a_loop_however_far(spark):
 
 def test_shortest_chains_take_shortcuts_and_survive_loops(spark):
     dice = Random(3)
-    links = {(node, node + 1) for node in range(40)} | {(5, 0), (10, 30)}
+    links = {(node, node + 1) for node in range(40)} | {(5, 0), (10, 30), (45, 2), (45, 28)}
     links |= {tuple(dice.sample(range(50, 70), 2)) for _ in range(30)}
     chains = shortest_chains(frame(spark, "source int, target int", links))
     assert_same_rows(

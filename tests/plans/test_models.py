@@ -86,6 +86,13 @@ def test_a_steady_rhythm_is_forecast_exactly_whatever_came_afterwards(spark):
     assert [row[3] for row in result] == pytest.approx([0] * 44 + [900, 0, 0, 0], abs=1e-6)
 
 
+def test_a_corrupt_byte_count_does_not_take_over_the_forecast(spark):
+    steady = [("news", MIDNIGHT - hour * HOUR, 100) for hour in range(1, 97)]
+    corrupt = [("news", MIDNIGHT - 30 * HOUR, 2**63)]
+    hourly = forecast.hourly_traffic(stored(spark, steady + corrupt), date(2021, 11, 5))
+    assert [row[3] for row in rows_of(forecast.forecast(hourly))] == pytest.approx([100] * 24, 0.05)
+
+
 def test_channels_are_nearest_to_their_own_clusters_mean(spark, sample_data):
     folder = str(sample_data / "sf0.01")
     query = """SELECT sp_channel, bucket % 86400 // 3600, sum(traffic)::DOUBLE FROM dated

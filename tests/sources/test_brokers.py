@@ -1,11 +1,14 @@
 import json
 
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
 from edgemeter.errors import LostPosition, MeteringError
 from edgemeter.schemas import ADDRESS, OFFSET_LEDGER
+from edgemeter.sinks.traffic_target import FileTarget
 from edgemeter.sources.brokers import FolderBroker, from_kafka_rows, open_broker, to_kafka_rows
-from tests.support.rows import MIDNIGHT, frame, instant, message_frame, rows_of
+from edgemeter.streaming.node_traffic import start_metering
+from tests.support.rows import MIDNIGHT, frame, instant, line, message_frame, rows_of
 
 KAFKA_ROW = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
@@ -54,6 +57,22 @@ def test_kafka_rows_and_messages_convert_both_ways(spark):
     assert rows_of(sent, "topic", "key", "value") == [("log", None, "café \ufffd")]
 
 
+def test_metering_runs_on_the_connectors_rows(spark, kafka, store, tmp_path, monkeypatch):
+    """A folder of rows in the connector's layout takes the connector's place."""
+    rows = [(None, line().encode(), "log", 3, offset, instant(MIDNIGHT)) for offset in (7, 9)]
+    frame(spark, KAFKA_ROW, rows).write.parquet(str(tmp_path / "topic"))
+    files = spark.readStream.schema(KAFKA_ROW).option("path", str(tmp_path / "topic"))
+    monkeypatch.setattr(DataStreamReader, "format", lambda _, name: {"kafka": files}[name])
+    target = FileTarget(store)
+    target.create(frame(spark, OFFSET_LEDGER, [("log", 3, 7)]))
+
+    checkpoint = str(tmp_path / "checkpoint")
+    start_metering(kafka, target, store, checkpoint, topic="log", batch_interval=None).wait()
+
+    assert rows_of(target.traffic(), "traffic") == [(200,)]
+    assert rows_of(target.ledger()) == [("log", 3, 10)]
+
+
 def test_a_folder_gives_every_published_message_its_own_address(spark, tmp_path):
     broker = FolderBroker(spark, str(tmp_path / "new"))
     for _ in range(2):
