@@ -16,6 +16,7 @@ from edgemeter.plans.metering.backfill import backfill, backfill_files
 from edgemeter.plans.metering.upkeep import compact
 from edgemeter.schemas import DEVICE_READINGS, MESSAGES, OFFSET_LEDGER
 from edgemeter.sinks.database import Database, DatabaseTarget
+from edgemeter.sinks.files import Files
 from edgemeter.sinks.reports import save_report
 from edgemeter.sinks.table_store import TableStore
 from edgemeter.sinks.traffic_target import LEDGER_TABLE, TRAFFIC_TABLE, FileTarget, TrafficTarget
@@ -39,8 +40,13 @@ _BROKER_HELP = "kafka://host:port[/topic pattern], or a folder of Parquet messag
 
 def _init_ledger(spark: SparkSession, options: Options) -> None:
     """Create the traffic table and the offset ledger that metering starts from."""
-    ledger = spark.read.load(options.positions, options.format, OFFSET_LEDGER, header=True)
-    _target(spark, options).create(positions(ledger))
+    _target(spark, options).create(_positions(spark, options))
+
+
+def _seek(spark: SparkSession, options: Options) -> None:
+    """Move or add positions in the ledger of a folder target."""
+    target = FileTarget(TableStore(spark, options.store), ledger_table=options.ledger_table)
+    target.seek(_positions(spark, options))
 
 
 def _meter(spark: SparkSession, options: Options) -> None:
@@ -55,7 +61,7 @@ def _meter(spark: SparkSession, options: Options) -> None:
         strict=options.strict,
         zone=options.zone,
     )
-    supervise([job])
+    supervise([job], _stop_request(spark, options))
 
 
 def _bandwidth(spark: SparkSession, options: Options) -> None:
@@ -69,7 +75,7 @@ def _bandwidth(spark: SparkSession, options: Options) -> None:
         strict=options.strict,
         echo_lines=options.echo,
     )
-    supervise([job])
+    supervise([job], _stop_request(spark, options))
 
 
 def _serve(spark: SparkSession, options: Options) -> None:
@@ -86,7 +92,7 @@ def _serve(spark: SparkSession, options: Options) -> None:
         zone=options.zone,
     )
     with service.running() as jobs:
-        supervise(jobs)
+        supervise(jobs, _stop_request(spark, options))
 
 
 def _publish(spark: SparkSession, options: Options) -> None:
@@ -98,9 +104,13 @@ def _publish(spark: SparkSession, options: Options) -> None:
 def _archive(spark: SparkSession, options: Options) -> None:
     """Archive the access-log stream as typed records, by day."""
     broker = _broker(spark, options, options.source)
-    start_archive(
+    query = start_archive(
         broker, options.output, options.checkpoint, batch_interval=options.batch_interval
-    ).awaitTermination()
+    )
+    should_stop = _stop_request(spark, options)
+    while not query.awaitTermination(timeout=1):
+        if should_stop():
+            query.stop()
 
 
 def _follow(spark: SparkSession, options: Options) -> None:
@@ -111,7 +121,7 @@ def _follow(spark: SparkSession, options: Options) -> None:
     brokers = [_broker(spark, options, address) for address in options.source]
     store = TableStore(spark, options.output)
     job = live.start(*brokers, store, options.checkpoint, batch_interval=options.batch_interval)
-    supervise([job])
+    supervise([job], _stop_request(spark, options))
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
@@ -162,6 +172,17 @@ def _target(spark: SparkSession, options: Options) -> TrafficTarget:
     return FileTarget(TableStore(spark, options.target), *tables)
 
 
+def _positions(spark: SparkSession, options: Options) -> DataFrame:
+    reader = spark.read.schema(OFFSET_LEDGER).options(header=True, mode="FAILFAST")
+    return positions(reader.load(options.positions, options.format))
+
+
+def _stop_request(spark: SparkSession, options: Options) -> Callable[[], bool]:
+    """Whether the stop file has appeared. On a cluster, signals rarely reach this process."""
+    path = options.stop_file
+    return lambda: bool(path) and Files(spark, path).exists(path)
+
+
 def _deliver(rows: DataFrame, options: Options) -> None:
     if options.output:
         save_report(rows, options.output)
@@ -182,13 +203,14 @@ def _add_settings(parser: Parser, flag: str, meaning: str) -> None:
     )
 
 
-def _add_broker_options(parser: Parser) -> None:
+def _add_running_options(parser: Parser) -> None:
     parser.add_argument("--batch-limit", type=int, help="most messages (or files) in one batch")
+    parser.add_argument("--stop-file", help="stop gently as soon as this file exists")
     _add_settings(parser, "--kafka-option", "a Kafka client setting; may be repeated")
 
 
 def _add_stream_options(parser: Parser, interval: str) -> None:
-    _add_broker_options(parser)
+    _add_running_options(parser)
     parser.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--batch-interval", default=interval, help="default: %(default)s")
@@ -209,6 +231,11 @@ def _add_target_options(parser: Parser) -> None:
     _add_settings(parser, "--jdbc-option", "a connection setting such as user; may be repeated")
 
 
+def _add_positions(parser: Parser) -> None:
+    parser.add_argument("--positions", required=True, help="topic, partition_num, from_offset")
+    parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+
+
 def _add_zone(parser: Parser) -> None:
     parser.add_argument("--zone", default="UTC", help="time zone of record_time")
 
@@ -219,10 +246,14 @@ def _add_strict(parser: Parser) -> None:
 
 def _add_stream_commands(add_command: Callable[..., Parser]) -> None:
     command = add_command("init-ledger", _init_ledger)
-    command.add_argument("--positions", required=True, help="topic, partition_num, from_offset")
-    command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    _add_positions(command)
     _add_target_options(command)
 
+    command = add_command("seek", _seek)
+    _add_positions(command)
+    command.add_argument("--store", required=True)
+    command.add_argument("--ledger-table", default=LEDGER_TABLE)
+
     command = add_command("meter", _meter)
     command.add_argument("--source", required=True, help=_BROKER_HELP)
     command.add_argument("--topic", default=ACCESS_TOPIC)
@@ -247,7 +278,7 @@ def _add_stream_commands(add_command: Callable[..., Parser]) -> None:
     command.add_argument("--feed-topic", default=BANDWIDTH_TOPIC)
     command.add_argument("--root", required=True, help="folder for checkpoints, sums and rejects")
     _add_target_options(command)
-    _add_broker_options(command)
+    _add_running_options(command)
     _add_strict(command)
     _add_zone(command)
 

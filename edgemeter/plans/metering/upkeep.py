@@ -1,6 +1,7 @@
 """Upkeep of stored traffic: compacting the appended rows, and merging deliveries into totals."""
 
 from collections.abc import Collection
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from edgemeter.errors import TotalsMismatch
 from edgemeter.functions.measures import sums
 from edgemeter.operators.metering import meter
 from edgemeter.schemas import TRAFFIC_KEY
-from edgemeter.sinks.table_store import TableStore, Transaction, new_store
+from edgemeter.sinks.table_store import TableStore, new_store
 from edgemeter.sinks.traffic_target import TRAFFIC_TABLE
 from edgemeter.sources.tables import read_table
 from edgemeter.sources.traffic_store import with_day_folder
@@ -36,20 +37,19 @@ def compact(
 ) -> None:
     """Rewrite the given ``days`` of a traffic table, or all of it, as one folder per day.
 
-    The old rows stay readable throughout, and remain the table if the run fails. The metering
-    stream may go on appending.
+    The old rows stay readable throughout, and remain the table if the run fails or the new files
+    do not add up to them. The metering stream may go on appending.
     """
     with store.transaction() as change:
-        append_compacted(change, table, change.take_out(table, days))
+        stored = change.take_out(table, days)
+        new_days = change.append(table, with_day_folder(compacted(stored)), "record_date")
+        if lost := _traffic_difference(stored, change.read(table, new_days)):
+            raise TotalsMismatch(f"Compacting {table} would lose {lost} bytes; it stays as it was.")
 
 
-def append_compacted(change: Transaction, table: str, stored: DataFrame) -> None:
-    """Write the compaction of the ``stored`` rows, and check that its files add up to them."""
-    days = change.append(table, with_day_folder(compacted(stored)), "record_date")
-    written = change.read(table, days)
-    difference = stored.select("traffic").union(written.select(-F.col("traffic")))
-    if lost := difference.agg(F.sum("traffic")).first()[0]:
-        raise TotalsMismatch(f"Compacting {table} would lose {lost} bytes; it is left as it was.")
+def _traffic_difference(old: DataFrame, new: DataFrame) -> Decimal | None:
+    signed = old.select("traffic").union(new.select(-F.col("traffic")))
+    return signed.agg(F.sum("traffic")).first()[0]
 
 
 def create_totals(store: TableStore, stored: DataFrame) -> None:
@@ -108,9 +108,10 @@ def delivery_outcome(totals: DataFrame, delivery_id: str) -> DataFrame:
 
 def traffic_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A compacted copy of the stored traffic, read back: one row per channel, node and bucket."""
-    with new_store(spark, "compaction").transaction() as change:
-        append_compacted(change, TRAFFIC_TABLE, read_table(spark, data_dir, "traffic_store"))
-    return change.read(TRAFFIC_TABLE).drop("record_date")
+    store = new_store(spark, "compaction")
+    store.save(TRAFFIC_TABLE, read_table(spark, data_dir, "traffic_store"))
+    compact(store)
+    return store.read(TRAFFIC_TABLE).select(*TRAFFIC_KEY, "submit_id", "traffic", "merged_rows")
 
 
 def traffic_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

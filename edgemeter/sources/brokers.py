@@ -55,7 +55,8 @@ class FolderBroker:
         return self.spark.read.schema(MESSAGES).parquet(self._location())
 
     def subscribe(self, topic: str | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(MESSAGES)
+        # By default Spark would silently skip a file that is a week older than the newest.
+        reader = self.spark.readStream.schema(MESSAGES).option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         messages = reader.parquet(self._location())

@@ -15,12 +15,14 @@ from edgemeter.sources.brokers import table_broker
 UNTIL_DRAINED = None
 """A batch interval that means: work off what the source holds now, then stop."""
 
-_STATE_ON_DISK = {
+# Keep state on disk, and let a cached batch shrink to as few partitions as its size needs.
+_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 _POLL_SECONDS = 0.05
 
@@ -69,7 +71,7 @@ class StreamJob:
         self._failure: Exception | None = None
         writer = rows.writeStream.outputMode("update").foreachBatch(self._run_batch)
         writer = writer.trigger(**trigger_for(batch_interval))
-        with self._busy, _session_settings(rows.sparkSession, _STATE_ON_DISK):
+        with self._busy, _session_settings(rows.sparkSession, _STREAM_SETTINGS):
             self.query = writer.start(checkpointLocation=checkpoint)
 
     def wait(self, timeout: float | None = None) -> bool:

@@ -1,4 +1,5 @@
 import json
+import os
 
 import pytest
 from pyspark.sql.streaming import DataStreamReader
@@ -8,7 +9,8 @@ from edgemeter.schemas import ADDRESS, OFFSET_LEDGER
 from edgemeter.sinks.traffic_target import FileTarget
 from edgemeter.sources.brokers import FolderBroker, from_kafka_rows, open_broker, to_kafka_rows
 from edgemeter.streaming.node_traffic import start_metering
-from tests.support.rows import MIDNIGHT, frame, instant, line, message_frame, rows_of
+from edgemeter.streaming.runner import UNTIL_DRAINED, StreamJob
+from tests.support.rows import MIDNIGHT, frame, instant, line, message_frame, messages, rows_of
 
 KAFKA_ROW = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
@@ -67,12 +69,31 @@ def test_metering_runs_on_the_connectors_rows(spark, kafka, store, tmp_path, mon
     target.create(frame(spark, OFFSET_LEDGER, [("log", 3, 7)]))
 
     checkpoint = str(tmp_path / "checkpoint")
-    start_metering(kafka, target, store, checkpoint, topic="log", batch_interval=None).wait()
+    start_metering(
+        kafka, target, store, checkpoint, topic="log", batch_interval=UNTIL_DRAINED
+    ).wait()
 
     assert rows_of(target.traffic(), "traffic") == [(200,)]
     assert rows_of(target.ledger()) == [("log", 3, 10)]
 
 
+def test_a_folder_does_not_skip_a_file_that_is_much_older_than_the_others(inbox, checkpoint):
+    received = []
+
+    def drain() -> None:
+        payloads = inbox.broker.subscribe().select("payload")
+        StreamJob(
+            payloads, lambda batch, _: received.extend(rows_of(batch)), checkpoint, UNTIL_DRAINED
+        ).wait()
+
+    inbox.deliver(messages("new"))
+    drain()
+    inbox.deliver(messages("restored", offset=1))
+    os.utime(inbox.folder / "2.parquet", (MIDNIGHT, MIDNIGHT))
+    drain()
+    assert received == [("new",), ("restored",)]
+
+
 def test_a_folder_gives_every_published_message_its_own_address(spark, tmp_path):
     broker = FolderBroker(spark, str(tmp_path / "new"))
     for _ in range(2):
