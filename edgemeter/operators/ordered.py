@@ -12,10 +12,26 @@ from pyspark.sql import functions as F
 
 from edgemeter.functions.clock import floor_div
 from edgemeter.operators.joins import join_null_safe
+from edgemeter.workspace import materialize
 
 _SLICE_LENGTH_IN_REACHES = 10
 
 
+def in_even_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``slice_no``, which rises along a unique ``order`` and cuts it into about equal parts.
+
+    Slices of fixed width are cheaper, but cannot part a crowd of rows at one instant. Spark reads
+    the rows twice to find the cuts, so they are written first.
+    """
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        materialize(rows)
+        .repartitionByRange(slices, *order)
+        .withColumn("slice_no", F.spark_partition_id())
+        .repartitionById(slices, "slice_no")
+    )
+
+
 def with_max_before(
     rows: DataFrame, keys: Sequence[str], position: str, slice_width: int, **values: Column
 ) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgemeter.functions.clock import BUCKET, arrival_slot
+from edgemeter.functions.clock import BUCKET
 from edgemeter.functions.measures import sums
 from edgemeter.operators.as_of import sum_by_latest_state
+from edgemeter.operators.ordered import in_even_slices
 from edgemeter.operators.runs import join_sliced_runs, number_runs
 from edgemeter.schemas import ADDRESS, ARRIVAL_ORDER, BLANKS
 from edgemeter.sinks.reports import save_report
@@ -22,10 +23,11 @@ def _device_states(feed: DataFrame) -> DataFrame:
 def state_history(feed: DataFrame) -> DataFrame:
     """One version per stretch of a device's reports with the same provider and location.
 
-    Reports are ordered five minutes at a time, so a device that floods the feed is spread over
+    Reports are ordered in slices of equal size, so a device that floods the feed is spread over
     many tasks; versions that span several slices are joined afterwards.
     """
-    reports = _device_states(feed).withColumn("slice_no", arrival_slot(BUCKET))
+    order = ["uuid", *ARRIVAL_ORDER]
+    reports = in_even_slices(_device_states(feed).select(*order, "state", "bandwidth"), order)
     pieces = materialize(
         number_runs(reports, ["uuid", "slice_no"], ARRIVAL_ORDER, "state")
         .groupBy("uuid", "slice_no", "run_no", "state")

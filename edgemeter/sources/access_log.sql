@@ -42,16 +42,17 @@ log_values AS (
 records AS (
     SELECT topic, partition_num, msg_offset, payload, arrived_us, arrived_second, arrival_date,
            f[1] AS http_x_session_id, f[2] AS sp_channel, n[3] AS msec, f[4] AS request_method,
-           f[5] AS request_uri, n[6]::INT AS status, n[7] AS response_time,
-           n[8]::INT AS response_header_length,
+           f[5] AS request_uri, try_cast(n[6] AS INT) AS status, n[7] AS response_time,
+           try_cast(n[8] AS INT) AS response_header_length,
            coalesce(try_cast(f[9] AS BIGINT), 0)::DECIMAL(38, 0) AS segment_bytes_sent,
-           f[10] AS is_hit, n[11]::INT AS remote_port, f[12] AS remote_addr, f[13] AS device_id,
-           f[14] AS device_node, f[15] AS http_referer, n[16] AS upstream_response_time,
-           n[17]::INT AS request_length, f[18] AS http_user_agent, f[19] AS host,
+           f[10] AS is_hit, try_cast(n[11] AS INT) AS remote_port, f[12] AS remote_addr,
+           f[13] AS device_id, f[14] AS device_node, f[15] AS http_referer,
+           n[16] AS upstream_response_time,
+           try_cast(n[17] AS INT) AS request_length, f[18] AS http_user_agent, f[19] AS host,
            n[20] AS upstream_connect_time, f[21] AS scheme, n[22] AS duration,
            f[23] AS remote_user, f[24] AS server_addr, f[25] AS server_port, n[26] AS msec_first,
            coalesce(try_cast(f[27] AS BIGINT), 0)::DECIMAL(38, 0) AS bytes_sent,
-           n[28]::INT AS segment_type, f[29] AS upstream_addr, f[30] AS status_auth,
+           try_cast(n[28] AS INT) AS segment_type, f[29] AS upstream_addr, f[30] AS status_auth,
            f[31] AS http_range, f[32] AS server_protocol,
            coalesce(try_cast(f[33] AS BIGINT), 0)::DECIMAL(38, 0) AS body_bytes_sent,
            n[34] AS request_time, f[35] AS ant_auth_info, f[36] AS content_type,
