@@ -244,7 +244,7 @@ def _add_strict(parser: Parser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail rather than quarantine")
 
 
-def _add_stream_commands(add_command: Callable[..., Parser]) -> None:
+def _add_metering_commands(add_command: Callable[..., Parser]) -> None:
     command = add_command("init-ledger", _init_ledger)
     _add_positions(command)
     _add_target_options(command)
@@ -263,14 +263,6 @@ def _add_stream_commands(add_command: Callable[..., Parser]) -> None:
     _add_strict(command)
     _add_zone(command)
 
-    command = add_command("bandwidth", _bandwidth)
-    command.add_argument("--source", required=True, help=_BROKER_HELP)
-    command.add_argument("--topic", default=BANDWIDTH_TOPIC)
-    command.add_argument("--output", required=True)
-    command.add_argument("--echo", type=int, default=0, help="print this many sums of each batch")
-    _add_stream_options(command, "60 seconds")
-    _add_strict(command)
-
     command = add_command("serve", _serve)
     command.add_argument("--log-source", required=True, help=_BROKER_HELP)
     command.add_argument("--log-topic", default=ACCESS_TOPIC)
@@ -282,6 +274,16 @@ def _add_stream_commands(add_command: Callable[..., Parser]) -> None:
     _add_strict(command)
     _add_zone(command)
 
+
+def _add_stream_commands(add_command: Callable[..., Parser]) -> None:
+    command = add_command("bandwidth", _bandwidth)
+    command.add_argument("--source", required=True, help=_BROKER_HELP)
+    command.add_argument("--topic", default=BANDWIDTH_TOPIC)
+    command.add_argument("--output", required=True)
+    command.add_argument("--echo", type=int, default=0, help="print this many sums of each batch")
+    _add_stream_options(command, "60 seconds")
+    _add_strict(command)
+
     command = add_command("publish", _publish)
     command.add_argument("--input", required=True, help="Parquet device readings")
     command.add_argument("--destination", required=True, help=_BROKER_HELP)
@@ -339,6 +341,7 @@ def _add_batch_commands(add_command: Callable[..., Parser]) -> None:
 
 
 def build_parser() -> Parser:
+    """All commands; the parsed options name the function to ``run``."""
     parser = Parser(prog="edgemeter", description=__doc__, fromfile_prefix_chars="@")
     parser.convert_arg_line_to_args = lambda line: shlex.split(line, comments=True)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -348,6 +351,7 @@ def build_parser() -> Parser:
         command.set_defaults(run=run, command=name)
         return command
 
+    _add_metering_commands(add_command)
     _add_stream_commands(add_command)
     _add_batch_commands(add_command)
     return parser

@@ -37,21 +37,7 @@ def percentiles_with_sums(
         )
         .withColumn("_band", F.expr(_BAND))
     )
-
-    by_band = Window.partitionBy(*keys).orderBy("_band")
-    whole = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = (
-        histogram.groupBy(*keys, "_band")
-        .agg(*sums(*additive))
-        .select(
-            *keys,
-            "_band",
-            (F.sum("measured").over(by_band) - F.col("measured")).alias("_below"),
-            F.sum("measured").over(whole).alias("_all"),
-            F.struct(*additive).alias("_unopened"),
-        )
-    )
-
+    bands = _bands(histogram, keys, additive)
     ranks = {name: f"({percent} * _all + 99) div 100" for name, percent in percentiles.items()}
     holds_a_rank = " OR ".join(
         f"{rank} - _below BETWEEN 1 AND _unopened.measured" for rank in ranks.values()
@@ -65,3 +51,20 @@ def percentiles_with_sums(
     )
     at_ranks = [f"min(if(_rank >= {rank}, _value, NULL)) AS {name}" for name, rank in ranks.items()]
     return opened.groupBy(*keys).agg(*sums(*additive), *map(F.expr, at_ranks))
+
+
+def _bands(histogram: DataFrame, keys: Sequence[str], additive: Sequence[str]) -> DataFrame:
+    """Each band's sums, and how many of its key's values there are below it and in all."""
+    by_band = Window.partitionBy(*keys).orderBy("_band")
+    whole = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        histogram.groupBy(*keys, "_band")
+        .agg(*sums(*additive))
+        .select(
+            *keys,
+            "_band",
+            (F.sum("measured").over(by_band) - F.col("measured")).alias("_below"),
+            F.sum("measured").over(whole).alias("_all"),
+            F.struct(*additive).alias("_unopened"),
+        )
+    )

@@ -72,6 +72,7 @@ def score(examples: DataFrame, model_folder: str) -> DataFrame:
 
 
 def area_under_roc(scored: DataFrame) -> float:
+    """The chance that a random miss is scored above a random hit."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="miss_probability")
     return evaluator.evaluate(scored.withColumn("label", F.col("missed").cast("double")))
 

@@ -25,6 +25,8 @@ _ROWS_PER_TASK = 1 << 33
 
 
 class Broker(Protocol):
+    """Where streams get their messages, and where the publisher sends them."""
+
     def subscribe(self, topic: str | None = None) -> DataFrame:
         """Stream all partitions of ``topic``, or of every topic, from their beginning."""
 

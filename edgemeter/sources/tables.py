@@ -6,6 +6,7 @@ from edgemeter.schemas import TABLES
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies in a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 

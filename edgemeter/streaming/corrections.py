@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgemeter.functions.clock import BUCKET, MINUTE, time_text
+from edgemeter.functions.clock import BUCKET, MINUTE, day_text, time_text
 from edgemeter.functions.measures import or_zero, sums
 from edgemeter.schemas import ADDRESS, TRAFFIC_KEY
 from edgemeter.sinks.table_store import TableStore, Transaction
@@ -18,6 +18,11 @@ CORRECTIONS_TABLE = "corrections"
 GRACE_SECONDS = 10 * MINUTE
 
 
+def _append_by_day(change: Transaction, table: str, rows: DataFrame) -> None:
+    times = {"record_time": time_text("bucket"), "record_date": day_text("bucket")}
+    change.append(table, rows.withColumns(times).drop("bucket"), "record_date")
+
+
 def start_deduplicated_metering(
     broker: Broker, store: TableStore, checkpoint: str, *, batch_interval: str | None = "1 minute"
 ) -> StreamJob:
@@ -32,9 +37,9 @@ def start_deduplicated_metering(
     def update(change: Transaction, sightings: DataFrame) -> None:
         new_lines = sightings.where("first_seen = last_seen")
         batch_sums = new_lines.groupBy("sp_channel", "node_tag", "bucket").agg(
-            time_text("bucket").alias("record_time"), F.count("*").alias("lines"), *sums("traffic")
+            F.count("*").alias("lines"), *sums("traffic")
         )
-        change.append(DEDUPLICATED_TABLE, batch_sums.drop("bucket"))
+        _append_by_day(change, DEDUPLICATED_TABLE, batch_sums)
 
     # The bucket leads the state's key, so that the lines of one batch lie together on disk.
     sightings = (
@@ -67,12 +72,11 @@ def start_late_split(
 
     def update(change: Transaction, batch: DataFrame) -> None:
         late = F.when(F.col("is_late"), F.struct(*ADDRESS, "sp_channel")).alias("late")
-        columns = ["node_tag", time_text("bucket").alias("record_time"), "traffic"]
         with cached(batch.groupBy("node_tag", "bucket", late).agg(*sums("traffic"))) as tally:
-            on_time = tally.where("late IS NULL").select(*columns)
-            corrections = tally.where("late IS NOT NULL").select("late.*", *columns)
-            change.append(ON_TIME_TABLE, on_time.hint("rebalance"))
-            change.append(CORRECTIONS_TABLE, corrections.hint("rebalance"))
+            on_time = tally.where("late IS NULL").drop("late")
+            corrections = tally.where("late IS NOT NULL").select("late.*", *on_time.columns)
+            _append_by_day(change, ON_TIME_TABLE, on_time)
+            _append_by_day(change, CORRECTIONS_TABLE, corrections)
 
     metered = metered_records(broker.subscribe()).selectExpr(
         *ADDRESS,

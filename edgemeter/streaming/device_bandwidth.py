@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemeter.errors import MalformedBatch
-from edgemeter.functions.clock import MINUTE, arrival_slot, time_text
+from edgemeter.functions.clock import MINUTE, arrival_slot, day_text, time_text
 from edgemeter.functions.measures import sums
 from edgemeter.operators.ledger import describe_rows
 from edgemeter.schemas import ADDRESS
@@ -25,6 +25,8 @@ BANDWIDTH_TOPIC = "device_bandwidth"
 SUMS_TABLE = "bandwidth_sums"
 QUARANTINE_TABLE = "quarantine"
 
+_LINE_MEMBERS = ("batch_minute", *MEMBERS, "events")
+
 
 def publish_readings(readings: DataFrame, broker: Broker, topic: str = BANDWIDTH_TOPIC) -> None:
     """Send every device reading to ``topic`` as one keyless JSON message."""
@@ -39,6 +41,7 @@ def _tally_reports(messages: DataFrame) -> DataFrame:
         .withColumn("verdict", verdict())
         .groupBy(arrival_slot(MINUTE).alias("minute"), *TEXT_MEMBERS, reject.alias("reject"))
         .agg(*sums("bandwidth"), F.count("*").alias("events"))
+        .withColumns({"batch_minute": time_text("minute"), "arrival_date": day_text("minute")})
     )
 
 
@@ -60,16 +63,15 @@ def start_bandwidth_sums(
 
     def update(change: Transaction, messages: DataFrame) -> None:
         with cached(_tally_reports(messages)) as tally:
-            rejects = tally.where("reject IS NOT NULL").select("reject.*")
+            rejects = tally.where("reject IS NOT NULL").select("arrival_date", "reject.*")
             if strict and (examples := describe_rows(rejects.drop("payload"))):
                 raise MalformedBatch(f"Unusable bandwidth reports at {examples}")
-            batch_sums = tally.where("reject IS NULL").select(
-                time_text("minute").alias("batch_minute"), *MEMBERS, "events"
-            )
-            change.append(SUMS_TABLE, batch_sums.hint("rebalance"), file_format="json")
-            change.append(QUARANTINE_TABLE, rejects.hint("rebalance"))
+            batch_sums = tally.where("reject IS NULL").select(*_LINE_MEMBERS, "arrival_date")
+            change.append(SUMS_TABLE, batch_sums, "arrival_date", file_format="json")
+            change.append(QUARANTINE_TABLE, rejects, "arrival_date")
             if echo_lines:
-                for (line,) in batch_sums.select(F.to_json(F.struct("*"))).take(echo_lines):
+                lines = batch_sums.select(F.to_json(F.struct(*_LINE_MEMBERS)))
+                for (line,) in lines.take(echo_lines):
                     print(line, flush=True)
 
     return StreamJob(broker.subscribe(topic), once_into(store, update), checkpoint, batch_interval)

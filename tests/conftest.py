@@ -8,10 +8,6 @@ from edgemeter.sinks.table_store import TableStore
 from tests.support.awkward import write_awkward_tables
 from tests.support.rows import Inbox
 
-QUICK_STARTING_JVM = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xms1g"
-)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,7 +21,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.ui.explainMode", "simple")
-        .config("spark.driver.extraJavaOptions", QUICK_STARTING_JVM)
         .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
