@@ -161,7 +161,9 @@ def _medians(
     medians = {}
     for node in points.groupBy("shard").agg(*_extent("keys", axes)).collect():
         if count := open_nodes.get(node.shard):
-            axis = max(range(axes), key=lambda axis: node.highs[axis] - node.lows[axis])
+            ends = zip(node.lows, node.highs)
+            widths = [(high >> 2 * _FIELD_BITS) - (low >> 2 * _FIELD_BITS) for low, high in ends]
+            axis = widths.index(max(widths))
             share = node.bytes * (count // 2) / count
             upper = node.shard + count // 2
             medians[node.shard] = _Median(axis, upper, node.lows[axis], node.highs[axis], share)
