@@ -56,7 +56,7 @@ LEXICAL_FEATURES = {
 
 # The host suffixes that statistics are kept for, and the labels in each.
 _SUFFIXES = {"ending": 1, "domain": 2}
-FEATURES = [*LEXICAL_FEATURES, *(f"{s}_{what}" for s in _SUFFIXES for what in ("urls", "rate"))]
+FEATURES = [*LEXICAL_FEATURES, *(f"{s}_{what}" for s in _SUFFIXES for what in ("rate", "urls"))]
 
 
 @dataclass(frozen=True)
@@ -146,8 +146,10 @@ def _with_statistics(parsed: DataFrame, counts: dict[str, DataFrame], prior: flo
     fold = F.coalesce("fold", F.lit(_FOLDS))
     seen, refused = (F.coalesce(F.get(name, fold), F.lit(0)) for name in ("seen", "refused"))
     rate = (refused + _PRIOR_URLS * prior) / (seen + _PRIOR_URLS)
+    urls = seen * F.when(F.isnull("fold"), 1).otherwise(_FOLDS / (_FOLDS - 1))
     for suffix, table in counts.items():
-        statistics = {f"{suffix}_urls": F.floor(F.log1p(seen)), f"{suffix}_rate": F.round(rate, 1)}
+        # Exact values would let the trees tell the folds apart.
+        statistics = {f"{suffix}_rate": F.round(rate, 1), f"{suffix}_urls": F.floor(F.log1p(urls))}
         parsed = parsed.join(table, suffix, "left").withColumns(statistics).drop("seen", "refused")
     return parsed
 
