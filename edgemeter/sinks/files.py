@@ -1,9 +1,13 @@
 """The few file operations that DataFrames lack, on whatever file system Spark is set up for."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
 
+ABANDONED_DRAFT_MS = 10 * 60 * 1000
+"""A draft this much older than a new one was left by a writer that died."""
+
 
 class Files:
     """Hadoop's file system for ``location``, with paths given as text."""
@@ -12,6 +16,7 @@ class Files:
         context = spark.sparkContext
         self._path = context._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
+        self.has_hard_links = self._system.getUri().getScheme() == "file"
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -19,6 +24,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in all files under ``path``."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
@@ -35,11 +44,39 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> bool:
-        """Make a file appear whole or not at all. Return False if ``path`` is already taken."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
+        """Make a file appear whole or not at all, for at most one of all who try.
+
+        Returns False if ``path`` is taken or contested. The only file ever removed is the draft
+        that this call has just written.
+        """
+        folder, _, name = path.rpartition("/")
+        draft = self._path(f"{folder}/_drafts/{name}.{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(path) and self._system.rename(draft, self._path(path))
+        try:
+            publish = self._link if self.has_hard_links else self._rename_uncontested
+            return publish(draft, self._path(path))
+        finally:
+            self._system.delete(draft, False)
+
+    def _link(self, draft, target) -> bool:
+        """A local rename overwrites, but a hard link is an atomic create-if-absent."""
+        try:
+            os.link(*(self._system.makeQualified(end).toUri().getPath() for end in (draft, target)))
+        except FileExistsError:
+            return False
+        return True
+
+    def _rename_uncontested(self, draft, target) -> bool:
+        """An object store's rename overwrites too, so a writer that sees a rival's draft gives way.
+
+        Of two writers, the later to list finds the other's draft, or else its finished file.
+        """
+        oldest = self._system.getFileStatus(draft).getModificationTime() - ABANDONED_DRAFT_MS
+        entries = self._system.listStatus(draft.getParent())
+        live = {e.getPath().getName() for e in entries if e.getModificationTime() > oldest}
+        rivals = {name for name in live if name.startswith(target.getName())} - {draft.getName()}
+        return not (rivals or self._system.exists(target)) and self._system.rename(draft, target)

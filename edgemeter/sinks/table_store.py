@@ -14,6 +14,8 @@ stream, and two streams on one ledger cannot. Nothing is overwritten or removed;
 """
 
 import json
+import random
+import time
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterator
@@ -32,7 +34,8 @@ from edgemeter.workspace import new_folder
 FULL_LISTING_EVERY = 50
 """Most commits list only their changes. These list every folder, so opening a store stays quick."""
 
-_COMMIT_TRIES = 10
+_COMMIT_TRIES = 50
+_BACK_OFF_SECONDS = 0.02
 
 
 class Folder(NamedTuple):
@@ -64,7 +67,7 @@ class Snapshot:
         return StructType.fromJson(self.layouts[table]["schema"])
 
     def since(self, earlier: "Snapshot") -> "Snapshot":
-        """Only what was written after ``earlier``, for readers that follow an appended table."""
+        """Only the folders written after ``earlier``, which includes those of merged layers."""
         folders = self.folders - earlier.folders
         return Snapshot(self.store, self.version, folders, self.layouts, self.marks)
 
@@ -218,11 +221,12 @@ class TableStore:
         before = (base.folders, base.layouts, base.marks)
         if (change.folders, change.layouts, change.marks) == before:
             return
-        for _ in range(_COMMIT_TRIES):
+        for attempt in range(_COMMIT_TRIES):
             latest = self.snapshot()
             commit = json.dumps(change.as_commit(latest))
             if self.files.create_text(self._commit_path(latest.version + 1), commit):
                 return
+            time.sleep(random.uniform(0, attempt * _BACK_OFF_SECONDS))
         raise ConcurrentCommit(f"Other writers keep taking the next commit number of {self.root}.")
 
     def repack(self, table: str, partitions: Collection[str] | None = None) -> None:

@@ -1,3 +1,5 @@
+import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -110,6 +112,32 @@ def test_two_writers_cannot_note_the_same_progress(store):
             quick.marks["batch"] = 0
 
 
+@pytest.mark.parametrize(("hard_links", "commits"), [(True, 150), (False, 40)])
+def test_racing_writers_lose_no_acknowledged_commit(store, hard_links, commits):
+    def write(name: str) -> None:
+        own = reopened(store)
+        own.files.has_hard_links = hard_links
+        for number in range(commits):
+            with own.transaction() as change:
+                change.marks[f"{name}{number}"] = number
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(write, "ab"))
+    tables = reopened(store).snapshot()
+    assert len(tables.marks) == tables.version + 1 == 2 * commits
+
+
+def test_without_hard_links_a_rival_draft_is_given_way_until_it_is_abandoned(store, tmp_path):
+    store.files.has_hard_links = False
+    rival = tmp_path / "_drafts" / "commit.rival"
+    rival.parent.mkdir()
+    rival.touch()
+    assert not store.files.create_text(f"{tmp_path}/commit", "mine")
+    os.utime(rival, (0, 0))
+    assert store.files.create_text(f"{tmp_path}/commit", "mine")
+    assert list(rival.parent.iterdir()) == [rival]
+
+
 def test_opening_an_old_store_reads_only_its_recent_commits(store, days):
     store.save("table", days(("mon", 1)))
     for number in range(FULL_LISTING_EVERY + 3):
