@@ -18,6 +18,7 @@ from edgemeter.workspace import materialize
 
 TRAFFIC_TABLE = "daily_node_traffic"
 QUARANTINE_TABLE = "quarantined_messages"
+FILE_TRAFFIC_TABLE = "folder_node_traffic"
 FILE_QUARANTINE_TABLE = "quarantined_file_lines"
 FILE_SUMMARY_TABLE = "log_folders"
 
@@ -35,12 +36,15 @@ def backfill(messages: DataFrame, store: TableStore, zone: str = "UTC") -> None:
 
 
 def backfill_files(lines: DataFrame, store: TableStore, zone: str = "UTC") -> DataFrame:
-    """Like :func:`backfill`, for the lines of log files. Returns an account of each day's folder.
+    """Meter the lines of whole folders of log files, and return an account of each folder.
+
+    Folders go by the day of arrival and hold late lines of earlier days. So traffic is kept and
+    replaced per folder, in any order, and :func:`read_file_traffic` adds the folders up.
 
     A bad line is quarantined with its file's name and the number of its ``lines`` in that file.
     """
     tally = materialize(tally_lines(lines, ["file_name"], zone, keys=["file_date"]))
-    traffic = traffic_totals(tallied_traffic(tally))
+    traffic = tallied_traffic(tally, "file_date")
     rejects = tallied_rejects(tally, "file_date", "lines")
     folders = tally.groupBy("file_date").agg(
         *sums("lines"),
@@ -50,11 +54,16 @@ def backfill_files(lines: DataFrame, store: TableStore, zone: str = "UTC") -> Da
     )
     with store.transaction() as change:
         days = change.replace_partitions(FILE_SUMMARY_TABLE, folders, "file_date")
-        change.replace_partitions(TRAFFIC_TABLE, _by_day(traffic), "record_date")
+        change.replace_partitions(FILE_TRAFFIC_TABLE, traffic, "file_date", clear=days)
         change.replace_partitions(FILE_QUARANTINE_TABLE, rejects, "file_date", clear=days)
     return change.read(FILE_SUMMARY_TABLE, days)
 
 
+def read_file_traffic(store: TableStore) -> DataFrame:
+    """The traffic per channel, node and bucket over all folders that have been metered."""
+    return _by_day(traffic_totals(store.read(FILE_TRAFFIC_TABLE)))
+
+
 def _by_day(traffic: DataFrame) -> DataFrame:
     return traffic.selectExpr(
         "sp_channel", "node_tag", "left(record_time, 10) AS record_date", "record_time", "traffic"

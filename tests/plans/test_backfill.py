@@ -2,6 +2,8 @@
 
 import gzip
 
+import pytest
+
 from edgemeter.functions.clock import DAY
 from edgemeter.plans.metering.backfill import (
     FILE_QUARANTINE_TABLE,
@@ -9,6 +11,7 @@ from edgemeter.plans.metering.backfill import (
     TRAFFIC_TABLE,
     backfill,
     backfill_files,
+    read_file_traffic,
 )
 from edgemeter.sources.log_files import read_log_files
 from tests.support.rows import MIDNIGHT, line, message_frame, rows_of
@@ -46,8 +49,23 @@ def test_files_are_metered_line_by_line(spark, store, tmp_path):
     folders = backfill_files(read_log_files(spark, str(tmp_path / "logs")), store)
 
     assert rows_of(folders) == [("2021-11-05", 5, 2, 2, 200), ("2021-11-06", 1, 1, 0, 0)]
-    assert rows_of(store.read(TRAFFIC_TABLE), "traffic") == [(200,)]
+    assert rows_of(read_file_traffic(store), "traffic") == [(200,)]
     assert rows_of(store.read(FILE_QUARANTINE_TABLE), "file_name", "payload", "lines") == [
         ("a.log.gz", "junk", 2),
         ("c.log", " ", 1),
     ]
+
+
+@pytest.mark.parametrize("runs", [["*"], ["05", "06", "06"], ["06", "05", "*", "05"]])
+def test_late_lines_in_another_folder_add_to_their_day(spark, store, tmp_path, runs):
+    folders = {
+        "05": [line(segment_bytes_sent=100_000)],
+        "06": [line(segment_bytes_sent=7), line(msec=MIDNIGHT + DAY)],
+    }
+    for day, lines in folders.items():
+        (tmp_path / f"2021-11-{day}").mkdir()
+        (tmp_path / f"2021-11-{day}" / "edge.log").write_text("\n".join(lines))
+    for day in runs:
+        backfill_files(read_log_files(spark, f"{tmp_path}/2021-11-{day}"), store)
+    totals = rows_of(read_file_traffic(store), "record_date", "traffic")
+    assert totals == [("2021-11-05", 100_007), ("2021-11-06", 100)]
