@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemeter.schemas import ADDRESS, BLANKS
+from edgemeter.sinks.reports import save_report
 from edgemeter.sources.access_log import requests
 from edgemeter.sources.tables import read_table
 from edgemeter.workspace import materialize, new_folder
@@ -82,12 +83,15 @@ def cache_miss_classifier(
 ) -> DataFrame:
     """Miss probabilities from ``first_scored_day`` on, by a model of the days before it.
 
-    The model is saved and loaded again, as it would be between a training and a scoring job.
+    The model is saved and loaded again, as it would be between a training and a scoring job. Its
+    held-out quality is saved beside it.
     """
     examples = materialize(labelled_requests(read_table(spark, data_dir, "access_log")))
     is_training = F.col("record_date") < first_scored_day
     folder = new_folder(spark, "miss_model")
     train(examples.where(is_training), folder)
     scored = materialize(score(examples.where(~is_training), folder))
-    logger.info("Held-out area under the ROC curve of %s: %.3f", folder, area_under_roc(scored))
+    area = area_under_roc(scored)
+    save_report(spark.range(1).select(F.lit(area).alias("area_under_roc")), f"{folder}-quality")
+    logger.info("Held-out area under the ROC curve of %s: %.3f", folder, area)
     return scored

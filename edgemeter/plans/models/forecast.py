@@ -1,9 +1,10 @@
 """Forecasting each channel's hourly traffic for a day.
 
-A channel's past days are each split into a level and twelve daily waves (a Fourier series). The
-forecast is their mean, with every wave damped by how much it varied from day to day. A large,
-steady channel so keeps its sharp evening peak, while a small, erratic one gets a smooth curve and
-a one-off spike is mostly ignored. No parameter has to be tuned to the size of the channel.
+All of a channel's past days are each split into a level and twelve daily waves (a Fourier series).
+The forecast is their mean, with weights that fade with age, and with every wave damped by how much
+it varied from day to day. A large, steady channel so keeps its sharp evening peak, while a small,
+erratic one gets a smooth curve and a one-off spike is mostly ignored. No parameter has to be tuned
+to the size of the channel.
 """
 
 import logging
@@ -20,12 +21,11 @@ from edgemeter.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
-LOOKBACK_DAYS = 28
+HALF_LIFE_DAYS = 14
 
-# So that a corrupt byte count cannot take over a forecast, an hour is believed only up to this
-# multiple of the least among the channel's few busiest hours.
+# A level recurs if it was reached twice, and in one of so many cases.
+RECURRING_ONE_IN = 5
 CREDIBLE_MULTIPLE = 3
-BUSIEST_HOURS = 5
 
 _ANGLE = "pi() * wave * hour / 12"
 
@@ -47,33 +47,46 @@ def hourly_traffic(stored: DataFrame, day: date) -> DataFrame:
     )
 
 
-def _training_hours(hourly: DataFrame, lookback_days: int) -> DataFrame:
-    """The hours before day 0 with their credible traffic, which is 0 beyond the lookback."""
+def _with_recurring_level(hours: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Add the highest level that recurs among the hours of the same ``keys``, if any does."""
+    peers, size = Window.partitionBy(*keys), F.abs("traffic")
+    needed = F.greatest(F.ceil(F.count_if(size > 0).over(peers) / RECURRING_ONE_IN), F.lit(2))
+    marked = hours.withColumn(name, F.row_number().over(peers.orderBy(size.desc())) == needed)
+    return marked.withColumn(name, F.max(F.when(F.col(name) & (size > 0), size)).over(peers))
+
+
+def _training_hours(hourly: DataFrame) -> DataFrame:
+    """All hours before day 0, with outliers weighed down.
+
+    An hour is an outlier if it lies far above what recurs at that hour on the channel's other days,
+    and above what recurs in its hours at large. It then weighs as much as one at that edge (Huber's
+    rule). A corrupt byte count so cannot take over, while a daily peak of any height counts fully.
+    """
+    hours = _with_recurring_level(hourly.where("days_back > 0"), "at_large", "sp_channel")
+    hours = _with_recurring_level(hours, "at_that_hour", "sp_channel", "hour")
+    credible = CREDIBLE_MULTIPLE * F.greatest("at_large", "at_that_hour")
+    weight = F.least(F.try_divide(credible, F.abs("traffic")), F.lit(1))
     channel = Window.partitionBy("sp_channel")
-    size = F.abs("traffic")
-    is_among_busiest = (F.col("rank") <= BUSIEST_HOURS) & (size > 0)
-    return (
-        hourly.where("days_back > 0")
-        .withColumn("is_recent", F.col("days_back") <= lookback_days)
-        .withColumn("traffic", F.expr("if(is_recent, traffic, 0)"))
-        .withColumn("rank", F.row_number().over(channel.orderBy(size.desc())))
-        .withColumns(
-            {
-                "training_rows": F.sum("rows").over(channel),
-                "days": F.max(F.expr("if(is_recent, days_back, 1)")).over(channel),
-                "credible": CREDIBLE_MULTIPLE * F.min(F.when(is_among_busiest, size)).over(channel),
-            }
-        )
-        .withColumn("traffic", F.signum("traffic") * F.least(size, "credible"))
+    return hours.withColumns(
+        {
+            "training_rows": F.sum("rows").over(channel),
+            "days": F.max("days_back").over(channel),
+            "traffic": F.col("traffic") * weight,
+        }
     )
 
 
-def forecast(hourly: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Each channel's ``forecast_traffic`` for the 24 hours of day 0, from the days before it."""
+def forecast(hourly: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
+    """Each channel's ``forecast_traffic`` for the 24 hours of day 0, from all days before it.
+
+    Days without rows count as 0 from the channel's first day on.
+    """
     channel = ["sp_channel", "training_rows", "days"]
+    fade = f"{0.5 ** (1 / half_life_days)!r}D"
+    share = f"pow({fade}, days_back - 1) * (1 - {fade}) / (1 - pow({fade}, days))"
     waves = (
-        _training_hours(hourly, lookback_days)
-        .withColumn("wave", F.expr("explode(sequence(0, if(is_recent, 12, 0)))"))
+        _training_hours(hourly)
+        .withColumn("wave", F.expr("explode(sequence(0, 12))"))
         .groupBy(*channel, "wave", "days_back")
         .agg(
             F.expr(f"sum(traffic * cos({_ANGLE})) AS a"),
@@ -81,13 +94,15 @@ def forecast(hourly: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame
         )
         .groupBy(*channel, "wave")
         .agg(
-            F.expr("sum(a) / days AS a"),
-            F.expr("sum(b) / days AS b"),
-            F.expr("sum(a * a + b * b) / days AS mean_power"),
+            F.expr(f"sum({share} * a) AS a"),
+            F.expr(f"sum({share} * b) AS b"),
+            F.expr(f"sum({share} * (a * a + b * b)) AS mean_power"),
         )
     )
     # The share of the mean wave's power that day-to-day noise alone would explain.
-    noise_share = "try_divide(mean_power - (a * a + b * b), (a * a + b * b) * (days - 1))"
+    effective_days = f"(1 + {fade}) / (1 - {fade}) * tanh(-days * ln({fade}) / 2)"
+    noise_share = f"""try_divide(mean_power - (a * a + b * b),
+        (a * a + b * b) * if(days > 1, {effective_days} - 1, 0))"""
     trust = f"if(wave = 0, 1, greatest(1 - 2 * coalesce({noise_share}, 0), 0))"
     height = f"if(wave IN (0, 12), 1, 2) / 24 * (a * cos({_ANGLE}) + b * sin({_ANGLE}))"
     return (

@@ -57,6 +57,18 @@ def test_a_model_that_never_saw_a_miss_still_scores_unseen_requests(spark, tmp_p
     assert 0 < scored.first().miss_probability < 1
 
 
+def test_a_requests_own_outcome_never_affects_its_probability(spark, tmp_path):
+    past = [line(is_hit="HIT", cache_control="public"), line(is_hit="MISS", cache_control="no")] * 9
+    scored_day = MIDNIGHT + 3 * DAY
+    scored = [line(is_hit=hit, cache_control="no", msec=scored_day) for hit in ("HIT", "MISS")]
+    probabilities = set()
+    for later in (scored, [scored[0]] * 40):
+        write_rows(tmp_path / "access_log.parquet", MESSAGES, messages(*past, *later))
+        found = cache_misses.cache_miss_classifier(spark, str(tmp_path)).collect()
+        probabilities |= {round(row.miss_probability, 9) for row in found}
+    assert len(probabilities) == 1 and min(probabilities) > 0.5
+
+
 def test_the_forecast_beats_both_baselines(spark, sample_data):
     folder = str(sample_data / "sf0.1")
     query = "SELECT sp_channel, bucket // 3600, sum(traffic)::DOUBLE FROM dated GROUP BY ALL"
@@ -86,6 +98,24 @@ def test_a_steady_rhythm_is_forecast_exactly_whatever_came_afterwards(spark):
     assert [row[3] for row in result] == pytest.approx([0] * 44 + [900, 0, 0, 0], abs=1e-6)
 
 
+def test_old_days_still_count_and_a_recurring_peak_is_kept_whole(spark):
+    old = [("old", MIDNIGHT - hour * HOUR, 100) for hour in range(28 * 24 + 1, 56 * 24 + 1)]
+    peaky = [("peaky", MIDNIGHT + n * HOUR, 10**5 if n % 24 == 20 else 100) for n in range(-96, 0)]
+    hourly = forecast.hourly_traffic(stored(spark, old + peaky), date(2021, 11, 5))
+    # Four fortnights weigh 8, 4, 2 and 1, and only the older two have traffic.
+    expected = [100 * 3 / 15] * 24 + [100] * 20 + [10**5] + [100] * 3
+    assert [row[3] for row in rows_of(forecast.forecast(hourly))] == pytest.approx(expected)
+
+
+def test_the_errors_of_the_forecast_and_of_both_baselines(spark):
+    rows = [("news", MIDNIGHT - DAY, 168), ("news", MIDNIGHT + HOUR, 10), ("new", MIDNIGHT, 99)]
+    hourly = forecast.hourly_traffic(stored(spark, rows), date(2021, 11, 5))
+    guesses = [("news", hour, 2.0) for hour in range(24)]
+    forecasts = frame(spark, "sp_channel string, hour int, forecast_traffic double", guesses)
+    errors = rows_of(forecast.forecast_errors(forecasts, hourly))
+    assert errors == [(23 * 2**2 + 8**2, 168**2 + 10**2, 23 * 1**2 + 9**2)]
+
+
 def test_a_corrupt_byte_count_does_not_take_over_the_forecast(spark):
     steady = [("news", MIDNIGHT - hour * HOUR, 100) for hour in range(1, 97)]
     corrupt = [("news", MIDNIGHT - 30 * HOUR, 2**63)]
