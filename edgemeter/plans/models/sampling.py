@@ -8,45 +8,56 @@ least the highest priority that was not. Sums over any subset are then unbiased.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from edgemeter.operators.ranking import top_rows
+from edgemeter.operators.joins import attach
 from edgemeter.schemas import ADDRESS
 from edgemeter.sources.access_log import metered_records
 from edgemeter.sources.tables import read_table
+from edgemeter.workspace import materialize
 
 SAMPLE_SIZE = 1000
+_BANDS_PER_DOUBLING = 16
 
-# Spark prunes before the shuffle only for rank limits up to this.
-_PRUNED_RANKS = 1000
 
+def finalists(messages: DataFrame, size: int, seed: int = 0) -> DataFrame:
+    """Each day's records of highest ``priority``: more than ``size``, but by only a few percent.
 
-def weighted_sample(messages: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
-    """``size`` metered records of each day with their ``weighted_traffic``, or all if no more.
-
-    The random numbers are hashes of the address, so the same input gives the same sample.
-
-    The weights need one rank more than the sample, which Spark would no longer prune. So a day is
-    dealt at random into two lanes that each keep a whole sample's worth: that holds every winner,
-    and the best loser too unless a thousand coin tosses all fell alike.
+    A histogram of priorities gives the day's cut-off, so no other record is ever sorted.
     """
-    draw = F.xxhash64(F.lit(seed), *ADDRESS)
-    uniform = (F.shiftrightunsigned(draw, 11) + 1) / float(1 << 53)
-    candidates = (
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ADDRESS), 11) + 1) / float(1 << 53)
+    candidates = materialize(
         metered_records(messages)
         .where("traffic > 0")
         .select(*ADDRESS, "record_date", "sp_channel", "node_tag", "traffic")
-        .withColumn("priority", F.col("traffic").cast("double") / uniform)
-        .withColumn("lane", F.pmod(draw, F.lit(2)))
     )
-    order = [F.desc("priority"), *ADDRESS]
-    finalists = top_rows(candidates, ["record_date", "lane"], order, max(size, _PRUNED_RANKS))
-    ranked = top_rows(finalists, ["record_date"], order, size + 1)
-    first_loser = F.when(F.col("rank") > size, F.col("priority"))
-    threshold = F.max(first_loser).over(Window.partitionBy("record_date"))
-    weight = F.greatest(F.col("traffic").cast("double"), threshold)
+    banded = candidates.withColumn("priority", F.col("traffic").cast("double") / uniform)
+    banded = banded.withColumn("band", F.floor(F.log2("priority") * _BANDS_PER_DOUBLING))
+    from_the_top = Window.partitionBy("record_date").orderBy(F.desc("band"))
+    cut_offs = (
+        banded.groupBy("record_date", "band")
+        .count()
+        .withColumn("higher", F.sum("count").over(from_the_top) - F.col("count"))
+        .where(F.col("higher") <= size)
+        .groupBy("record_date")
+        .agg(F.min("band").alias("cut_off"))
+    )
+    above = attach(banded, cut_offs, ["record_date"]).where("band >= cut_off")
+    return above.select(*candidates.columns, "priority")
+
+
+def weighted_sample(messages: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
+    """``size`` metered records of each day with their ``weighted_traffic``, or all if no more.
+
+    The random numbers are hashes of the address, so the same input gives the same sample.
+    """
+    day = Window.partitionBy("record_date")
+    rank = F.row_number().over(day.orderBy(F.desc("priority"), *ADDRESS))
+    threshold = F.max(F.when(F.col("rank") > size, F.col("priority"))).over(day)
     return (
-        ranked.withColumn("weighted_traffic", weight)
+        finalists(messages, size, seed)
+        .withColumn("rank", rank)
+        .withColumn("weighted_traffic", F.greatest(F.col("traffic").cast("double"), threshold))
         .where(F.col("rank") <= size)
-        .drop("priority", "lane", "rank")
+        .drop("priority", "rank")
     )
 
 

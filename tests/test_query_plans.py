@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from edgemeter.catalog import JOBS
 from edgemeter.operators.joins import attach
+from edgemeter.plans.models.sampling import finalists, weighted_sample
+from tests.support.rows import line, message_frame
 
 
 @pytest.fixture
@@ -45,9 +47,19 @@ def test_offset_audits_do_not_read_payloads(plan_of, name):
     assert "payload" not in plan_of(name)
 
 
-@pytest.mark.parametrize("name", ["top_objects", "traffic_weighted_sample"])
-def test_rankings_are_cut_down_before_the_shuffle(plan_of, name):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
+def test_rankings_are_cut_down_before_the_shuffle(plan_of):
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of("top_objects"))
+
+
+def test_a_sample_of_any_size_sorts_little_more_than_itself(spark, final_plan):
+    offsets = F.expr("explode(sequence(1, 60000))")
+    log = message_frame(spark, line()).withColumn("msg_offset", offsets)
+    shapes = []
+    for size in (1000, 5000):
+        assert size < finalists(log, size).count() < 1.1 * size
+        plan = final_plan(weighted_sample(log, size))
+        shapes.append(re.findall(r"(?m)^[ :+*()0-9-]*([A-Za-z]+)", plan))
+    assert shapes[0] == shapes[1]
 
 
 @pytest.mark.parametrize("name", ["channel_service_levels", "log_arrival_delay", "upstream_health"])
