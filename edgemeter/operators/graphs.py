@@ -61,35 +61,44 @@ def _jump(walks: DataFrame) -> DataFrame:
 def shortest_chains(links: DataFrame) -> DataFrame:
     """For each ``source`` and each other ``target`` that it can reach, the fewest ``hops``.
 
-    ``links`` are distinct and none leads from a node to itself. With all chains of up to n hops
-    known, a longer one of up to 2n is a chain of exactly n followed by a known one.
+    ``links`` are distinct, none leads from a node to itself, and each is one hop unless it has its
+    own ``hops``. With the best chains of up to n links known, a better one of up to 2n is a chain
+    of exactly n followed by a known one. Each step writes only the chains that it improves.
 
     Most nodes of a hierarchy are leaves that no link leads to. They stay out of the loop, and are
     put in front of the finished chains.
     """
-    links = materialize(links.withColumn("hops", F.lit(1)))
+    hops = "hops" if "hops" in links.columns else "1L AS hops"
+    links = materialize(links.selectExpr("source", "target", hops, "1L AS steps"))
     targets = links.selectExpr("target AS source").distinct()
-    chains, extensible = save_step(links.join(targets, "source", "semi"))
-    length = 1
+    known, extensible = save_step(links.join(targets, "source", "semi"))
+    fresh, length = known, 1
     while extensible:
-        longer = _followed_by(chains.where(F.col("hops") == length), chains)
+        longer = followed_by(fresh.where(F.col("steps") == length), known)
         length *= 2
-        chains, extensible = save_step(_shortest(chains, longer), f"hops = {length}")
-    from_leaves = links.join(targets, "source", "anti")
-    return chains.unionByName(_shortest(from_leaves, _followed_by(from_leaves, chains)))
+        fresh, extensible = save_step(improvements(longer, known), f"steps = {length}")
+        known = known.unionByName(fresh)
+    leaves = links.join(targets, "source", "anti")
+    chains = known.unionByName(leaves).unionByName(followed_by(leaves, known))
+    return chains.groupBy("source", "target").agg(F.min("hops").alias("hops"))
 
 
-def _followed_by(heads: DataFrame, tails: DataFrame) -> DataFrame:
+def followed_by(heads: DataFrame, tails: DataFrame) -> DataFrame:
+    """Chains joined end to end, with their ``hops`` and ``steps`` added; none back to its start."""
     return (
-        heads.selectExpr("source", "target AS via", "hops AS first_hops")
+        heads.selectExpr("source", "target AS via", "hops AS first_hops", "steps AS first_steps")
         .join(tails.withColumnRenamed("source", "via"), "via")
         .where("source != target")
-        .selectExpr("source", "target", "first_hops + hops AS hops")
+        .selectExpr("source", "target", "first_hops + hops AS hops", "first_steps + steps AS steps")
     )
 
 
-def _shortest(known: DataFrame, found: DataFrame) -> DataFrame:
-    return known.unionByName(found).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+def improvements(found: DataFrame, known: DataFrame) -> DataFrame:
+    """Each pair's best chain in ``found``, where it has fewer hops than any that is ``known``."""
+    best = found.groupBy("source", "target").agg(F.expr("min(struct(hops, steps)) AS chain"))
+    rivals = known.selectExpr("source AS known_source", "target AS known_target", "hops")
+    beaten = F.expr("source = known_source AND target = known_target AND hops <= chain.hops")
+    return best.join(rivals, beaten, "anti").select("source", "target", "chain.*")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

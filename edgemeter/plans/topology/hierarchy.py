@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemeter.functions.measures import leader, sum_where, sums
-from edgemeter.operators.graphs import follow_to_roots, shortest_chains
+from edgemeter.operators.graphs import follow_to_roots
+from edgemeter.operators.reach import dependents
 from edgemeter.schemas import BLANKS
 from edgemeter.sources.access_log import records
 from edgemeter.sources.tables import read_table
@@ -49,16 +50,12 @@ def failure_reach(messages: DataFrame) -> DataFrame:
         .join(servers.select(F.col("source").alias("target")), "target", "semi")
         .select("source", "target")
     )
-    return (
-        shortest_chains(links)
-        .join(servers, "source")
-        .groupBy(F.col("target").alias("server_addr"))
-        .agg(
-            F.expr("count_if(hops = 1) AS direct_servers"),
-            F.expr("count(*) AS dependent_servers"),
-            F.expr("max(hops) AS max_hops"),
-            F.expr("sum(traffic) AS exposed_traffic"),
-        )
+    return dependents(links, servers.toDF("node", "load")).selectExpr(
+        "node AS server_addr",
+        "direct AS direct_servers",
+        "in_all AS dependent_servers",
+        "int(max_hops) AS max_hops",
+        "load AS exposed_traffic",
     )
 
 
