@@ -17,7 +17,6 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
-_SEAL = "string(xxhash64(payload))"
 _ENVELOPE = (
     "sealed array<struct<uuid: string, sp: string, bandwidth: string, location: string, "
     "seal: string>>, damage string"
@@ -27,7 +26,13 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?=\s*[,\]}}])'
 _UNUSUAL_TEXT_MEMBER = r'"(?:uuid|sp|location)"\s*+:\s*+(?!"|\[[0-9, ]*\])'
-_GUARD = "\ufdd0\ufdd1"
+
+# The JSON parser refuses numbers of over 1,000 characters and names of over 50,000.
+_LONG_NUMBER = "[0-9]{300}"
+_LONG_NAME_CHARS = 25_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_LONG_NAME = rf'"{_CHARACTER}{{{_LONG_NAME_CHARS},}}+"(?=\s*:)'
+_NEXT_LONG_NAME = rf'\G((?:(?!{_LONG_NAME}){_STRING}|[^"]++)*+){_LONG_NAME}'
 
 # Nearly all reports: the four members in any order, with nothing escaped, nested or left empty.
 _PLAIN = r'[^"\\\x00-\x1f]++'
@@ -55,12 +60,17 @@ def _parse_sealed(payload: Column) -> Column:
     member, which the parser merely skips, shows as ``damage``.
 
     It also respells a number that it reads as text, which would make provider 2.10 provider 2.1.
-    Where that could happen, numbers travel as strings between Unicode noncharacters.
+    Where that could happen, numbers travel as strings between two marks. These hold the seal, a
+    hash of the payload, which the payload therefore cannot imitate. Numbers too long for the parser
+    travel the same way, and names too long for it are emptied.
     """
     may_be_respelled = payload.rlike(_UNUSUAL_TEXT_MEMBER) | payload.contains(r"\u")
-    guarded = F.regexp_replace(payload, _NEXT_NUMBER, f'$1"{_GUARD}$2{_GUARD}"')
-    report = F.when(may_be_respelled, guarded).otherwise(payload)
-    parts = (F.lit('{"sealed":['), report, F.lit(',{"seal":"'), F.expr(_SEAL), F.lit('"}]}'))
+    needs_marks = may_be_respelled | payload.rlike(_LONG_NUMBER)
+    shortened = F.regexp_replace(payload, _NEXT_LONG_NAME, '$1""')
+    report = F.when(F.octet_length(payload) > _LONG_NAME_CHARS, shortened).otherwise(payload)
+    marked = F.concat(F.lit('$1"<'), "seal", F.lit("<$2>"), "seal", F.lit('>"'))
+    report = F.when(needs_marks, F.regexp_replace(report, _NEXT_NUMBER, marked)).otherwise(report)
+    parts = (F.lit('{"sealed":['), report, F.lit(',{"seal":"'), "seal", F.lit('"}]}'))
     return F.from_json(F.concat(*parts), _ENVELOPE, _STANDARD_JSON)
 
 
@@ -68,8 +78,9 @@ def _member(name: str) -> str:
     """SQL for the text of one member, from whichever way the report was read."""
     everyday = f"nullif(get(everyday, {MEMBERS.index(name)}), '')"
     text = f"get(parsed.sealed, 0).{name}"
-    restored = f"""regexp_replace({text}, '"?{_GUARD}([-+.0-9eE]+){_GUARD}"?', '$1')"""
-    return f"coalesce({everyday}, if(contains({text}, '{_GUARD}'), {restored}, {text}))"
+    for mark in ("""'"<', seal, '<'""", """'>', seal, '>"'""", "'<', seal, '<'", "'>', seal, '>'"):
+        text = f"replace({text}, concat({mark}))"
+    return f"coalesce({everyday}, {text})"
 
 
 def decode_reports(messages: DataFrame) -> DataFrame:
@@ -79,12 +90,13 @@ def decode_reports(messages: DataFrame) -> DataFrame:
     its content and any other value its compact JSON, so ``[3, 4]`` and ``"[3,4]"`` are equal.
     """
     payload = F.col("payload")
-    is_sealed = f"""parsed.damage IS NULL AND size(parsed.sealed) = 2
-        AND get(parsed.sealed, 0) IS NOT NULL AND get(parsed.sealed, 1).seal = {_SEAL}"""
+    is_sealed = """parsed.damage IS NULL AND size(parsed.sealed) = 2
+        AND get(parsed.sealed, 0) IS NOT NULL AND get(parsed.sealed, 1).seal = seal"""
     is_number = rf"everyday IS NOT NULL OR {_member('bandwidth')} RLIKE r'\A{_NUMBER}\z'"
     number = F.expr(f"if({is_number}, try_cast({_member('bandwidth')} AS double), NULL)")
     return (
         messages.withColumn("everyday", pinned(_everyday_members(payload)))
+        .withColumn("seal", pinned(F.expr("if(everyday IS NULL, string(xxhash64(payload)), NULL)")))
         .withColumn("parsed", pinned(F.when(F.isnull("everyday"), _parse_sealed(payload))))
         .withColumn("number", pinned(number))
         .selectExpr(
@@ -93,7 +105,7 @@ def decode_reports(messages: DataFrame) -> DataFrame:
             *(f"{_member(name)} AS {name}" for name in TEXT_MEMBERS),
             "if(abs(number) < double('Infinity'), number, NULL) AS bandwidth",
         )
-        .drop("everyday", "parsed", "number")
+        .drop("everyday", "seal", "parsed", "number")
     )
 
 

@@ -48,6 +48,18 @@ def test_other_members_become_text_as_they_were_spelled(spark):
     assert decoded(spark, "location", payloads) == list(texts.values())
 
 
+def test_very_long_numbers_and_names_do_not_spoil_a_report(spark):
+    long = "n" * 60_000
+    long_names = {long: 1, "é" * 60_000: {long: 2}}
+    payloads = [report(extra=10**1200), report(**long_names), report(sp=long)]
+    assert decoded(spark, "sp", payloads) == ["p", "p", long]
+
+
+def test_a_text_that_imitates_the_decoders_marks_is_kept(spark):
+    names = ["\ufdd0\ufdd112\ufdd0\ufdd1", '"<1<12>1>"']
+    assert decoded(spark, "uuid", [report(uuid=name, sp=2.5) for name in names]) == names
+
+
 def test_the_last_of_equally_named_members_counts(spark):
     payloads = ['{"bandwidth": "x", "bandwidth": 2}', '{"bandwidth": 2, "bandwidth": null}']
     assert decoded(spark, "bandwidth", payloads) == [2.0, None]
