@@ -50,6 +50,11 @@ def day_text(seconds: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(as_column(seconds) / DAY)).cast("string")
 
 
+def hour_text(seconds: ColumnOrName) -> Column:
+    """``yyyy-MM-ddTHH`` of an epoch second, in UTC, which can name a folder."""
+    return F.translate(F.substring(time_text(seconds), 1, 13), " ", "T")
+
+
 def month_text(seconds: ColumnOrName) -> Column:
     """``yyyy-MM`` of an epoch second, in UTC."""
     return F.substring(day_text(seconds), 1, 7)

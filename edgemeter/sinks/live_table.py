@@ -1,36 +1,117 @@
-"""Tables of running totals that take in a batch at a time."""
+"""Keeping tables current batch by batch, at a cost that follows the batch and not the table."""
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Collection
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from edgemeter.sinks.table_store import Transaction
+from edgemeter.errors import ConcurrentCommit
+from edgemeter.operators.joins import join_null_safe
+from edgemeter.sinks.table_store import Folder, Snapshot, Transaction
+from edgemeter.workspace import save_step
+
+MAX_LAYERS = 8
+_REDOS = 2
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A partitioned table that is its own streaming state.
+    """A table that takes each batch as a new layer, and is its own streaming state.
 
-    ``combine`` merges rows of equal key into one row of the same layout, and must give the same
-    answer however the rows were grouped before. A batch then rewrites only the partitions it
-    falls in. Unlike a state store, the table needs no watermark to stay small in memory, so a
-    line that comes a year late still updates its own day.
+    Once a partition has more than ``max_layers`` layers, its smallest are merged. So folders stay
+    few, and a row is rewritten only when a layer of about its own layer's size has piled up.
 
-    With ``max_layers`` of 1 the table never holds a key twice. More layers spare most batches the
-    rewrite of a large partition; readers then have to ``combine`` what they read.
+    ``combine`` merges rows of equal key into one row of the same layout, and must give the same
+    answer however the rows were grouped before. Unlike a state store, the table needs no watermark
+    to stay small in memory, so a line that comes a year late still updates its own day. With
+    ``max_layers`` of 1 the table never holds a key twice.
     """
 
     name: str
-    combine: Callable[[DataFrame], DataFrame]
-    partition_by: str
-    max_layers: int = 1
+    combine: Callable[[DataFrame], DataFrame] = _unchanged
+    partition_by: str | None = None
+    max_layers: int = MAX_LAYERS
+    file_format: str = "parquet"
 
     def merge(self, change: Transaction, rows: DataFrame) -> set[str]:
         """Add ``rows`` to the table and return the partitions that changed."""
-        touched = change.append(self.name, self.combine(rows), self.partition_by)
-        layers = change.partitions(self.name)
-        if crowded := {name for name in touched if layers[name] > self.max_layers}:
-            merged = self.combine(change.read(self.name, crowded))
-            change.replace_partitions(self.name, merged, self.partition_by)
+        touched = change.append(self.name, self.combine(rows), self.partition_by, self.file_format)
+        layers = defaultdict(list)
+        for folder in change.folders:
+            if folder.table == self.name and folder.partition in touched:
+                layers[folder.partition].append(folder)
+        crowded = (held for held in layers.values() if len(held) > self.max_layers)
+        if small := {folder for held in crowded for folder in _smallest(change, held)}:
+            merged = self.read(Snapshot(change.store, change.version, small, change.layouts, {}))
+            change.folders -= small
+            change.append(self.name, merged, self.partition_by, self.file_format)
         return touched
+
+    def read(self, tables: Snapshot, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or the given partitions of it, with its layers combined."""
+        return self.combine(tables.read(self.name, partitions))
+
+
+def redone_on_conflict(commit: Callable) -> Callable:
+    """Let a batch start its transaction over if upkeep took the layers that it was merging."""
+
+    @wraps(commit)
+    def attempt(*arguments, **options):
+        for _ in range(_REDOS):
+            with suppress(ConcurrentCommit):
+                return commit(*arguments, **options)
+        return commit(*arguments, **options)
+
+    return attempt
+
+
+def _smallest(tables: Snapshot, layers: list[Folder]) -> list[Folder]:
+    """The two smallest layers, and each further one that is no larger than those before it."""
+    store, chosen, total = tables.store, [], 0
+    for size, layer in sorted((store.files.size(f"{store.root}/{f.path}"), f) for f in layers):
+        if len(chosen) >= 2 and size > total:
+            break
+        chosen.append(layer)
+        total += size
+    return chosen
+
+
+def patch(
+    change: Transaction,
+    table: str,
+    partition_by: str,
+    keys: DataFrame,
+    rows: DataFrame,
+    partitions: Collection[str] | None = None,
+) -> DataFrame | None:
+    """Make the distinct ``rows`` all that ``table`` holds for ``keys``.
+
+    Their present rows are looked for in ``partitions``, by default in all. Only partitions in which
+    a row differs are rewritten. Returns the rows that came or went, if there are any.
+    """
+    change.declare(table, rows.schema.toDDL())
+    present = join_null_safe(change.read(table, partitions), keys, keys.columns, "semi")
+    signed = rows.withColumn("sign", F.lit(1)).unionByName(present.withColumn("sign", F.lit(-1)))
+    differences, count = save_step(
+        signed.groupBy(*rows.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+    )
+    if not count:
+        return None
+    changed = partitions_of(differences, partition_by)
+    kept = join_null_safe(change.read(table, changed), differences, rows.columns, "anti")
+    patched = kept.unionByName(differences.where("sign > 0").drop("sign"))
+    change.replace_partitions(table, patched, partition_by, clear=changed)
+    return differences.drop("sign")
+
+
+def partitions_of(rows: DataFrame, partition_by: str) -> set[str]:
+    """The hours, days or months that ``rows`` fall in, whose number the calendar bounds."""
+    return {row[0] for row in rows.select(partition_by).distinct().collect()}

@@ -36,7 +36,7 @@ FATAL_REASONS = ("null_payload", "bad_number")
 _SPLIT = r"split(if(endswith(payload, '|'), trim(TRAILING '|' FROM payload), payload), r'\|')"
 
 _BUCKET = f"try_cast(msec AS bigint) div {BUCKET} * {BUCKET}"
-_FINGERPRINT_HALVES = ("fingerprint_high", "fingerprint_low")
+FINGERPRINT = ("fingerprint_high", "fingerprint_low")
 
 # Business terms that every record carries beside its fields.
 _TERMS = {
@@ -174,12 +174,12 @@ def line_fingerprint() -> list[Column]:
 
     Among a trillion different lines, the chance that any two share them is about one in 10**15.
     """
-    return [F.xxhash64(F.lit(half), "payload").alias(half) for half in _FINGERPRINT_HALVES]
+    return [F.xxhash64(F.lit(half), "payload").alias(half) for half in FINGERPRINT]
 
 
 def without_resends(lines: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The given columns of parsed lines, once per distinct payload."""
-    return lines.select(*line_fingerprint(), *columns).distinct().drop(*_FINGERPRINT_HALVES)
+    return lines.select(*line_fingerprint(), *columns).distinct().drop(*FINGERPRINT)
 
 
 def ascii_lower(text: ColumnOrName) -> Column:

@@ -3,27 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgemeter.functions.clock import BUCKET, day_text, time_text
+from edgemeter.functions.clock import BUCKET, day_text, hour_text, month_text, time_text
 from edgemeter.functions.measures import sums
 from edgemeter.operators.runs import number_spans
-from edgemeter.sinks.live_table import LiveTable
+from edgemeter.sinks.live_table import LiveTable, patch
 from edgemeter.sinks.table_store import TableStore, Transaction
 from edgemeter.sources.access_log import requests
 from edgemeter.sources.brokers import Broker
 from edgemeter.streaming.runner import StreamJob, once_into, replay_tables
+from edgemeter.workspace import cached
 
 MIN_REQUESTS = 5
 MIN_ERROR_PERCENT = 20
-SPELLS_TABLE = "daily_bad_spells"
+BAD_BUCKETS_TABLE = "bad_buckets"
 INCIDENTS_TABLE = "incidents"
+_INCIDENT_COLUMNS = (
+    "node_tag string, started_at string, ended_at string, requests bigint, errors bigint, "
+    "worst_error_rate double, start_month string"
+)
 
 
 def _combine_buckets(rows: DataFrame) -> DataFrame:
     counts = rows.groupBy("node_tag", "bucket").agg(*sums("requests", "errors"))
-    return counts.withColumn("record_date", day_text("bucket"))
+    return counts.withColumn("record_hour", hour_text("bucket"))
 
 
-BUCKET_COUNTS = LiveTable("node_request_counts", _combine_buckets, "record_date")
+BUCKET_COUNTS = LiveTable("node_request_counts", _combine_buckets, "record_hour")
 
 
 def _bad_buckets(counts: DataFrame) -> DataFrame:
@@ -51,17 +56,26 @@ def _join_adjacent(spells: DataFrame, *keys: str) -> DataFrame:
 
 
 def _update_incidents(change: Transaction, outcomes: DataFrame) -> None:
-    """Redo the bad spells of the days that changed, then join all spells across midnights.
+    """Judge the touched buckets anew, and redo the incidents of nodes whose bad buckets changed.
 
-    Incidents are derived and never patched, so late lines extend, join or withdraw them alike.
+    A node's incidents are derived afresh, so late lines extend, join or withdraw them alike.
     """
-    days = BUCKET_COUNTS.merge(change, outcomes)
-    bad = _bad_buckets(change.read(BUCKET_COUNTS.name, days))
-    spells = _join_adjacent(bad, "node_tag", "record_date")
-    change.replace_partitions(SPELLS_TABLE, spells, "record_date", clear=days)
-    incidents = _join_adjacent(change.read(SPELLS_TABLE), "node_tag")
-    as_text = {name: time_text(name) for name in ("started_at", "ended_at")}
-    change.replace(INCIDENTS_TABLE, incidents.withColumns(as_text))
+    change.declare(INCIDENTS_TABLE, _INCIDENT_COLUMNS)
+    with cached(_combine_buckets(outcomes)) as counts:
+        hours = BUCKET_COUNTS.merge(change, counts)
+        touched = counts.select("node_tag", "bucket")
+        layers = change.read(BUCKET_COUNTS.name, hours).join(touched, touched.columns, "semi")
+        bad = _bad_buckets(_combine_buckets(layers)).withColumn("record_date", day_text("bucket"))
+        days = {hour[:10] for hour in hours}
+        changed = patch(change, BAD_BUCKETS_TABLE, "record_date", touched, bad, days)
+    if changed is not None:
+        nodes = changed.select("node_tag").distinct()
+        history = change.read(BAD_BUCKETS_TABLE).join(nodes, "node_tag", "semi")
+        as_text = {name: time_text(name) for name in ("started_at", "ended_at")}
+        incidents = _join_adjacent(history, "node_tag").withColumns(
+            as_text | {"start_month": month_text("started_at")}
+        )
+        patch(change, INCIDENTS_TABLE, "start_month", nodes, incidents)
 
 
 def start_error_alerts(
@@ -78,7 +92,7 @@ def start_error_alerts(
 
 def read_incidents(store: TableStore) -> DataFrame:
     """The incidents as they stand after the latest batch."""
-    return store.read(INCIDENTS_TABLE)
+    return store.read(INCIDENTS_TABLE).drop("start_month")
 
 
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgemeter.functions.clock import BUCKET, day_text, month_text, time_text
-from edgemeter.functions.measures import bits_per_second, sums
-from edgemeter.sinks.live_table import LiveTable
+from edgemeter.functions.measures import bits_per_second, or_zero, sums
+from edgemeter.sinks.live_table import LiveTable, patch
 from edgemeter.sinks.table_store import TableStore, Transaction
 from edgemeter.sources.access_log import metered_records
 from edgemeter.sources.brokers import Broker
 from edgemeter.streaming.runner import StreamJob, once_into, replay_tables
+from edgemeter.workspace import cached
 
 SLIDING_WINDOW = 3 * BUCKET
 QUOTA_TIERS = (10**8, 10**9, 10**10, 10**11, 10**12)
 CROSSINGS_TABLE = "quota_crossings"
+_CROSSING_COLUMNS = (
+    "sp_channel string, billing_month string, tier_bytes bigint, crossed_at string, "
+    "traffic_so_far decimal(38,0)"
+)
+_MONTH = ["sp_channel", "billing_month"]
 
 
 def _combine_days(rows: DataFrame) -> DataFrame:
@@ -39,9 +45,14 @@ def _combine_buckets(rows: DataFrame) -> DataFrame:
     return totals.withColumn("record_date", day_text("bucket"))
 
 
-DAILY_TOTALS = LiveTable("channel_daily_totals", _combine_days, "record_date")
+def _combine_months(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_MONTH).agg(*sums("ceiling"))
+
+
+DAILY_TOTALS = LiveTable("channel_daily_totals", _combine_days, "record_date", max_layers=1)
 SLIDING_TOTALS = LiveTable("channel_windows", _combine_windows, "window_date")
 BUCKET_TOTALS = LiveTable("channel_buckets", _combine_buckets, "record_date")
+MONTH_CEILINGS = LiveTable("channel_month_ceilings", _combine_months, "billing_month")
 
 
 def start_daily_totals(
@@ -85,7 +96,7 @@ def start_sliding_bandwidth(
 
 def read_sliding_bandwidth(store: TableStore) -> DataFrame:
     """Each channel's traffic and mean bandwidth in every window that holds a record."""
-    return store.read(SLIDING_TOTALS.name).select(
+    return SLIDING_TOTALS.read(store.snapshot()).select(
         "sp_channel",
         time_text("window_start").alias("window_start"),
         "records",
@@ -99,14 +110,13 @@ def quota_crossings(bucket_totals: DataFrame, tiers: Sequence[int]) -> DataFrame
 
     The window sorts one row per bucket, so at most 8,928 for a channel and month.
     """
-    month = ["sp_channel", "billing_month"]
-    so_far = F.sum("traffic").over(Window.partitionBy(*month).orderBy("bucket"))
+    so_far = F.sum("traffic").over(Window.partitionBy(*_MONTH).orderBy("bucket"))
     return (
         bucket_totals.withColumn("billing_month", month_text("bucket"))
         .withColumn("traffic_so_far", so_far)
         .withColumn("tier_bytes", F.explode(F.lit(list(tiers)).cast("array<bigint>")))
         .where("traffic_so_far >= tier_bytes")
-        .groupBy(*month, "tier_bytes")
+        .groupBy(*_MONTH, "tier_bytes")
         .agg(
             time_text(F.min("bucket")).alias("crossed_at"),
             F.min_by("traffic_so_far", "bucket").alias("traffic_so_far"),
@@ -114,6 +124,38 @@ def quota_crossings(bucket_totals: DataFrame, tiers: Sequence[int]) -> DataFrame
     )
 
 
+def _unsettled(
+    change: Transaction, touched: DataFrame, months: set[str], tiers: Sequence[int]
+) -> DataFrame:
+    """The touched channels and months whose crossings may have changed.
+
+    That takes a line at or before a crossing, or a tier not yet crossed below the month's
+    ``ceiling``: the sum of its positive amounts, which no running total can exceed.
+    """
+    crossed = (
+        change.read(CROSSINGS_TABLE, months)
+        .groupBy(*_MONTH)
+        .agg(F.count("*").alias("crossings"), F.max("crossed_at").alias("last_crossing"))
+    )
+    within_reach = sum(((F.col("ceiling") >= tier).cast("int") for tier in set(tiers)), F.lit(0))
+    return (
+        touched.drop("ceiling")
+        .join(MONTH_CEILINGS.read(change, months), _MONTH)
+        .join(crossed, _MONTH, "left")
+        .where((within_reach > or_zero("crossings")) | F.expr("earliest <= last_crossing"))
+        .select(*_MONTH)
+    )
+
+
+def _redo_crossings(
+    change: Transaction, unsettled: DataFrame, months: set[str], tiers: Sequence[int]
+) -> None:
+    days = [day for day in change.partitions(BUCKET_TOTALS.name) if day[:7] in months]
+    layers = change.read(BUCKET_TOTALS.name, days).withColumn("billing_month", month_text("bucket"))
+    crossings = quota_crossings(_combine_buckets(layers.join(unsettled, _MONTH, "semi")), tiers)
+    patch(change, CROSSINGS_TABLE, "billing_month", unsettled, crossings, months)
+
+
 def start_quota_crossings(
     broker: Broker,
     store: TableStore,
@@ -122,13 +164,21 @@ def start_quota_crossings(
     tiers: Sequence[int] = QUOTA_TIERS,
     batch_interval: str | None = "5 minutes",
 ) -> StreamJob:
-    """Keep the tier crossings current. Late lines can move one, so touched months are redone."""
+    """Keep the tier crossings current. Only channels whose crossings may move are redone."""
 
     def update(change: Transaction, metered: DataFrame) -> None:
-        months = {day[:7] for day in BUCKET_TOTALS.merge(change, metered)}
-        days = [day for day in change.partitions(BUCKET_TOTALS.name) if day[:7] in months]
-        crossings = quota_crossings(change.read(BUCKET_TOTALS.name, days), tiers)
-        change.replace_partitions(CROSSINGS_TABLE, crossings, "billing_month", clear=months)
+        change.declare(CROSSINGS_TABLE, _CROSSING_COLUMNS)
+        with cached(_combine_buckets(metered)) as buckets:
+            BUCKET_TOTALS.merge(change, buckets)
+            dated = buckets.withColumn("billing_month", month_text("bucket"))
+            touched = dated.groupBy(*_MONTH).agg(
+                F.expr("sum(greatest(traffic, 0)) AS ceiling"),
+                time_text(F.min("bucket")).alias("earliest"),
+            )
+            months = MONTH_CEILINGS.merge(change, touched)
+            with cached(_unsettled(change, touched, months, tiers)) as unsettled:
+                if unsettled.count():
+                    _redo_crossings(change, unsettled, months, tiers)
 
     metered = metered_records(broker.subscribe()).select("sp_channel", "bucket", "traffic")
     return StreamJob(metered, once_into(store, update), checkpoint, batch_interval)

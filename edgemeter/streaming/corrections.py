@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgemeter.functions.clock import BUCKET, MINUTE, day_text, time_text
+from edgemeter.functions.clock import BUCKET, MINUTE, day_text, hour_text, time_text
 from edgemeter.functions.measures import or_zero, sums
 from edgemeter.schemas import ADDRESS, TRAFFIC_KEY
+from edgemeter.sinks.live_table import LiveTable, partitions_of
 from edgemeter.sinks.table_store import TableStore, Transaction
-from edgemeter.sources.access_log import line_fingerprint, metered_records
+from edgemeter.sources.access_log import FINGERPRINT, line_fingerprint, metered_records
 from edgemeter.sources.brokers import Broker
 from edgemeter.streaming.runner import StreamJob, once_into, replay_tables
 from edgemeter.workspace import cached
 
 DEDUPLICATED_TABLE = "deduplicated_traffic"
+SEEN_LINES = LiveTable("seen_lines", partition_by="record_hour")
 ON_TIME_TABLE = "on_time_traffic"
 CORRECTIONS_TABLE = "corrections"
 GRACE_SECONDS = 10 * MINUTE
@@ -20,7 +22,8 @@ GRACE_SECONDS = 10 * MINUTE
 
 def _append_by_day(change: Transaction, table: str, rows: DataFrame) -> None:
     times = {"record_time": time_text("bucket"), "record_date": day_text("bucket")}
-    change.append(table, rows.withColumns(times).drop("bucket"), "record_date")
+    by_day = LiveTable(table, partition_by="record_date")
+    by_day.merge(change, rows.withColumns(times).drop("bucket"))
 
 
 def start_deduplicated_metering(
@@ -28,27 +31,29 @@ def start_deduplicated_metering(
 ) -> StreamJob:
     """Append the traffic of each line in the batch that first sees it, and never again.
 
-    A resend may come any time later, so Spark's state store keeps one entry per line, on disk.
-    It holds the first and last batch time that the line was seen at; these are equal only in its
-    first batch. Unlike ``dropDuplicates``, that is an aggregation, which combines the copies of a
-    line before the shuffle, so a flood of one line does not land on one task.
+    A resend may come any time later, so fingerprints are kept for good, in a table that is
+    committed together with the sums. Identical lines have the same time, so a batch is compared
+    only with the hours that it touches. Copies within a batch are combined before the shuffle.
     """
 
-    def update(change: Transaction, sightings: DataFrame) -> None:
-        new_lines = sightings.where("first_seen = last_seen")
-        batch_sums = new_lines.groupBy("sp_channel", "node_tag", "bucket").agg(
-            F.count("*").alias("lines"), *sums("traffic")
-        )
-        _append_by_day(change, DEDUPLICATED_TABLE, batch_sums)
-
-    # The bucket leads the state's key, so that the lines of one batch lie together on disk.
-    sightings = (
-        metered_records(broker.subscribe())
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("bucket", *line_fingerprint(), "sp_channel", "node_tag", "traffic")
-        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
+    def update(change: Transaction, batch: DataFrame) -> None:
+        with cached(batch.distinct()) as lines:
+            fingerprints = lines.select(*FINGERPRINT, "record_hour")
+            change.declare(SEEN_LINES.name, fingerprints.schema.toDDL())
+            seen = SEEN_LINES.read(change, partitions_of(lines, "record_hour"))
+            with cached(lines.join(seen, list(FINGERPRINT), "anti")) as new_lines:
+                SEEN_LINES.merge(change, new_lines.select(*fingerprints.columns))
+                batch_sums = new_lines.groupBy("sp_channel", "node_tag", "bucket").agg(
+                    F.count("*").alias("lines"), *sums("traffic")
+                )
+                _append_by_day(change, DEDUPLICATED_TABLE, batch_sums)
+
+    metered = metered_records(broker.subscribe()).select(
+        *line_fingerprint(),
+        *("sp_channel", "node_tag", "bucket", "traffic"),
+        hour_text("bucket").alias("record_hour"),
     )
-    return StreamJob(sightings, once_into(store, update), checkpoint, batch_interval)
+    return StreamJob(metered, once_into(store, update), checkpoint, batch_interval)
 
 
 def read_deduplicated_traffic(store: TableStore) -> DataFrame:

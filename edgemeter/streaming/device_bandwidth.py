@@ -8,6 +8,7 @@ from edgemeter.functions.clock import MINUTE, arrival_slot, day_text, time_text
 from edgemeter.functions.measures import sums
 from edgemeter.operators.ledger import describe_rows
 from edgemeter.schemas import ADDRESS
+from edgemeter.sinks.live_table import LiveTable
 from edgemeter.sinks.table_store import TableStore, Transaction
 from edgemeter.sources.bandwidth_feed import (
     MEMBERS,
@@ -25,6 +26,8 @@ BANDWIDTH_TOPIC = "device_bandwidth"
 SUMS_TABLE = "bandwidth_sums"
 QUARANTINE_TABLE = "quarantine"
 
+_SUMS = LiveTable(SUMS_TABLE, partition_by="arrival_date", file_format="json")
+_QUARANTINE = LiveTable(QUARANTINE_TABLE, partition_by="arrival_date")
 _LINE_MEMBERS = ("batch_minute", *MEMBERS, "events")
 
 
@@ -67,8 +70,8 @@ def start_bandwidth_sums(
             if strict and (examples := describe_rows(rejects.drop("payload"))):
                 raise MalformedBatch(f"Unusable bandwidth reports at {examples}")
             batch_sums = tally.where("reject IS NULL").select(*_LINE_MEMBERS, "arrival_date")
-            change.append(SUMS_TABLE, batch_sums, "arrival_date", file_format="json")
-            change.append(QUARANTINE_TABLE, rejects, "arrival_date")
+            _SUMS.merge(change, batch_sums)
+            _QUARANTINE.merge(change, rejects)
             if echo_lines:
                 lines = batch_sums.select(F.to_json(F.struct(*_LINE_MEMBERS)))
                 for (line,) in lines.take(echo_lines):

@@ -13,17 +13,16 @@ from edgemeter.sources.bandwidth_feed import events
 from edgemeter.sources.brokers import Broker
 from edgemeter.streaming.runner import StreamJob, once_into, replay_tables
 
-LATEST_TABLE = "device_latest"
 SILENCE_MS = HOUR * 1000
 
 
-def _upsert_devices(change: Transaction, changed: DataFrame) -> None:
+def _current_versions(devices: DataFrame) -> DataFrame:
     """A device's event count only rises, so its row with the largest count is the current one."""
-    if change.has_table(LATEST_TABLE):
-        versions = change.read(LATEST_TABLE).unionByName(changed)
-        current = F.max_by(F.struct(*changed.columns), "events").alias("device")
-        changed = versions.groupBy("uuid").agg(current).select("device.*")
-    change.replace(LATEST_TABLE, changed)
+    current = F.max_by(F.struct(*devices.columns), "events").alias("device")
+    return devices.groupBy("uuid").agg(current).select("device.*")
+
+
+LATEST_REPORTS = LiveTable("device_latest", _current_versions)
 
 
 def start_device_latest(
@@ -45,14 +44,14 @@ def start_device_latest(
             "events",
         )
     )
-    return StreamJob(devices, once_into(store, _upsert_devices), checkpoint, batch_interval)
+    return StreamJob(devices, once_into(store, LATEST_REPORTS.merge), checkpoint, batch_interval)
 
 
 def read_device_latest(store: TableStore) -> DataFrame:
     """The device table, with ``silent`` for those last seen over an hour before the newest."""
     tables = store.snapshot()
-    newest = tables.read(LATEST_TABLE).select(F.max("last_seen_ms")).scalar()
-    return tables.read(LATEST_TABLE).withColumn(
+    newest = tables.read(LATEST_REPORTS.name).select(F.max("last_seen_ms")).scalar()
+    return LATEST_REPORTS.read(tables).withColumn(
         "silent", newest - F.col("last_seen_ms") > SILENCE_MS
     )
 
@@ -100,7 +99,7 @@ def start_reported_vs_metered(
 
 def read_reported_vs_metered(store: TableStore) -> DataFrame:
     """Each device's hours, with ``seen_in`` for the streams in which it appeared."""
-    return store.read(DEVICE_HOURS.name).select(
+    return DEVICE_HOURS.read(store.snapshot()).select(
         "device_id",
         time_text("hour").alias("hour_start"),
         *(or_zero(name).alias(name) for name in ("records", "traffic", "events")),

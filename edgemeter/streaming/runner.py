@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from edgemeter.sinks.live_table import redone_on_conflict
 from edgemeter.sinks.table_store import Snapshot, TableStore, Transaction, new_store
 from edgemeter.sources.brokers import table_broker
 
@@ -138,6 +139,7 @@ def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
             spark.conf.unset(name)
 
 
+@redone_on_conflict
 def commit_once(store: TableStore, update: TableUpdate, rows: DataFrame, batch_id: BatchId) -> bool:
     """Commit ``update`` together with the batch's id. Return False if the store already has it."""
     with store.transaction() as change:

@@ -2,11 +2,14 @@
 
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from edgemeter.catalog import LIVE_TABLES
 from edgemeter.definitions import definition
+from edgemeter.functions.clock import HOUR
+from edgemeter.streaming import channel_usage, corrections
 from edgemeter.streaming.alerts import read_incidents, start_error_alerts
 from edgemeter.streaming.heavy_clients import (
     COUNTERS,
@@ -66,6 +69,38 @@ def test_late_lines_join_and_withdraw_incidents(inbox, store, checkpoint):
     assert incidents_after(200, 21, -5, 0, 5) == []
 
 
+def test_a_resend_is_looked_up_only_in_its_own_hour(inbox, store, checkpoint):
+    def meter(*hours: int) -> None:
+        inbox.deliver(messages(*(line(msec=MIDNIGHT + hour * HOUR) for hour in hours)))
+        places = (inbox.broker, store, checkpoint)
+        corrections.start_deduplicated_metering(*places, batch_interval=UNTIL_DRAINED).wait()
+
+    meter(0, 1)
+    # Made-up damage, which would fail any batch that read this hour.
+    (first_hour,) = Path(store.root).rglob("record_hour=2021-11-05T00/*.parquet")
+    first_hour.write_text("damaged")
+    meter(1, 2, 2)
+    assert rows_of(corrections.read_deduplicated_traffic(store), "lines") == [(1,)] * 3
+
+
+def test_crossings_are_redone_only_when_they_can_move(inbox, store, checkpoint, monkeypatch):
+    redo = Mock(wraps=channel_usage.quota_crossings)
+    monkeypatch.setattr(channel_usage, "quota_crossings", redo)
+
+    def crossings_after(hour: int, size: int) -> tuple[list[str], int]:
+        inbox.deliver(messages(line(msec=MIDNIGHT + hour * HOUR, segment_bytes_sent=size)))
+        channel_usage.start_quota_crossings(
+            inbox.broker, store, checkpoint, tiers=[10, 100], batch_interval=UNTIL_DRAINED
+        ).wait()
+        found = rows_of(channel_usage.read_quota_crossings(store), "tier_bytes", "crossed_at")
+        return [crossed_at[11:13] for _, crossed_at in found], redo.call_count
+
+    assert crossings_after(1, 5) == ([], 0)
+    assert crossings_after(2, 5) == (["02"], 1)
+    assert crossings_after(3, 5) == (["02"], 1)
+    assert crossings_after(0, -1) == (["03"], 2)
+
+
 def test_heavy_clients_are_found_with_a_bounded_summary(inbox, store, checkpoint):
     """One client is steady, one comes only at the end, and thousands come once."""
     truth = {"steady": 3 * 7, "late": 21, "light": 3 * 3}
