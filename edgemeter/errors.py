@@ -17,6 +17,10 @@ class LedgerConflict(MeteringError):
     """A batch does not start where the ledger stands, so nothing of it was stored."""
 
 
+class UnreadMessages(MeteringError):
+    """A batch would move the ledger past retained messages that it has not read."""
+
+
 class ConcurrentCommit(MeteringError):
     """Another writer changed the data that a commit was about to replace."""
 

@@ -7,11 +7,10 @@ broadcasts it only while its measured size allows.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgemeter.functions.clock import floor_div
 from edgemeter.schemas import ADDRESS, PARTITION
 
 LEDGER_KEY = (*PARTITION, "from_offset")
-PARTITIONS_PER_STREAM = 200_000
+RANGE = (*LEDGER_KEY, "until_offset")
 _EXAMPLES = 10
 
 
@@ -29,17 +28,15 @@ def positions_after(ranges: DataFrame) -> DataFrame:
 def assignments(ledger: DataFrame) -> DataFrame:
     """Each topic's partitions (``assign``) and ``starting_offsets`` as JSON for the Kafka source.
 
-    A row describes one stream. A topic with more partitions than one stream can take gets several
-    rows, told apart by ``stream_no``, which also bounds the size of a row.
+    The source takes all of a topic's partitions in one option, so they are gathered in one row.
     """
     starts = F.array_sort(F.collect_list(F.struct("partition_num", "from_offset")))
     return (
         positions(ledger)
-        .groupBy("topic", floor_div("partition_num", PARTITIONS_PER_STREAM).alias("stream_no"))
+        .groupBy("topic")
         .agg(starts.alias("starts"))
         .selectExpr(
             "topic",
-            "stream_no",
             "to_json(map(topic, starts.partition_num)) AS assign",
             "to_json(map(topic, map_from_entries(starts))) AS starting_offsets",
         )
@@ -91,6 +88,18 @@ def lost_positions(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def unread_messages(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The ranges that hold more ``retained`` messages, from their ``position`` on, than the number
+    of ``messages`` that were read. Holes in the offsets are in neither count."""
+    return (
+        messages.join(ranges, list(PARTITION))
+        .where("msg_offset >= position AND msg_offset < until_offset")
+        .groupBy(*PARTITION, "position", "until_offset", "messages")
+        .agg(F.count("*").alias("retained"))
+        .where("retained > messages")
+    )
+
+
 def start_verdict() -> Column:
     """How a range's ``from_offset`` stands to its partition's ``position``."""
     return F.expr(

@@ -12,8 +12,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgemeter.errors import LostPosition, MeteringError
-from edgemeter.operators.ledger import assignments, describe_rows, lost_positions
+from edgemeter.errors import LostPosition, MeteringError, UnreadMessages
+from edgemeter.operators.ledger import assignments, describe_rows, lost_positions, unread_messages
 from edgemeter.schemas import MESSAGES
 from edgemeter.sinks.files import Files
 from edgemeter.sources.tables import table_path
@@ -21,6 +21,9 @@ from edgemeter.sources.tables import table_path
 logger = logging.getLogger(__name__)
 
 KAFKA_SCHEME = "kafka://"
+MESSAGES_PER_BATCH = 100_000_000
+"""The default bound on a Kafka batch. The rest of a backlog waits for the next batches."""
+
 _ROWS_PER_TASK = 1 << 33
 
 
@@ -30,12 +33,18 @@ class Broker(Protocol):
     def subscribe(self, topic: str | None = None) -> DataFrame:
         """Stream all partitions of ``topic``, or of every topic, from their beginning."""
 
-    def assign(self, topic: str, positions: DataFrame, strict: bool) -> DataFrame:
+    def retained(self, topic: str | None = None) -> DataFrame:
+        """The messages that the broker holds now, as a batch."""
+
+    def assign(self, topic: str, positions: DataFrame, skip_lost: bool = False) -> DataFrame:
         """Stream at least the messages at or after the ledger's ``positions``.
 
-        A position outside the retained offsets is logged, or is an error if ``strict``.
+        Every position outside the retained offsets is logged, and is an error unless ``skip_lost``.
         """
 
+    def confirm_read(self, ranges: DataFrame) -> None:
+        """Raise :class:`UnreadMessages` if a batch's ``ranges`` hold messages that it lacks."""
+
     def publish(self, messages: DataFrame) -> None:
         """Send each row's ``msg_key`` and ``payload`` to its ``topic``."""
 
@@ -45,33 +54,39 @@ class FolderBroker:
     """Messages kept as Parquet at ``path``; a new file is a new delivery.
 
     ``max_files_per_batch`` bounds a batch. Metering then needs each partition's offsets to rise
-    from older files to newer ones, as they do on a broker.
+    from older files to newer ones, as they do on a broker, and refuses a batch that runs ahead.
     """
 
     spark: SparkSession
     path: str
     max_files_per_batch: int | None = None
 
-    def retained(self) -> DataFrame:
-        """All messages in the folder, as a batch."""
-        return self.spark.read.schema(MESSAGES).parquet(self._location())
+    def retained(self, topic: str | None = None) -> DataFrame:
+        return _of_topic(self.spark.read.schema(MESSAGES).parquet(self._location()), topic)
 
     def subscribe(self, topic: str | None = None) -> DataFrame:
         # By default Spark would silently skip a file that is a week older than the newest.
         reader = self.spark.readStream.schema(MESSAGES).option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        messages = reader.parquet(self._location())
-        return messages if topic is None else messages.where(F.col("topic") == topic)
-
-    def assign(self, topic: str, positions: DataFrame, strict: bool) -> DataFrame:
-        retained = self.retained().where(F.col("topic") == topic)
-        if lost := describe_rows(lost_positions(retained, positions)):
-            if strict:
-                raise LostPosition(f"Positions outside the retained offsets: {lost}")
-            logger.warning("Positions outside the retained offsets: %s", lost)
+        return _of_topic(reader.parquet(self._location()), topic)
+
+    def assign(self, topic: str, positions: DataFrame, skip_lost: bool = False) -> DataFrame:
+        lost = 0
+        for row in lost_positions(self.retained(topic), positions).toLocalIterator():
+            logger.warning("Position outside the retained offsets: %s", row.asDict())
+            lost += 1
+        if lost and not skip_lost:
+            raise LostPosition(f"{lost} positions of {topic!r} lie outside the retained offsets.")
         return self.subscribe(topic)
 
+    def confirm_read(self, ranges: DataFrame) -> None:
+        if skipped := describe_rows(unread_messages(self.retained(), ranges)):
+            raise UnreadMessages(
+                f"Files are out of offset order: {skipped}. "
+                "Start again with a new checkpoint and no batch limit."
+            )
+
     def publish(self, messages: DataFrame) -> None:
         """Append the messages, each task as one partition, at offsets beyond all retained."""
         Files(self.spark, self.path).make_folder(self.path)
@@ -107,15 +122,22 @@ class KafkaBroker:
     spark: SparkSession
     servers: str
     topic_pattern: str | None = None
-    max_messages_per_batch: int | None = None
+    max_messages_per_batch: int = MESSAGES_PER_BATCH
     max_messages_per_task: int = 1_000_000
     client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def subscribe(self, topic: str | None = None) -> DataFrame:
         return self._stream(self.subscribe_options(topic))
 
-    def assign(self, topic: str, positions: DataFrame, strict: bool) -> DataFrame:
-        return self._stream(self.assign_options(topic, positions, strict))
+    def retained(self, topic: str | None = None) -> DataFrame:
+        reader = self.spark.read.format("kafka").options(**self.subscribe_options(topic))
+        return from_kafka_rows(reader.load())
+
+    def assign(self, topic: str, positions: DataFrame, skip_lost: bool = False) -> DataFrame:
+        return self._stream(self.assign_options(topic, positions, skip_lost))
+
+    def confirm_read(self, ranges: DataFrame) -> None:
+        """Kafka hands out a partition in offset order, so what a range lacks is a true hole."""
 
     def publish(self, messages: DataFrame) -> None:
         options = {"kafka.compression.type": "snappy", **self._connection_options()}
@@ -128,18 +150,18 @@ class KafkaBroker:
         topics = {"subscribe": topic} if topic else {"subscribePattern": self.topic_pattern}
         return {**self._reader_options(), **topics, "startingOffsets": "earliest"}
 
-    def assign_options(self, topic: str, positions: DataFrame, strict: bool) -> dict[str, str]:
+    def assign_options(
+        self, topic: str, positions: DataFrame, skip_lost: bool = False
+    ) -> dict[str, str]:
         """Connector options to read exactly the ledger's partitions, from its offsets."""
-        streams = assignments(positions.where(F.col("topic") == topic)).take(2)
-        if not streams:
+        assigned = assignments(_of_topic(positions, topic)).first()
+        if not assigned:
             raise LostPosition(f"The ledger has no position for topic {topic!r}.")
-        if len(streams) > 1:
-            raise MeteringError(f"Topic {topic!r} has more partitions than one stream can take.")
         return {
             **self._reader_options(),
-            "assign": streams[0]["assign"],
-            "startingOffsets": streams[0]["starting_offsets"],
-            "failOnDataLoss": str(strict).lower(),
+            "assign": assigned["assign"],
+            "startingOffsets": assigned["starting_offsets"],
+            "failOnDataLoss": str(not skip_lost).lower(),
         }
 
     def _connection_options(self) -> dict[str, str]:
@@ -147,16 +169,20 @@ class KafkaBroker:
         return {f"kafka.{name}": value for name, value in settings.items()}
 
     def _reader_options(self) -> dict[str, str]:
-        options = self._connection_options()
-        options["maxRecordsPerPartition"] = str(self.max_messages_per_task)
-        if self.max_messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
-        return options
+        return {
+            **self._connection_options(),
+            "maxRecordsPerPartition": str(self.max_messages_per_task),
+            "maxOffsetsPerTrigger": str(self.max_messages_per_batch),
+        }
 
     def _stream(self, options: Mapping[str, str]) -> DataFrame:
         return from_kafka_rows(self.spark.readStream.format("kafka").options(**options).load())
 
 
+def _of_topic(rows: DataFrame, topic: str | None) -> DataFrame:
+    return rows if topic is None else rows.where(F.col("topic") == topic)
+
+
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """The Kafka connector's rows as messages."""
     return rows.selectExpr(
@@ -186,7 +212,8 @@ def open_broker(
     """
     if address.startswith(KAFKA_SCHEME):
         servers, _, topics = address.removeprefix(KAFKA_SCHEME).partition("/")
-        return KafkaBroker(spark, servers, topics, batch_limit, client_options=client_options or {})
+        limit = batch_limit or MESSAGES_PER_BATCH
+        return KafkaBroker(spark, servers, topics, limit, client_options=client_options or {})
     return FolderBroker(spark, address, batch_limit)
 
 

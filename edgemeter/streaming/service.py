@@ -32,6 +32,7 @@ class MeteringService:
     log_interval: str = "10 seconds"
     feed_interval: str = "60 seconds"
     strict: bool = False
+    skip_lost: bool = False
     zone: str = "UTC"
 
     @property
@@ -54,6 +55,7 @@ class MeteringService:
                 topic=self.log_topic,
                 batch_interval=self.log_interval,
                 strict=self.strict,
+                skip_lost=self.skip_lost,
                 zone=self.zone,
             )
             on_exit.callback(metering.stop)

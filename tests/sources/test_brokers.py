@@ -25,7 +25,7 @@ def kafka(spark):
 
 def test_kafka_reads_exactly_the_ledgers_partitions_from_its_offsets(spark, kafka):
     ledger = [("log", 3, 2**40), ("log", 0, 7), ("log", 0, 2), ("log", 1, None), ("other", 0, 1)]
-    options = kafka.assign_options("log", frame(spark, OFFSET_LEDGER, ledger), strict=True)
+    options = kafka.assign_options("log", frame(spark, OFFSET_LEDGER, ledger))
     assert json.loads(options.pop("assign")) == {"log": [0, 3]}
     assert json.loads(options.pop("startingOffsets")) == {"log": {"0": 7, "3": 2**40}}
     assert options == {
@@ -37,9 +37,14 @@ def test_kafka_reads_exactly_the_ledgers_partitions_from_its_offsets(spark, kafk
     }
 
 
+def test_a_kafka_batch_is_bounded_by_default(spark):
+    options = open_broker(spark, "kafka://broker.invalid:9092").subscribe_options("log")
+    assert int(options["maxOffsetsPerTrigger"]) > 0
+
+
 def test_kafka_refuses_a_topic_without_a_position(spark, kafka):
     with pytest.raises(LostPosition):
-        kafka.assign_options("log", frame(spark, OFFSET_LEDGER, [("other", 0, 1)]), strict=False)
+        kafka.assign_options("log", frame(spark, OFFSET_LEDGER, [("other", 0, 1)]))
 
 
 def test_kafka_subscribes_to_a_topic_or_to_the_pattern_in_its_address(spark, kafka):

@@ -1,17 +1,21 @@
 """The damaged lines in this module are made up for the tests."""
 
+import logging
+import os
 import time
 from dataclasses import dataclass, replace
 
 import pytest
 
-from edgemeter.errors import LedgerConflict, LostPosition, MalformedBatch
+from edgemeter.errors import LedgerConflict, LostPosition, MalformedBatch, UnreadMessages
 from edgemeter.functions.submit_ids import batch_ms
 from edgemeter.schemas import OFFSET_LEDGER
 from edgemeter.sinks.database import DatabaseTarget, embedded_database
 from edgemeter.sinks.table_store import TableStore
 from edgemeter.sinks.traffic_target import LEDGER_TABLE, FileTarget, TrafficTarget
+from edgemeter.streaming.journal import JOURNAL, partition_health
 from edgemeter.streaming.node_traffic import QUARANTINE_TABLE, start_metering
+from edgemeter.streaming.recovery import RESETS_TABLE, meter_topics, reset_lost_positions
 from edgemeter.streaming.runner import UNTIL_DRAINED
 from tests.support.faults import Crash, CrashingTarget
 from tests.support.rows import Inbox, frame, line, messages, rows_of
@@ -43,6 +47,17 @@ def metering(spark, inbox, store, checkpoint, tmp_path):
     return Metering(inbox, target, TableStore(spark, str(tmp_path / "quarantine")), checkpoint)
 
 
+@pytest.fixture(params=["files", "database"])
+def on_either_target(request, spark, metering):
+    if request.param == "files":
+        yield metering
+    else:
+        with embedded_database(spark) as database:
+            target = DatabaseTarget(database)
+            target.create(frame(spark, OFFSET_LEDGER, LEDGER))
+            yield replace(metering, target=target)
+
+
 def sized(*sizes: int, **place) -> list:
     return messages(*(line(segment_bytes_sent=size) for size in sizes), **place)
 
@@ -85,6 +100,8 @@ def test_a_crashed_batch_is_stored_exactly_once(metering, inbox, after_commit):
     metering.run()
     assert metering.state() == (3, 13)
     assert metering.quarantine.read(QUARANTINE_TABLE).count() == 1
+    journalled = rows_of(metering.quarantine.read(JOURNAL.name), "submit_id", "traffic")
+    assert journalled == rows_of(metering.target.traffic(), "submit_id", "traffic")
 
 
 def test_a_database_also_stores_a_crashed_batch_once(spark, metering, inbox):
@@ -140,10 +157,67 @@ def test_strict_parsing_lets_a_wrong_field_count_pass(metering, inbox):
     assert metering.state() == (100, 12)
 
 
-def test_a_lost_position_is_an_error_if_strict_and_otherwise_reported(metering, inbox, caplog):
+def test_a_lost_position_is_an_error_unless_skipped_and_is_always_reported(metering, inbox, caplog):
     inbox.deliver(sized(1, offset=11))
-    with pytest.raises(LostPosition):
-        metering.run(strict=True)
-    metering.run()
+    for options in ({}, {"strict": True, "skip_lost": True}):
+        with pytest.raises(LostPosition):
+            metering.run(**options)
+    caplog.clear()
+    metering.run(skip_lost=True)
     assert "outside the retained offsets" in caplog.text
     assert metering.state() == (1, 12)
+
+
+def test_every_lost_position_is_reported(spark, inbox, caplog):
+    inbox.deliver([message for n in range(25) for message in sized(1, partition=n, offset=5)])
+    ledger = frame(spark, OFFSET_LEDGER, [("edge_access", n, 0) for n in range(25)])
+    with pytest.raises(LostPosition, match="25 positions"):
+        inbox.broker.assign("edge_access", ledger)
+    assert caplog.text.count("'earliest_offset': 5") == 25
+
+
+def test_a_refused_topic_resumes_after_a_recorded_reset(on_either_target, inbox):
+    metering, topics = on_either_target, ["edge_access"]
+    inbox.deliver(sized(1, offset=12) + sized(2, partition=1))
+    places = (inbox.broker, metering.target, metering.quarantine)
+    assert meter_topics(*places, metering.checkpoint, topics) == topics
+    assert metering.state() == (0, 10)
+
+    assert reset_lost_positions(*places, "edge_access") == 2
+    moves = rows_of(metering.quarantine.read(RESETS_TABLE), "from_offset", "until_offset")
+    assert moves == [(5, 1), (10, 12)]
+    assert meter_topics(*places, metering.checkpoint, topics) == []
+    assert metering.state() == (1, 13)
+
+
+def test_the_ledger_never_passes_a_file_that_is_still_unread(on_either_target, inbox, tmp_path):
+    metering, unlimited = on_either_target, inbox.broker
+    inbox.deliver(sized(*[1] * 10, offset=20))
+    os.utime(inbox.folder / "1.parquet", (time.time() - 60,) * 2)
+    inbox.deliver(sized(*[1] * 10, offset=10))
+    inbox.broker = replace(unlimited, max_files_per_batch=1)
+    with pytest.raises(UnreadMessages):
+        metering.run()
+    assert metering.state() == (0, 10)
+
+    inbox.broker = unlimited
+    replace(metering, checkpoint=str(tmp_path / "new_checkpoint")).run()
+    assert metering.state() == (20, 30)
+
+
+def test_a_batch_that_rejects_everything_is_logged_and_journalled(metering, inbox, caplog):
+    caplog.set_level(logging.INFO, "edgemeter")
+    inbox.deliver(messages(line(), line(segment_type=0), offset=10))
+    metering.run()
+    assert "rejects" not in caplog.text
+    assert not metering.quarantine.files.exists(f"{metering.quarantine.root}/{QUARANTINE_TABLE}")
+    assert metering.quarantine.read(QUARANTINE_TABLE).isEmpty()
+
+    inbox.deliver(messages(None, "", "cut", line(status="x"), offset=20))
+    metering.run()
+    assert "edge_access/0 starts at offset 10" in caplog.text
+    assert "reads edge_access/0 from offset 12 until 24" in caplog.text
+    reasons = {"null_payloads": 1, "wrong_field_counts": 2, "bad_numbers": 1}
+    assert f"rejects 4 of 4 lines: {reasons}" in caplog.text
+    health = rows_of(partition_health(metering.quarantine))
+    assert health == [("edge_access", 0, 10, 24, 6, 1, 2, 1, 1, 1, 100, 11)]
