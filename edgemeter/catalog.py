@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from edgemeter.plans.audience import abuse, reach, token_rings
-from edgemeter.plans.billing import charges, disputes
-from edgemeter.plans.capacity import curves, load, rollups
-from edgemeter.plans.delivery import caching, content, performance
+from edgemeter.plans.billing import charges, disputes, invoices
+from edgemeter.plans.capacity import cache_sizing, curves, load, rollups
+from edgemeter.plans.delivery import caching, content, customer_logs, performance
 from edgemeter.plans.devices import reported, whereabouts
 from edgemeter.plans.metering import backfill, traffic, upkeep
 from edgemeter.plans.models import cache_misses, day_shapes, download_time, forecast, sampling
@@ -25,6 +25,7 @@ from edgemeter.streaming import (
     device_watch,
     heavy_clients,
     node_traffic,
+    recovery,
     sessions,
 )
 from edgemeter.streaming.runner import StreamJob
@@ -48,6 +49,8 @@ JOBS: dict[str, Job] = {
         heavy_clients.approx_heavy_clients,
         node_traffic.node_traffic_stream,
         node_traffic.node_traffic_database_commit,
+        node_traffic.metering_health_journal,
+        recovery.lost_offset_recovery,
         sessions.stream_viewer_sessions,
         abuse.abusive_client_detection,
         reach.approx_unique_clients,
@@ -60,6 +63,8 @@ JOBS: dict[str, Job] = {
         disputes.metering_reconciliation,
         disputes.resent_line_overbilling,
         disputes.late_traffic_restatement,
+        invoices.channel_monthly_invoice,
+        cache_sizing.cache_capacity_curve,
         curves.node_bandwidth_curve,
         curves.channel_traffic_spikes,
         curves.node_silence_gaps,
@@ -73,6 +78,7 @@ JOBS: dict[str, Job] = {
         caching.next_object_prefetch,
         content.top_objects,
         content.hotlink_traffic,
+        customer_logs.customer_log_delivery,
         performance.cache_hit_ratio,
         performance.channel_service_levels,
         performance.upstream_health,

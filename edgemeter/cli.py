@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from edgemeter.catalog import JOBS, LIVE_TABLES
 from edgemeter.errors import MeteringError
 from edgemeter.operators.ledger import positions
+from edgemeter.plans.billing.invoices import issue_invoices
+from edgemeter.plans.delivery.customer_logs import deliver_logs
 from edgemeter.plans.metering.backfill import backfill, backfill_files
 from edgemeter.plans.metering.upkeep import compact
 from edgemeter.schemas import DEVICE_READINGS, MESSAGES, OFFSET_LEDGER
@@ -22,6 +24,7 @@ from edgemeter.sinks.table_store import TableStore
 from edgemeter.sinks.traffic_target import LEDGER_TABLE, TRAFFIC_TABLE, FileTarget, TrafficTarget
 from edgemeter.sources.brokers import Broker, open_broker
 from edgemeter.sources.log_files import read_log_files
+from edgemeter.sources.tables import read_table
 from edgemeter.streaming.archive import start_archive
 from edgemeter.streaming.device_bandwidth import (
     BANDWIDTH_TOPIC,
@@ -29,6 +32,7 @@ from edgemeter.streaming.device_bandwidth import (
     start_bandwidth_sums,
 )
 from edgemeter.streaming.node_traffic import ACCESS_TOPIC, start_metering
+from edgemeter.streaming.recovery import reset_lost_positions
 from edgemeter.streaming.runner import UNTIL_DRAINED
 from edgemeter.streaming.service import MeteringService, supervise
 
@@ -49,6 +53,13 @@ def _seek(spark: SparkSession, options: Options) -> None:
     target.seek(_positions(spark, options))
 
 
+def _reset_lost(spark: SparkSession, options: Options) -> None:
+    """Move a topic's lost positions to the nearest retained offset, and record the moves."""
+    broker, side = _broker(spark, options, options.source), TableStore(spark, options.quarantine)
+    moved = reset_lost_positions(broker, _target(spark, options), side, options.topic)
+    print(f"Moved {moved} positions.")
+
+
 def _meter(spark: SparkSession, options: Options) -> None:
     """Meter the access-log stream into five-minute traffic, exactly once."""
     job = start_metering(
@@ -59,6 +70,7 @@ def _meter(spark: SparkSession, options: Options) -> None:
         topic=options.topic,
         batch_interval=options.batch_interval,
         strict=options.strict,
+        skip_lost=options.skip_lost,
         zone=options.zone,
     )
     supervise([job], _stop_request(spark, options))
@@ -89,6 +101,7 @@ def _serve(spark: SparkSession, options: Options) -> None:
         log_topic=options.log_topic,
         feed_topic=options.feed_topic,
         strict=options.strict,
+        skip_lost=options.skip_lost,
         zone=options.zone,
     )
     with service.running() as jobs:
@@ -133,6 +146,19 @@ def _backfill(spark: SparkSession, options: Options) -> None:
         backfill(spark.read.schema(MESSAGES).parquet(options.input), store, options.zone)
 
 
+def _deliver_logs(spark: SparkSession, options: Options) -> None:
+    """Write each customer's daily log files and their manifest."""
+    messages = spark.read.schema(MESSAGES).parquet(options.input)
+    deliver_logs(messages, TableStore(spark, options.output), options.delivery)
+
+
+def _invoice(spark: SparkSession, options: Options) -> None:
+    """Write the monthly invoices, with the unusable tariffs and the traffic that has none."""
+    stored = read_table(spark, options.data, "traffic_store")
+    tariffs = read_table(spark, options.data, "channel_tariffs")
+    issue_invoices(stored, tariffs, TableStore(spark, options.output))
+
+
 def _compact(spark: SparkSession, options: Options) -> None:
     """Rewrite appended traffic as one row per channel, node and bucket."""
     compact(TableStore(spark, options.store), options.table, options.day)
@@ -244,6 +270,10 @@ def _add_strict(parser: Parser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail rather than quarantine")
 
 
+def _add_skip_lost(parser: Parser) -> None:
+    parser.add_argument("--skip-lost", action="store_true", help="only warn of lost positions")
+
+
 def _add_metering_commands(add_command: Callable[..., Parser]) -> None:
     command = add_command("init-ledger", _init_ledger)
     _add_positions(command)
@@ -254,13 +284,22 @@ def _add_metering_commands(add_command: Callable[..., Parser]) -> None:
     command.add_argument("--store", required=True)
     command.add_argument("--ledger-table", default=LEDGER_TABLE)
 
+    command = add_command("reset-lost", _reset_lost)
+    command.add_argument("--source", required=True, help=_BROKER_HELP)
+    command.add_argument("--topic", default=ACCESS_TOPIC)
+    command.add_argument("--quarantine", required=True, help="folder that records the moves")
+    _add_target_options(command)
+    _add_settings(command, "--kafka-option", "a Kafka client setting; may be repeated")
+    command.set_defaults(batch_limit=None)
+
     command = add_command("meter", _meter)
     command.add_argument("--source", required=True, help=_BROKER_HELP)
     command.add_argument("--topic", default=ACCESS_TOPIC)
-    command.add_argument("--quarantine", required=True, help="folder for unusable lines")
+    command.add_argument("--quarantine", required=True, help="folder for rejects and the journal")
     _add_target_options(command)
     _add_stream_options(command, "10 seconds")
     _add_strict(command)
+    _add_skip_lost(command)
     _add_zone(command)
 
     command = add_command("serve", _serve)
@@ -272,6 +311,7 @@ def _add_metering_commands(add_command: Callable[..., Parser]) -> None:
     _add_target_options(command)
     _add_running_options(command)
     _add_strict(command)
+    _add_skip_lost(command)
     _add_zone(command)
 
 
@@ -312,6 +352,15 @@ def _add_batch_commands(add_command: Callable[..., Parser]) -> None:
     command.add_argument("--output", required=True)
     _add_zone(command)
 
+    command = add_command("deliver-logs", _deliver_logs)
+    command.add_argument("delivery", help="a name for these messages; a repeated name is skipped")
+    command.add_argument("--input", required=True, help="Parquet messages")
+    command.add_argument("--output", required=True)
+
+    command = add_command("invoice", _invoice)
+    command.add_argument("--data", required=True, help="folder with a <table>.parquet per table")
+    command.add_argument("--output", required=True)
+
     command = add_command("compact", _compact)
     command.add_argument("--store", required=True)
     command.add_argument("--table", default=TRAFFIC_TABLE)

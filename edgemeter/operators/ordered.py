@@ -5,12 +5,13 @@ each key's rows into consecutive slices, work on the slices in parallel, and pas
 next slice needs to know.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgemeter.functions.clock import floor_div
+from edgemeter.functions.measures import or_zero
 from edgemeter.operators.joins import join_null_safe
 from edgemeter.workspace import materialize
 
@@ -40,6 +41,27 @@ def with_max_before(
     ``position`` is a whole number that is unique within a key, so a task sorts at most
     ``slice_width`` rows of it. Only one row per slice goes into the window over the whole key.
     """
+    return _with_before(rows, keys, position, slice_width, values, F.max, F.greatest)
+
+
+def with_sum_before(
+    rows: DataFrame, keys: Sequence[str], position: str, slice_width: int, **values: Column
+) -> DataFrame:
+    """Like :func:`with_max_before`, for the sum of each value; 0 if there is nothing to add."""
+    return _with_before(
+        rows, keys, position, slice_width, values, F.sum, lambda a, b: or_zero(a) + or_zero(b)
+    )
+
+
+def _with_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    slice_width: int,
+    values: dict[str, Column],
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, str], Column],
+) -> DataFrame:
     sliced = rows.withColumns({"_slice": floor_div(position, slice_width), **values})
     earlier = (Window.unboundedPreceding, -1)
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*earlier)
@@ -48,15 +70,15 @@ def with_max_before(
     carried_names = {name: f"_carried_{name}" for name in values}
     carried = (
         sliced.groupBy(*keys, "_slice")
-        .agg(*(F.max(name).alias(alias) for name, alias in carried_names.items()))
-        .withColumns({alias: F.max(alias).over(earlier_slices) for alias in carried_names.values()})
+        .agg(*(aggregate(name).alias(alias) for name, alias in carried_names.items()))
+        .withColumns({own: aggregate(own).over(earlier_slices) for own in carried_names.values()})
     )
-    maxima = {
-        name: F.greatest(F.max(name).over(earlier_rows), alias)
+    results = {
+        name: combine(aggregate(name).over(earlier_rows), alias)
         for name, alias in carried_names.items()
     }
     joined = join_null_safe(sliced, carried, [*keys, "_slice"], "left")
-    return joined.withColumns(maxima).drop("_slice", *carried_names.values())
+    return joined.withColumns(results).drop("_slice", *carried_names.values())
 
 
 def with_recent_predecessor(

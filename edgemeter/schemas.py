@@ -26,6 +26,10 @@ BATCH_RANGES = (
 STORED_TRAFFIC = (
     f"submit_id bigint, sp_channel string, node_tag string, record_time string, traffic {BYTES}"
 )
+CHANNEL_TARIFFS = (
+    "tariff_id bigint, sp_channel string, billing_method string, unit_price decimal(12,4), "
+    "minimum_charge decimal(12,2), time_zone string, valid_from timestamp, valid_until timestamp"
+)
 
 TABLES = {
     "access_log": MESSAGES,
@@ -34,6 +38,7 @@ TABLES = {
     "offset_ledger": OFFSET_LEDGER,
     "batch_ranges": BATCH_RANGES,
     "traffic_store": STORED_TRAFFIC,
+    "channel_tariffs": CHANNEL_TARIFFS,
 }
 
 

@@ -4,6 +4,7 @@ Everything here, tokens and corrupted lines included, is made up for the tests.
 """
 
 import json
+from decimal import Decimal
 from pathlib import Path
 from random import Random
 
@@ -34,6 +35,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         "offset_ledger": _ledger(),
         "batch_ranges": _attempts(dice),
         "traffic_store": [_stored_row(dice) for _ in range(2500)],
+        "channel_tariffs": [_tariff(dice, number) for number in range(60)],
     }
     for name, rows in tables.items():
         write_rows(folder / f"{name}.parquet", TABLES[name], rows)
@@ -190,3 +192,18 @@ def _stored_row(dice: Random) -> tuple:
         _mostly(dice, [f"{instant(bucket):%Y-%m-%d %H:%M:%S}"], undated + ancient, 0.04),
         -7 if channel == "warm" else _mostly(dice, [0, 100, 100], [-300, 5000, 10**25], 0.05),
     )
+
+
+def _tariff(dice: Random, number: int) -> tuple:
+    zones = ["UTC", "Asia/Kathmandu", "Europe/Berlin", "America/New_York"]
+    start = MIDNIGHT - 4 * DAY + dice.choice([-40 * DAY, -DAY, -HOUR, 0, 0.001, 450, DAY])
+    return (
+        number,
+        _mostly(dice, ["hot", "warm", "idle", *_ODD_NAMES[:5]], [None]),
+        _mostly(dice, ["p95", "daily_peak", "volume"], ["P95", None]),
+        _mostly(dice, [Decimal("0.0125"), Decimal("99999999.9999")], [0, -1, None]),
+        _mostly(dice, [None, Decimal("10.50")], [0, -1]),
+        _mostly(dice, zones, ["utc", "+01:00", "Europe/Nowhere", None]),
+        _mostly(dice, [instant(start)], [None]),
+        dice.choice([None, None, instant(start + DAY), instant(start + 600), instant(start - 1)]),
+    )

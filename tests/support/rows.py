@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from edgemeter.functions.submit_ids import ID_EPOCH_MS, IDS_PER_MS
 from edgemeter.schemas import LOG_FIELD_NAMES, MESSAGES
 from edgemeter.sources.brokers import FolderBroker
 
@@ -54,6 +55,14 @@ def instant(second: float) -> datetime:
     return datetime.fromtimestamp(second, UTC)
 
 
+def stored_row(
+    second: int, traffic: int, channel: str = "news", node: str = "edge", batch_ms: int = 0
+) -> tuple:
+    """A stored sum for the bucket that starts ``second`` seconds after ``MIDNIGHT``."""
+    submit_id = (batch_ms - ID_EPOCH_MS) * IDS_PER_MS + 1
+    return submit_id, channel, node, f"{instant(MIDNIGHT + second):%Y-%m-%d %H:%M:%S}", traffic
+
+
 def messages(
     *payloads: str | None,
     topic: str = "edge_access",
