@@ -26,13 +26,17 @@ def register_records(messages: DataFrame, view: str = RECORDS_VIEW) -> DataFrame
 
 
 def quarantine(messages: DataFrame, folder: str) -> DataFrame:
-    """Save the messages that are no records, with the reason, and log the count per reason."""
+    """Save the messages that are no records, with the reason, and the count per reason.
+
+    They go to the subfolders ``messages`` and ``reasons``.
+    """
     rejected = access_log.rejected_messages(messages.select(*ADDRESS, "payload"))
     counts = Observation()
     explained = access_log.explain_rejects(rejected.hint("rebalance")).observe(
         counts, *(F.expr(f"count_if(reason = '{name}') AS {name}") for name in access_log.REASONS)
     )
-    saved = save_report(explained, folder)
+    saved = save_report(explained, f"{folder}/messages")
+    save_report(saved.groupBy("reason").agg(F.count("*").alias("messages")), f"{folder}/reasons")
     logger.info("Quarantined log messages by reason: %s", counts.get)
     return saved
 
