@@ -243,7 +243,8 @@ def _tiled(indexed: DataFrame, tile_rows: int) -> DataFrame:
         seats.join(crowds, ["kind", "cell"], "left")
         .selectExpr("*", f"coalesce((clique << 32) + pmod(content.low, {slices}), 0) AS own")
         .selectExpr("*", f"explode(coalesce({others}, array(0L))) AS other")
-        .selectExpr("*", "if(resides, other, own) AS visiting", "if(resides, own, other) AS residing")
+        .withColumn("visiting", F.expr("if(resides, other, own)"))
+        .withColumn("residing", F.expr("if(resides, own, other)"))
         .drop("content", "visit", "crowd", "own", "other")
     )
 

@@ -111,5 +111,6 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = [category(F.col("lang")), F.log("size"), F.log("n_lines")]
     placed = assign_shards(described, F.col("size"), dimensions, F.col("text_crc32"), shards=SHARDS)
     return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        *("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot"),
+        "int(NULL) AS grown_shard",
     )

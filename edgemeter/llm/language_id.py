@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgemeter.llm.batches import offsets, slices, utf8
-from edgemeter.llm.frames import stowed, unstow
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
@@ -85,8 +84,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     learned. Ties go to the first language by name. Other columns pass through, and those named
     like a result are replaced.
     """
-    judged = docs.select(stowed(), _prediction(F.col("text"), profiles).alias("found"))
-    return unstow(judged.select("row", "found.*"), "lang_pred", "score")
+    found = _prediction(F.col("text"), profiles)
+    return docs.withColumns({name: found[name] for name in ("lang_pred", "score")})
 
 
 def keep_identified(

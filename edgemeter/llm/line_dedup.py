@@ -9,7 +9,7 @@ lines with the key, and every other loses them. Lines with short keys always sta
 import json
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -24,6 +24,7 @@ from edgemeter.sinks.files import Files
 from edgemeter.workspace import new_folder, save_step
 
 MIN_CHARS = 10
+COUNTS = ("n_lines", "n_dropped")
 _HASHES_PER_BUCKET = 4_000_000
 
 
@@ -117,16 +118,19 @@ def dedup_batch(
     docs: DataFrame, index: LineIndex, batch_no: int, min_chars: int = MIN_CHARS
 ) -> DataFrame:
     """Clean one delivery of a growing corpus, as from ``foreachBatch``; see ``dedup_lines``."""
-    return _keep_owned(docs, index.add(batch_no, line_hashes(docs, min_chars)), min_chars)
+    owners = index.add(batch_no, line_hashes(docs, min_chars))
+    return unstow(_keep_owned(docs, owners, min_chars), "text", *COUNTS)
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, batches: int = 4) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_chars: int = MIN_CHARS, batches: int = 4, counts: Sequence[str] = COUNTS
+) -> DataFrame:
     """Clean a whole corpus, fed to a fresh index in ``batches`` ranges of rising ``doc_id``.
 
-    Every row comes back with the lines that stay as ``text``, and with ``n_lines`` (before) and
-    ``n_dropped``; the number of batches has no effect on them. A null text stays null. Rows that
-    share a ``doc_id`` count as one document, and rows without one are left alone. Other columns
-    pass through, and those named like a result are replaced.
+    Every row comes back with the lines that stay as ``text``, and with the ``counts`` asked for:
+    ``n_lines`` (before) and ``n_dropped``. The number of batches has no effect on them. A null text
+    stays null. Rows that share a ``doc_id`` count as one document, and rows without one are left
+    alone. Other columns pass through, and those named like a result are replaced.
     """
     spark = docs.sparkSession
     hashes, count = save_step(line_hashes(docs, min_chars))
@@ -138,7 +142,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, batches: int = 4) -
     bounds = sorted(set(hashes.approxQuantile("doc_id", shares, 0.01)))[1:]
     batch_no = sum(((F.col("doc_id") >= bound).cast("int") for bound in bounds), F.lit(0))
     owned = [index.add(no, hashes.where(batch_no == no)) for no in range(len(bounds) + 1)]
-    return _keep_owned(docs, reduce(DataFrame.union, owned), min_chars)
+    return unstow(_keep_owned(docs, reduce(DataFrame.union, owned), min_chars), "text", *counts)
 
 
 def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -175,11 +179,10 @@ def _keep_owned(docs: DataFrame, owners: DataFrame, min_chars: int) -> DataFrame
 
     owned = owners.groupBy("doc_id").agg(F.collect_list("line_hash").alias("owned"))
     kept = rewrite(F.col("row.text").cast("string"), "owned", F.isnull("doc_id"))
-    rewritten = (
+    return (
         docs.select(stowed(), F.col("doc_id").cast("long"))
         .join(owned, "doc_id", "left")
         .select("row", kept.alias("kept"))
         .select("row", "kept.*")
         .withColumn("text", F.expr("if(row.text IS NULL, NULL, string(text))"))
     )
-    return unstow(rewritten, "text", "n_lines", "n_dropped")

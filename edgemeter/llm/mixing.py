@@ -119,7 +119,7 @@ def mix_sources(
     ``documents`` and untouched in ``corpus``.
     """
     if min(weights.values(), default=0) < 0 or min(max_repeats, shards, block_size) < 1:
-        raise ValueError("Weights must not be negative; repeats, shards and blocks must be positive")
+        raise ValueError("Weights must be at least 0; repeats, shards and block size at least 1")
     spark, names = docs.sparkSession, list(weights)
     rows = _shuffled(docs, names, word_count(F.col("text")) if size is None else size, seed)
     totals = materialize(lane_totals(rows, "source_no", F.col("size")))

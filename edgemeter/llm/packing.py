@@ -91,7 +91,8 @@ def _pieces(docs: DataFrame, ids: Column, capacity: int) -> DataFrame:
             f"""inline(transform(
                 array_repeat(0, int(ceil(doc_tokens / {capacity}))),
                 (unused, n) -> struct(
-                    n * {capacity}L AS start, substring(whole, n * {width} + 1, {width}) AS ids)))""",
+                    n * {capacity}L AS start,
+                    substring(whole, n * {width} + 1, {width}) AS ids)))""",
         )
         .selectExpr("*", f"length(ids) div {_ID_BYTES} AS length")
     )

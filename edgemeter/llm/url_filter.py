@@ -93,7 +93,8 @@ def train_url_model(labelled: DataFrame, sample_rows: int = 50_000, **boosting)
     described = _with_statistics(_with_lexical(sample), counts, block_rate)
     collected = described.select(*FEATURES, F.col("blocked").cast("int")).collect()
     table = np.array(sorted(collected), np.float64).reshape(-1, len(FEATURES) + 1)
-    return UrlModel(fit_trees(FEATURES, table[:, :-1], table[:, -1], **boosting), counts, block_rate)
+    trees = fit_trees(FEATURES, table[:, :-1], table[:, -1], **boosting)
+    return UrlModel(trees, counts, block_rate)
 
 
 def judge_urls(
@@ -111,9 +112,12 @@ def judge_urls(
     parsed = _parsed(pages, stowed()).withColumn("fold", F.lit(None).cast("int"))
     described = _with_lexical(_with_statistics(parsed, model.suffix_counts, model.block_rate))
     learned = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
-    judged = described.withColumns(
-        {"block_score": model.trees.probability(), "fitting": _longest_rule(rules)}
-    ).withColumns({"rule": F.col("fitting.rule"), "verdict": F.coalesce("fitting.verdict", learned)})
+    judged = (
+        described.withColumn("block_score", model.trees.probability())
+        .withColumn("fitting", _longest_rule(rules))
+        .withColumn("rule", F.col("fitting.rule"))
+        .withColumn("verdict", F.coalesce("fitting.verdict", learned))
+    )
     return unstow(judged, "host", "path", "rule", "verdict", "block_score")
 
 
@@ -142,7 +146,7 @@ def _count_by_fold(rows: DataFrame, suffix: str) -> DataFrame:
 
 
 def _with_statistics(parsed: DataFrame, counts: dict[str, DataFrame], prior: float) -> DataFrame:
-    """The counts are written tables: Spark broadcasts them if small, or else splits hot suffixes."""
+    """The counts are written tables, which Spark broadcasts if small; else it splits hot keys."""
     fold = F.coalesce("fold", F.lit(_FOLDS))
     seen, refused = (F.coalesce(F.get(name, fold), F.lit(0)) for name in ("seen", "refused"))
     rate = (refused + _PRIOR_URLS * prior) / (seen + _PRIOR_URLS)

@@ -11,7 +11,7 @@ from tests.llm.support import ODD_TEXTS, executed_plan, prose, texts_frame
 from tests.support.rows import frame, rows_of, write_rows
 
 ALPHABETS = {"aa": "abcdefg", "el": "αβγδεζη", "zh": "的一是不了人我"}
-LABELLED = [(prose(seed, 200, letters), lang) for lang, letters in ALPHABETS.items() for seed in "xy"]
+LABELLED = [(prose(seed, 200, ALPHABETS[lang]), lang) for lang in ALPHABETS for seed in "xy"]
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +79,7 @@ def test_clashing_columns_and_repeated_rows_need_no_shuffle(spark, profiles):
     found = identify_languages(docs, profiles)
     assert found.columns == ["text", "score", "row", "found", "lang_pred"]
     assert rows_of(found, "lang_pred", "row", "found") == [("aa", 1, 2)] * 2
-    assert "Exchange" not in executed_plan(found)
+    assert "Exchange" not in executed_plan(found) and executed_plan(found).count("predict(") == 1
 
 
 def test_nothing_learned_leaves_everything_undetermined(spark):

@@ -14,9 +14,10 @@ def test_sample_matches_its_definition(spark, corpus_dir):
 @pytest.mark.parametrize("batches", [1, 5])
 def test_the_smallest_document_keeps_a_line_however_the_batches_fall(spark, batches):
     long = prose(1, 100_000)
+    shouted = " \tSUBSCRIBE NOW\r"
     cases = [
         (-5, "Subscribe now\nSubscribe now\nnine ünïs\nten ünïcös", None, 4, 0),
-        (1, " \tSUBSCRIBE NOW\r\nnine ünïs\nten ünïcös\nten ÜnÏcÖs\n", "nine ünïs\nten ÜnÏcÖs\n", 5, 2),
+        (1, f"{shouted}\nnine ünïs\nten ünïcös\nten ÜnÏcÖs\n", "nine ünïs\nten ÜnÏcÖs\n", 5, 2),
         (2, "subscribe now\nsubscribe now", "", 2, 2),
         (3, " subscribe now", None, 1, 0),
         (4, "", None, 1, 0),

@@ -71,7 +71,9 @@ def test_patterns_hold_every_piece_once(data, capacity):
     assert held == histogram
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_ids_are_those_of_the_whole_text(spark, name, by_word):
     texts = [*ODD_TEXTS, "It's ΟΔΟΣ 's e ́é <|endoftext|>x 3.14\x0bdon't", prose(1, 9000)]
     ids = token_ids(F.col("text"), os.path.join(os.environ["TOKENIZER_DIR"], name), 1, by_word)
@@ -112,6 +114,7 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     rows = [(None, "a b"), (1, None), (2, ""), (3, "a"), (3, "a")]
     docs = frame(spark, f"{TEXTS}, length int, whole int", [(*row, 0, 0) for row in rows])
     pieces = standard_packing(docs).collect()
-    assert Counter((p.doc_id, p.length) for p in pieces) == {(None, 3): 1, (1, 1): 1, (2, 1): 1, (3, 2): 2}
+    lengths = Counter((piece.doc_id, piece.length) for piece in pieces)
+    assert lengths == {(None, 3): 1, (1, 1): 1, (2, 1): 1, (3, 2): 2}
     assert covered(pieces, "sequence_id", "offset") == {0: 9}
     assert standard_packing(texts_frame(spark, [])).collect() == []

@@ -21,7 +21,8 @@ def plain_simhash(text: str | None) -> int:
 
 def plain_groups(prints: dict[int, int], distance: int) -> dict[int, int]:
     pairs = combinations(prints, 2)
-    return components(prints, (p for p in pairs if (prints[p[0]] ^ prints[p[1]]).bit_count() <= distance))
+    links = ((a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance)
+    return components(prints, links)
 
 
 def test_fingerprints_match_the_plain_version(spark):
@@ -55,7 +56,8 @@ def test_a_dense_cluster_gives_a_forest_and_not_its_pairs(spark):
 
 def test_sample_groups_match_brute_force(spark, corpus_dir, corpus):
     rows = simhash_groups(spark, corpus_dir).collect()
-    assert all(r.fingerprint == f"{plain_simhash(corpus[r.doc_id]['text']):016x}" for r in rows[:40])
+    for row in rows[:40]:
+        assert row.fingerprint == f"{plain_simhash(corpus[row.doc_id]['text']):016x}"
     expected = plain_groups({row.doc_id: int(row.fingerprint, 16) for row in rows}, 4)
     assert {row.doc_id: row.component_id for row in rows} == expected
     assert len(set(expected.values())) < len(rows) == len(corpus)
