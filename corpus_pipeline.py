@@ -5,13 +5,15 @@ tables. All but the last return the columns that they were given, extra ones inc
 input gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgemeter.llm.frames import stowed, unstow
 from edgemeter.llm.jobs import read_corpus_table, standard_mix, standard_packing
 from edgemeter.llm.language_id import keep_identified, learn_profiles
 from edgemeter.llm.line_dedup import dedup_lines
+from edgemeter.llm.packing import assemble_sequences
 from edgemeter.llm.simhash import drop_near_duplicates
 from edgemeter.workspace import materialize
 
@@ -29,14 +31,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Every row stays, also if no line is left of it; a null text stays null.
     """
-    cleaned = dedup_lines(docs.select(stowed(), "doc_id", "text").withColumn("row", _without_text()))
-    rewritten = [name for name in ("text", "n_chars") if name in docs.columns]
-    return unstow(cleaned.withColumn("n_chars", F.length("text").cast("long")), *rewritten)
-
-
-def _without_text():
-    """The stowed row with its text blanked, so that the text is not carried along twice."""
-    return F.col("row").withField("text", F.lit(""))
+    cleaned = dedup_lines(docs, counts=())
+    if "n_chars" in cleaned.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    return cleaned
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write the padded training sequences."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    options = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false")
+    assemble_sequences(run(builder.getOrCreate(), options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
