@@ -39,8 +39,9 @@ _NODE_TABLE = "array<array<long>>"
 class _Median:
     """The search for a node's cut among the keys from ``low`` to ``high`` of one ``axis``.
 
-    ``missing`` of the bytes in that range belong below the cut. Keys above the ``cut`` go to the
-    child whose first shard is ``upper``.
+    ``missing`` of the bytes in that range belong below the cut, and from ``fewest`` to ``most`` of
+    its rows, so that giant documents leave no shard empty. Keys above the ``cut`` go to the child
+    whose first shard is ``upper``.
     """
 
     axis: int
@@ -48,6 +49,8 @@ class _Median:
     low: int
     high: int
     missing: float
+    fewest: int
+    most: int
     cut: int | None = None
 
     def shift(self, bin_bits: int) -> int:
@@ -58,13 +61,17 @@ class _Median:
     def narrow(self, bins: list[Row], slack: float) -> None:
         """Move into the bin that holds the median, and cut at its edge if that is near enough."""
         for found in bins:
-            if found.bytes >= self.missing or found is bins[-1]:
+            enough = found.bytes >= self.missing and found.rows >= self.fewest
+            if enough or found.rows > self.most or found is bins[-1]:
                 break
             self.missing -= found.bytes
+            self.fewest -= found.rows
+            self.most -= found.rows
         self.low, self.high = found.low, found.high
-        excess = found.bytes - self.missing
-        if min(self.missing, excess) <= slack or self.low == self.high:
-            self.cut = self.high if excess <= self.missing else self.low - 1
+        shortfall = abs(self.missing) if self.fewest <= 0 else math.inf
+        excess = abs(found.bytes - self.missing) if found.rows <= self.most else math.inf
+        if min(shortfall, excess) <= slack or self.low == self.high:
+            self.cut = self.high if excess <= shortfall else self.low - 1
 
 
 def category(column: Column) -> Column:
@@ -85,12 +92,13 @@ def assign_shards(
     """Add each row's ``shard`` and its gapless ``slot`` there, in an order drawn from ``doc_id``.
 
     The tree grows until its leaves hold ``target_bytes``, or an equal share of a given number of
-    ``shards``. A cut misses its median by at most ``tolerance`` of a shard, or by half a document.
+    ``shards``. A cut misses its median by at most ``tolerance`` of a shard, or by half a document,
+    unless that would leave a shard without one.
 
     A null or negative ``size`` counts as 0, and a null or non-finite coordinate as the lowest. Rows
     that agree in everything, ``doc_id`` included, share a shard and get slots of their own. Shards
-    stay empty if there are too few rows. Other columns pass through, and those named like a result
-    are replaced.
+    stay empty only if there are too few rows. Other columns pass through, and those named like a
+    result are replaced.
     """
     if not dimensions or target_bytes < 1 or shards is not None and shards < 1:
         raise ValueError("Sharding needs a dimension, and a positive size or number of shards")
@@ -133,6 +141,7 @@ def _finite(value: Column) -> Column:
 
 def _extent(column: str, axes: int) -> list[Column]:
     return [
+        F.count("*").alias("rows"),
         F.sum("bytes").alias("bytes"),
         F.array(*(F.min(F.col(column)[axis]) for axis in range(axes))).alias("lows"),
         F.array(*(F.max(F.col(column)[axis]) for axis in range(axes))).alias("highs"),
@@ -164,9 +173,17 @@ def _medians(
             ends = zip(node.lows, node.highs)
             widths = [(high >> 2 * _FIELD_BITS) - (low >> 2 * _FIELD_BITS) for low, high in ends]
             axis = widths.index(max(widths))
-            share = node.bytes * (count // 2) / count
-            upper = node.shard + count // 2
-            medians[node.shard] = _Median(axis, upper, node.lows[axis], node.highs[axis], share)
+            below = count // 2
+            fewest = min(below, node.rows * below // count)
+            medians[node.shard] = _Median(
+                axis=axis,
+                upper=node.shard + below,
+                low=node.lows[axis],
+                high=node.highs[axis],
+                missing=node.bytes * below / count,
+                fewest=fewest,
+                most=max(fewest, node.rows - (count - below)),
+            )
 
     while searching := {node: m for node, m in medians.items() if m.cut is None}:
         bits = min(_MAX_BIN_BITS, max(2, (_BINS_PER_PASS // len(searching)).bit_length() - 1))
@@ -176,8 +193,8 @@ def _medians(
             .selectExpr("*", "keys[int(zoom[0])] AS key")
             .selectExpr("*", "if(key BETWEEN zoom[1] AND zoom[2], key >> int(zoom[3]), -1) AS bin")
             .groupBy("shard", "bin")
-            .agg(F.min("key"), F.max("key"), F.sum("bytes"))
-            .toDF("shard", "bin", "low", "high", "bytes")
+            .agg(F.min("key"), F.max("key"), F.sum("bytes"), F.count("*"))
+            .toDF("shard", "bin", "low", "high", "bytes", "rows")
         )
         inside = sorted(row for row in histogram.collect() if row.bin >= 0)
         for node, bins in groupby(inside, key=lambda row: row.shard):
