@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -139,9 +140,11 @@ def dedup_lines(
     index = LineIndex(spark, new_folder(spark, "line-index"), min(buckets, allowed))
 
     shares = [step / batches for step in range(batches)]
-    bounds = sorted(set(hashes.approxQuantile("doc_id", shares, 0.01)))[1:]
-    batch_no = sum(((F.col("doc_id") >= bound).cast("int") for bound in bounds), F.lit(0))
-    owned = [index.add(no, hashes.where(batch_no == no)) for no in range(len(bounds) + 1)]
+    cuts = sorted(set(map(int, hashes.approxQuantile("doc_id", shares, 0.01))) - {2**63})[1:]
+    owned = [
+        index.add(batch_no, hashes.where(F.col("doc_id").between(first, stop - 1)))
+        for batch_no, (first, stop) in enumerate(pairwise([-(2**63), *cuts, 2**63]))
+    ]
     return unstow(_keep_owned(docs, reduce(DataFrame.union, owned), min_chars), "text", *counts)
 
 
