@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from edgemeter.llm.components import smallest_reachable, unite
 from edgemeter.llm.multi_index import MultiIndex, turned, unit
+from edgemeter.operators.joins import attach
 from edgemeter.workspace import materialize, save_step
 
 logger = logging.getLogger(__name__)
@@ -27,11 +28,15 @@ logger = logging.getLogger(__name__)
 _SAMPLE_PER_CODEWORD = 16
 _TRIAL_PAIRS = 4096
 _QUERIES = 1024
-_CLIQUE_QUERIES = 4
+_SAMPLE_PER_CELL = 256
+_SMALLEST_SAMPLED_CLIQUE = 4
 _NO_CLIQUE = -1
 _USABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""
 _CONTENT = "struct(xxhash64(label, embedding) AS low, xxhash64(1, embedding, label) AS high)"
+_COSINE_TO_CENTRE = """try_divide(
+    aggregate(zip_with(embedding, centre, (x, y) -> x * y), 0D, (total, x) -> total + x),
+    aggregate(embedding, 0D, (length, x) -> hypot(length, x)))"""
 
 
 @dataclass(frozen=True)
@@ -67,17 +72,11 @@ class NearDuplicates:
 class _Search:
     index: MultiIndex
     probes: int
-    clique_centres: np.ndarray
     threshold: float
 
-    def place(self, embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's cells, and its clique."""
-        vectors = _resized(embeddings, self.index.width)
-        within = math.sqrt((1 + self.threshold) / 2) + 1e-9
-        near = vectors @ self.clique_centres.T >= within
-        numbers = np.where(near, np.arange(near.shape[1]), _NO_CLIQUE)
-        cliques = numbers.max(axis=1, initial=_NO_CLIQUE)
-        return self.index.nearest_cells(vectors, self.probes), cliques
+    def cells(self, embeddings: pa.Array) -> np.ndarray:
+        """The cells that each vector visits, its home first."""
+        return self.index.nearest_cells(_resized(embeddings, self.index.width), self.probes)
 
 
 def find_near_duplicates(
@@ -133,26 +132,16 @@ def _fit_search(vectors: DataFrame, count: int, options: SearchOptions) -> tuple
     index = MultiIndex.fit(points, min(codewords, math.ceil(wanted / _SAMPLE_PER_CODEWORD)), random)
     trials = unit(random.choice(points, _TRIAL_PAIRS))
     probes = index.probes_for(trials, turned(trials, options.threshold, random), options.recall)
-    centres = _clique_centres(points[:_QUERIES], options.threshold)
-    search = _Search(index, probes, centres, options.threshold)
+    search = _Search(index, probes, options.threshold)
     while (recall := _measured_recall(vectors, sample[:_QUERIES], search)) < options.recall:
         search = replace(search, probes=min(2 * search.probes, index.cell_count))
     logger.info("Visiting %d of %d cells has recall %.3f", search.probes, index.cell_count, recall)
     return search, recall
 
 
-def _clique_centres(points: np.ndarray, threshold: float) -> np.ndarray:
-    """The centres of the groups of near copies that are large enough to show in a sample."""
-    close, centres = points @ points.T >= threshold, []
-    while (group := close[close.sum(axis=1).argmax()].copy()).sum() >= _CLIQUE_QUERIES:
-        centres.append(points[group].mean(axis=0))
-        close[:, group] = False
-    return unit(np.array(centres).reshape(-1, points.shape[1]))
-
-
 def _measured_recall(vectors: DataFrame, queries: pa.RecordBatch, search: _Search) -> float:
     """The mean share of a query's true neighbours among all rows that the search would find."""
-    query_cells, query_cliques = search.place(queries["embedding"])
+    query_cells = search.cells(queries["embedding"])
     query_kinds, query_ids = queries["kind"].to_numpy(), queries["id"].to_numpy()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,10 +153,9 @@ def _measured_recall(vectors: DataFrame, queries: pa.RecordBatch, search: _Searc
                 true = wanted @ _matrix(rows["embedding"]).T >= search.threshold
                 true &= query_ids[asked, None] != rows["id"].to_numpy()
                 hit = true.any(axis=0)
-                cells, cliques = search.place(rows["embedding"].filter(hit))
+                cells = search.cells(rows["embedding"].filter(hit))
                 met = _visits(query_cells[asked], cells[:, 0])
                 met |= _visits(cells, query_cells[asked, 0]).T
-                met |= _same_clique(query_cliques[asked], cliques)
                 found = (true[:, hit] & met).sum(axis=1)
                 yield pa.record_batch({"query": asked, "wanted": true.sum(axis=1), "found": found})
 
@@ -177,15 +165,50 @@ def _measured_recall(vectors: DataFrame, queries: pa.RecordBatch, search: _Searc
 
 
 def _indexed(vectors: DataFrame, search: _Search) -> DataFrame:
-    @F.arrow_udf("cells array<long>, clique long")
-    def place(embeddings: pa.Array) -> pa.Array:
-        cells, cliques = search.place(embeddings)
-        lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1])
-        fields = [lists.cast(pa.list_(pa.int64())), pa.array(cliques)]
-        return pa.StructArray.from_arrays(fields, ["cells", "clique"])
+    @F.arrow_udf("array<long>")
+    def visited_cells(embeddings: pa.Array) -> pa.Array:
+        return _lists(search.cells(embeddings))
+
+    return materialize(vectors.withColumn("cells", visited_cells("embedding")))
+
+
+def _clique_members(indexed: DataFrame, options: SearchOptions) -> DataFrame:
+    """The vectors that belong to a ``clique``, whose centres are found in samples of crowded cells.
+
+    A group that straddles cells gets a centre in each. Its members visit all those cells and join
+    the clique with the highest number, so they still come together.
+    """
 
-    placed = vectors.withColumn("place", place("embedding"))
-    return materialize(placed.select(*vectors.columns, "place.*"))
+    def find_centres(sample: pa.Table) -> pa.Table:
+        return _centres(sample.sort_by("draw"), options.threshold)
+
+    homes = indexed.selectExpr("kind", "cells[0] cell", "content.high >>> 1 AS draw", "embedding")
+    sizes = homes.groupBy("kind", "cell").count()
+    crowded = attach(homes, sizes.where(F.col("count") > options.tile_rows), ["kind", "cell"])
+    samples = materialize(crowded.where(F.col("draw") % F.col("count") < _SAMPLE_PER_CELL))
+    columns = "kind long, cell long, clique long, centre array<double>"
+    centres = materialize(samples.groupBy("kind", "cell").applyInArrow(find_centres, columns))
+    within = math.sqrt((1 + options.threshold) / 2) + 1e-9
+    return materialize(
+        indexed.withColumn("cell", F.explode("cells"))
+        .join(centres, ["kind", "cell"])
+        .where(F.expr(_COSINE_TO_CENTRE).between(within, 2))
+        .groupBy("content", "kind", "id", "copies")
+        .agg(F.max("clique").alias("clique"))
+    )
+
+
+def _centres(sample: pa.Table, threshold: float) -> pa.Table:
+    """The mean direction of each group of near copies in a cell's sample, largest first."""
+    points = _matrix(sample["embedding"].combine_chunks())
+    close, founders, centres = points @ points.T >= threshold, [], []
+    while (group := close[close.sum(axis=1).argmax()].copy()).sum() >= _SMALLEST_SAMPLED_CLIQUE:
+        founders.append(group.argmax())
+        centres.append(points[group].mean(axis=0))
+        close[:, group] = False
+    found = sample.select(["kind", "cell", "draw"]).take(np.array(founders, np.int64))
+    directions = unit(np.array(centres).reshape(-1, points.shape[1]))
+    return found.rename_columns({"draw": "clique"}).append_column("centre", _lists(directions))
 
 
 def _link(indexed: DataFrame, options: SearchOptions) -> DataFrame:
@@ -198,8 +221,10 @@ def _link(indexed: DataFrame, options: SearchOptions) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(tile, options.threshold)
 
-    tiles = _tiled(indexed, options.tile_rows).groupBy("kind", "cell", "visiting", "residing")
-    members = indexed.where(F.col("clique") != _NO_CLIQUE)
+    members = _clique_members(indexed, options)
+    marked = indexed.join(members.select("content", "clique"), "content", "left")
+    tiled = _tiled(marked.fillna(_NO_CLIQUE, "clique"), options.tile_rows)
+    tiles = tiled.groupBy("kind", "cell", "visiting", "residing")
     cliques = materialize(
         members.groupBy("kind", "clique").agg(F.sum("copies").alias("n"), F.min("id").alias("root"))
     )
@@ -238,10 +263,11 @@ def _tiled(indexed: DataFrame, tile_rows: int) -> DataFrame:
     slices = "filter(crowd, c -> c.resides = resides AND c.clique = clique)[0].slices"
     others = f"""flatten(transform(
         filter(crowd, c -> c.resides != resides AND (c.clique != clique OR clique = {_NO_CLIQUE})),
-        c -> sequence(c.clique << 32, (c.clique << 32) + c.slices - 1)))"""
+        c -> transform(sequence(0, c.slices - 1), slice -> xxhash64(c.clique, slice))))"""
+    own = f"xxhash64(clique, pmod(content.low, {slices}))"
     return (
         seats.join(crowds, ["kind", "cell"], "left")
-        .selectExpr("*", f"coalesce((clique << 32) + pmod(content.low, {slices}), 0) AS own")
+        .selectExpr("*", f"if(crowd IS NULL, 0, {own}) AS own")
         .selectExpr("*", f"explode(coalesce({others}, array(0L))) AS other")
         .withColumn("visiting", F.expr("if(resides, other, own)"))
         .withColumn("residing", F.expr("if(resides, own, other)"))
@@ -282,6 +308,11 @@ def _same_clique(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a[:, None] == b) & (b != _NO_CLIQUE)
 
 
+def _lists(matrix: np.ndarray) -> pa.Array:
+    bounds = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(bounds, matrix.ravel())
+
+
 def _matrix(embeddings: pa.Array) -> np.ndarray:
     """Vectors of one length as unit rows."""
     return unit(embeddings.flatten().to_numpy().reshape(len(embeddings), -1))

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from edgemeter.llm import embedding_dedup
 from edgemeter.llm.embedding_dedup import SearchOptions, find_near_duplicates
 from edgemeter.llm.multi_index import MultiIndex, turned, unit
 from tests.llm.support import components
@@ -77,3 +78,22 @@ def test_odd_rows_link_with_nothing(spark):
 def test_tables_with_nothing_to_compare(spark, rows):
     found = find_near_duplicates(frame(spark, EMBEDDINGS, rows)).rows
     assert rows_of(found) == [(1, 0, 1, True)] * len(rows)
+
+
+def test_large_groups_of_near_copies_are_counted_without_comparing_their_pairs(spark, monkeypatch):
+    tiled, seats = embedding_dedup._tiled, []
+
+    def counted(*arguments):
+        seats.append(tiled(*arguments))
+        return seats[-1]
+
+    monkeypatch.setattr(embedding_dedup, "_tiled", counted)
+    random = np.random.default_rng(2)
+    base = unit(random.standard_normal((2000, 32)))
+    vectors = np.vstack([base, turned(base[np.arange(9000) % 3], 0.995, random)])
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    result = find_near_duplicates(frame(spark, EMBEDDINGS, rows), SearchOptions(tile_rows=50))
+
+    groups = result.rows.where("n_links > 0").groupBy("component_id", "n_links").count()
+    assert rows_of(groups) == [(n, 3000, 3001) for n in range(3)]
+    assert seats[0].where("clique != -1 AND resides").count() < 9000 * 10
