@@ -25,6 +25,7 @@ from edgemeter.llm.batches import offsets, slices, utf8
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
 _CODE_BITS = 21
+_CHARS_AT_ONCE = 1 << 21
 _GRAMS_AT_ONCE = 256
 
 
@@ -123,34 +124,43 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Re
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, rows in _by_language(batches):
-        for part in slices(rows["text"], 1 << 21):
-            grams, counts = pc.value_counts(_trigrams(rows["text"][part])[0]).flatten()
+        for found, _ in _trigrams(rows["text"]):
+            grams, counts = pc.value_counts(found).flatten()
             yield pa.record_batch(
                 {"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts}
             )
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each letter with its two neighbours (0 beside a word) as one number; how many per text."""
+def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each letter with its two neighbours (0 beside a word) as one number, and how many per text.
+
+    The texts are gone through in stretches of bounded length, however long one of them is.
+    """
     padded = [f" {text.decode(errors='replace')} " for text in utf8(texts)]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.int64)
-    folded = np.bincount(codes)
-    for code in np.flatnonzero(folded):
-        folded[code] = ord(chr(code).lower()[0]) if chr(code).isalpha() else 0
-    letters = folded[codes]
-    grams = letters[:-2] | letters[1:-1] << _CODE_BITS | letters[2:] << 2 * _CODE_BITS
-    starts = np.flatnonzero(letters[1:-1] != 0)
-    bounds = np.searchsorted(starts, offsets([len(text) for text in padded]))
-    return grams[starts], np.diff(bounds)
+    joined, bounds = "".join(padded), offsets([len(text) for text in padded])
+    for start in range(0, len(joined), _CHARS_AT_ONCE):
+        stretch = joined[start : start + _CHARS_AT_ONCE + 2]
+        codes = np.frombuffer(stretch.encode("utf-32-le"), "<u4").astype(np.int64)
+        folded = np.bincount(codes)
+        for code in np.flatnonzero(folded):
+            folded[code] = ord(chr(code).lower()[0]) if chr(code).isalpha() else 0
+        letters = folded[codes]
+        grams = letters[:-2] | letters[1:-1] << _CODE_BITS | letters[2:] << 2 * _CODE_BITS
+        places = np.flatnonzero(letters[1:-1] != 0)
+        yield grams[places], np.diff(np.searchsorted(places, bounds - start))
 
 
 def _text_vectors(texts: pa.Array, dimensions: int) -> np.ndarray:
-    grams, per_text = _trigrams(texts)
-    coded = pc.dictionary_encode(grams)
-    shape = len(texts), len(coded.dictionary)
-    cells = np.repeat(np.arange(shape[0]) * shape[1], per_text) + coded.indices.to_numpy()
-    counts = np.bincount(cells, minlength=shape[0] * shape[1]).reshape(shape)
-    return _bundle(coded.dictionary.to_numpy(), _weights(counts, np.float32), dimensions)
+    known, counts = np.empty(0, np.int64), np.empty((len(texts), 0), np.int64)
+    for grams, per_text in _trigrams(texts):
+        coded = pc.dictionary_encode(np.concatenate([known, grams]))
+        shape = len(texts), len(coded.dictionary)
+        cells = np.repeat(np.arange(shape[0]) * shape[1], per_text)
+        cells += coded.indices.to_numpy()[len(known) :]
+        widened = np.bincount(cells, minlength=shape[0] * shape[1]).reshape(shape)
+        widened[:, : len(known)] += counts
+        known, counts = coded.dictionary.to_numpy(), widened
+    return _bundle(known, _weights(counts, np.float32), dimensions)
 
 
 def _weights(counts: np.ndarray, precision: type) -> np.ndarray:

@@ -63,6 +63,13 @@ def test_the_end_of_a_very_long_text_counts(spark, profiles):
     assert identify_languages(texts_frame(spark, [text]), profiles).first().lang_pred == "el"
 
 
+def test_a_text_of_several_stretches_scores_like_its_words_alone(spark, profiles):
+    text = prose(1, 50, ALPHABETS["aa"])
+    spaced = ["." * (2**21 - shift) + text for shift in (1, 2, 100)]
+    found = identify_languages(texts_frame(spark, [text, *spaced]), profiles)
+    assert len(set(rows_of(found, "lang_pred", "score"))) == 1
+
+
 def test_texts_without_letters_are_undetermined_and_dropped(spark, profiles):
     docs = texts_frame(spark, [*ODD_TEXTS, prose(1, 9, "abc"), prose(1, 90, "абвгд")])
     found = rows_of(identify_languages(docs, profiles), "doc_id", "lang_pred", "score")
