@@ -1,6 +1,7 @@
 """Token ids of whole texts, as binary columns of little-endian unsigned 32-bit integers."""
 
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -10,53 +11,96 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from edgemeter.llm.batches import offsets, slices, spread, utf8
+from edgemeter.llm.batches import slices, utf8
 
 ID_TYPE = np.dtype("<u4")
-_WORDS_PER_CALL = 256
+_TEXT_PER_SLICE = 48 << 20
+
+# The Latin, Greek and Cyrillic letters, none of which Unicode composes with a neighbour.
+_LETTERS = [chr(code) for code in range(0x530) if chr(code).isalpha()]
+_CLOSING_MARKS = '!"#$%&)*,.:;?'
 
 
 def token_ids(text: Column, tokenizer_file: str, end_id: int, by_word: bool = False) -> Column:
     """A text's ids without special tokens, followed by ``end_id``. A null text counts as empty.
 
     The file is read here and sent along with the job. Set ``by_word`` for a tokenizer that drops
-    white space and never looks across it: each distinct word of a batch is then encoded only once,
-    which gives the same ids several times faster.
+    white space, keeps runs of letters together and parts them from punctuation. A task then
+    encodes each distinct word once, which gives the same ids several times faster.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    end = np.array([end_id], ID_TYPE).tobytes()
-    encode, max_bytes = (_encode_words, 48 << 20) if by_word else (_encode_texts, 1 << 20)
+    end = _packed([end_id])
 
     @F.arrow_udf("binary")
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = (_WordEncoder if by_word else _Encoder)(definition)
         for texts in batches:
-            parts = (encode(tokenizer, texts[part]) for part in slices(texts, max_bytes))
-            yield pa.array([ids.tobytes() + end for part in parts for ids in part], pa.binary())
+            parts = [encoder.encode_all(texts[part]) for part in slices(texts, _TEXT_PER_SLICE)]
+            yield pc.binary_join_element_wise(pa.concat_arrays(parts), end, b"")
 
     return tokenize(text.cast("string"))
 
 
-def _strings(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in utf8(texts)]
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _each(texts: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
+    return pa.array([encode(text.decode(errors="replace")) for text in utf8(texts)], pa.binary())
+
+
+def _each_distinct(texts: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
+    coded = texts.fill_null("").dictionary_encode()
+    return _each(coded.dictionary, encode).take(coded.indices)
+
+
+class _Encoder:
+    """A tokenizer that neither truncates nor pads."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+
+    def encode(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        return _each(texts, self.encode)
+
+
+class _WordEncoder(_Encoder):
+    """Encodes each distinct word once, apart from the punctuation that closes it.
+
+    Two thirds of a tokenizer's time go into normalizing and splitting. That is done once per
+    letter here, and a word of letters, spelled accordingly, goes straight to the tokenizer's model.
+    """
 
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._model = self.tokenizer.model
+        pieces = {letter: self._pieces(f"a{letter}a") for letter in _LETTERS}
+        self._spelling = {ord(c): found[0][1:-1] for c, found in pieces.items() if len(found) == 1}
+        letters = "".join(map(chr, self._spelling))
+        self._plain_word = f"^(?P<letters>[a{letters}]+)(?P<marks>[{_CLOSING_MARKS}]*)$"
+        probe = f"{letters}{_CLOSING_MARKS} One word,\nand\t another"
+        if self.encode_all(pa.array([probe]))[0].as_py() != self.encode(probe):
+            raise ValueError("This tokenizer cannot be applied word by word")
 
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    for text in _strings(texts):
-        yield np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        letters, marks = pc.extract_regex(words.dictionary, self._plain_word).flatten()
+        heads = _each_distinct(letters, self._encode_letters)
+        tails = _each_distinct(pc.coalesce(marks, words.dictionary), self.encode)
+        ids = pc.binary_join_element_wise(heads, tails, b"").take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
 
+    def _encode_letters(self, word: str) -> bytes:
+        return _packed([token.id for token in self._model.tokenize(word.translate(self._spelling))])
 
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    split = pc.ascii_split_whitespace(texts.fill_null(""))
-    coded = split.flatten().dictionary_encode()
-    ids, lengths = [], []
-    for start in range(0, len(coded.dictionary), _WORDS_PER_CALL):
-        words = _strings(coded.dictionary[start : start + _WORDS_PER_CALL])
-        encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, ID_TYPE))
-        lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)))
-    ids, places = np.concatenate(ids), offsets(np.concatenate(lengths))
-    for codes in np.split(coded.indices.to_numpy(), split.offsets.to_numpy()[1:-1]):
-        yield ids[spread(places[codes], places[codes + 1])]
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
