@@ -21,9 +21,13 @@ from edgemeter.workspace import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null texts, texts without a letter, and those like no language of the labelled rows.
 
-    A row whose own ``lang`` is null or wrong is judged by its text like any other.
+    A row whose own ``lang`` is null or wrong is judged by its text like any other. If no row has a
+    label, there is nothing to compare with, and every text with a letter stays.
     """
-    return keep_identified(docs, learn_profiles(docs))
+    profiles = learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_identified(docs, profiles)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
