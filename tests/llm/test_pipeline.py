@@ -47,6 +47,12 @@ def test_each_stage_takes_nulls_repeated_rows_and_odd_texts(spark, stage):
     assert len(ODD_TEXTS) in {row.doc_id for row in result.collect()}
 
 
+def test_a_corpus_without_labels_is_not_emptied(spark):
+    docs = frame(spark, DOCUMENTS, [(n, text, None, "a", 0) for n, text in enumerate(ODD_TEXTS)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "unused")
+    assert rows_of(kept, "doc_id") == [(3,), (5,)]
+
+
 def test_an_empty_table_passes_all_stages(spark):
     assert all(stage.isEmpty() for stage in stage_results(spark, frame(spark, DOCUMENTS, [])))
 
