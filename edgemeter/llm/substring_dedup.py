@@ -101,7 +101,11 @@ def longest_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
 
 def _texts(docs: DataFrame) -> tuple[DataFrame, int]:
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    """The ids and texts, and the lanes they need. An idle cast would hinder the shuffle's reuse."""
+    texts = docs.select("doc_id", "text")
+    for (name, found), wanted in zip(texts.dtypes, ("bigint", "string")):
+        if found != wanted:
+            texts = texts.withColumn(name, F.col(name).cast(wanted))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return texts, lane_count(docs.sparkSession, total, _TEXT_PER_LANE)
 

@@ -4,7 +4,15 @@ import pytest
 
 from edgemeter.llm.jobs import deduplicated_passages
 from edgemeter.llm.substring_dedup import dedup_substrings, longest_repeats, window_lengths
-from tests.llm.support import ODD_TEXTS, TEXTS, assert_matches_definition, prose, texts_frame, words
+from tests.llm.support import (
+    ODD_TEXTS,
+    TEXTS,
+    assert_matches_definition,
+    executed_plan,
+    prose,
+    texts_frame,
+    words,
+)
 from tests.support.rows import frame, rows_of
 
 
@@ -58,10 +66,18 @@ def test_spacing_survives_and_odd_rows_have_their_results(spark):
     ]
 
 
+def test_texts_are_shuffled_once_for_all_levels(spark, sample_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = executed_plan(deduplicated_passages(session, str(sample_data / "sf0.001")))
+    assert (plan.count("SortMergeJoin"), plan.count("ReusedExchange")) == (3, 2)
+
+
 def test_an_empty_table(spark):
     assert dedup_substrings(texts_frame(spark, [])).collect() == []
 
 
 def test_doubling_goes_on_until_no_candidate_survives(spark):
     texts = [f"{prose(n, 10)} {prose(-size, size)}" for n, size in enumerate([19, 39, 95] * 2)]
-    assert rows_of(longest_repeats(texts_frame(spark, texts))) == [(1, 20), (2, 80), (4, 20), (5, 80)]
+    found = longest_repeats(texts_frame(spark, texts))
+    assert rows_of(found) == [(1, 20), (2, 80), (4, 20), (5, 80)]
