@@ -19,22 +19,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from edgemeter.llm.batches import offsets, run_bounds, slices, spread, utf8
-from edgemeter.llm.frames import lane_count
+from edgemeter.llm.frames import shuffle_partitions
 from edgemeter.workspace import save_step
 
 _SHORTEST_WINDOW = 4
-_TEXT_PER_LANE = 8 << 20
+_TEXT_PER_LANE = 16 << 20
 _TEXT_PER_SLICE = 4 << 20
 
 # A range of a document's passages, by their first words, and the hash of a window that they share.
 _RANGE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("count", "<i4")])
 _WINDOW = np.dtype([("hash", "<u8"), ("range", _RANGE)])
-_PARCELS = "lane long, settled boolean, records binary"
+_PARCELS = "lane int, settled boolean, records binary"
 _CANDIDATES = "doc_id long, starts array<int>, stops array<int>"
 
 
@@ -107,7 +107,13 @@ def _texts(docs: DataFrame) -> tuple[DataFrame, int]:
         if found != wanted:
             texts = texts.withColumn(name, F.col(name).cast(wanted))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return texts, lane_count(docs.sparkSession, total, _TEXT_PER_LANE)
+    partitions = shuffle_partitions(docs.sparkSession)
+    return texts, partitions * (1 + total // (partitions * _TEXT_PER_LANE))
+
+
+def _by_lane(parcels: DataFrame) -> GroupedData:
+    """Deal lanes to partitions in turn, which is even with few lanes and so keeps parcels large."""
+    return parcels.repartitionById(shuffle_partitions(parcels.sparkSession), "lane").groupBy("lane")
 
 
 def _with_texts(survivors: DataFrame, texts: DataFrame) -> DataFrame:
@@ -144,8 +150,8 @@ def _survivors(candidates: DataFrame, level: _Level) -> DataFrame:
         stops = pa.ListArray.from_arrays(bounds, ranges["start"] + ranges["count"])
         return pa.table({"doc_id": ranges["doc_id"][firsts], "starts": starts, "stops": stops})
 
-    counted = candidates.mapInArrow(send, _PARCELS).groupBy("lane").applyInArrow(count, _PARCELS)
-    return counted.groupBy("lane").applyInArrow(gather, _CANDIDATES)
+    counted = _by_lane(candidates.mapInArrow(send, _PARCELS)).applyInArrow(count, _PARCELS)
+    return _by_lane(counted).applyInArrow(gather, _CANDIDATES)
 
 
 def _windows(docs: pa.RecordBatch, level: _Level) -> tuple[np.ndarray, np.ndarray]:
@@ -242,7 +248,7 @@ def _merged(ranges: np.ndarray) -> np.ndarray:
 
 def _parcels(records: np.ndarray, routes: np.ndarray, lanes: int) -> pa.RecordBatch:
     """One row of packed records per lane, which shuffles far cheaper than a row per record."""
-    lane = (routes % np.uint64(lanes)).astype(np.int64)
+    lane = (routes % np.uint64(lanes)).astype(np.int32)
     order = np.argsort(lane, kind="stable")
     lane, records = lane[order], records[order]
     firsts, stops = run_bounds(lane)
