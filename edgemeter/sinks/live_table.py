@@ -27,7 +27,7 @@ class LiveTable:
     """A table that takes each batch as a new layer, and is its own streaming state.
 
     Once a partition has more than ``max_layers`` layers, its smallest are merged. So folders stay
-    few, and a row is rewritten only when a layer of about its own layer's size has piled up.
+    few, and a row is rewritten about eight times in a day of ten-second batches.
 
     ``combine`` merges rows of equal key into one row of the same layout, and must give the same
     answer however the rows were grouped before. Unlike a state store, the table needs no watermark
@@ -74,10 +74,10 @@ def redone_on_conflict(commit: Callable) -> Callable:
 
 
 def _smallest(tables: Snapshot, layers: list[Folder]) -> list[Folder]:
-    """The two smallest layers, and each further one that is no larger than those before it."""
+    """The two smallest layers, and each further one up to twice the size of those before it."""
     store, chosen, total = tables.store, [], 0
     for size, layer in sorted((store.files.size(f"{store.root}/{f.path}"), f) for f in layers):
-        if len(chosen) >= 2 and size > total:
+        if len(chosen) >= 2 and size > 2 * total:
             break
         chosen.append(layer)
         total += size
