@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgemeter.llm.frames import stowed, unstow, words
+from edgemeter.llm.frames import words
 
 K = 128
 SHINGLE_WORDS = 5
@@ -90,10 +90,8 @@ def fingerprint_documents(
     Equal texts have equal sketches. Other columns pass through, whatever they hold, and those
     named like a result are replaced.
     """
-    text = F.col("text").cast("string")
-    sketched = docs.select(stowed(), sketch(text, k, shingle_words).alias("sketch"))
-    counted = sketched.withColumn("n_shingles", distinct_shingles(F.col("sketch"), k))
-    return unstow(counted, "sketch", "n_shingles")
+    sketched = docs.withColumn("sketch", sketch(F.col("text").cast("string"), k, shingle_words))
+    return sketched.withColumn("n_shingles", distinct_shingles(F.col("sketch"), k))
 
 
 def merge_sketches(parts: DataFrame, key: str, k: int = K) -> DataFrame:
