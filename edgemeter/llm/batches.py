@@ -1,10 +1,13 @@
 """Helpers for the Arrow batches and NumPy arrays that tasks work on."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
+
+SLICE_BYTES = 1 << 20
 
 
 def utf8(texts: pa.Array) -> list[bytes]:
@@ -12,7 +15,7 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
-def slices(texts: pa.Array, max_bytes: int, max_rows: int = 10_000) -> Iterator[slice]:
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 8192) -> Iterator[slice]:
     """Cover a batch with slices of bounded size. A longer text gets a slice to itself."""
     ends = offsets(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
@@ -23,6 +26,28 @@ def slices(texts: pa.Array, max_bytes: int, max_rows: int = 10_000) -> Iterator[
         start = stop
 
 
+def releasing(batches: Iterable) -> Iterator:
+    """A task's batches. Arrow's freed memory is then given back, which idle workers would keep."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
+def text_udf(return_type: str, **limits: int) -> Callable:
+    """Make an Arrow UDF of a function whose first argument is texts, and feed it ``slices``."""
+
+    def decorate(function: Callable[..., pa.Array]) -> Callable:
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in releasing(batches):
+                columns = batch if isinstance(batch, tuple) else (batch,)
+                for part in slices(columns[0], **limits):
+                    yield function(*(column[part] for column in columns))
+
+        run.__name__ = function.__name__
+        return F.arrow_udf(run, return_type)
+
+    return decorate
+
+
 def offsets(lengths) -> np.ndarray:
     """Where items of these lengths start when laid end to end, followed by the end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -13,6 +13,7 @@ whole numbers, which makes sums exact and results independent of the partitionin
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgemeter.llm.batches import offsets, slices, utf8
+from edgemeter.llm.batches import offsets, releasing, slices, text_udf, utf8
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
 _CODE_BITS = 21
-_CHARS_AT_ONCE = 1 << 21
+_CHARS_AT_ONCE = 1 << 19
 _GRAMS_AT_ONCE = 256
 
 
@@ -102,14 +103,14 @@ def _prediction(text: Column, profiles: LanguageProfiles) -> Column:
     names = np.array([*profiles.languages, UNDETERMINED], dtype=object)
     prototypes = profiles.prototypes
 
-    @F.arrow_udf("lang_pred string, score double")
+    @text_udf("lang_pred string, score double", max_bytes=500_000, max_rows=128)
     def predict(texts: pa.Array) -> pa.Array:
         nearest, scores = np.full(len(texts), -1), np.zeros(len(texts))
-        for part in slices(texts, 1 << 19, 128) if len(prototypes) else ():
-            vectors = _text_vectors(texts[part], prototypes.shape[1])
+        if len(prototypes):
+            vectors = _text_vectors(texts, prototypes.shape[1])
             cosines = (_unit(vectors) @ prototypes.T).round(9)
-            nearest[part] = np.where(vectors.any(axis=1), cosines.argmax(axis=1), -1)
-            scores[part] = cosines.max(axis=1).clip(0, 1)
+            nearest = np.where(vectors.any(axis=1), cosines.argmax(axis=1), -1)
+            scores = cosines.max(axis=1).clip(0, 1)
         fields = [pa.array(names[nearest], pa.string()), pa.array(scores)]
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 
@@ -117,14 +118,15 @@ def _prediction(text: Column, profiles: LanguageProfiles) -> Column:
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    for batch in batches:
+    for batch in releasing(batches):
         for language in batch["lang"].unique():
             yield language.as_py(), batch.filter(pc.equal(batch["lang"], language))
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, rows in _by_language(batches):
-        for found, _ in _trigrams(rows["text"]):
+        parts = (_trigrams(rows["text"][part]) for part in slices(rows["text"], 1 << 22))
+        for found, _ in chain.from_iterable(parts):
             grams, counts = pc.value_counts(found).flatten()
             yield pa.record_batch(
                 {"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts}

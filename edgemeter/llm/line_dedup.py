@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from edgemeter.llm.batches import utf8
+from edgemeter.llm.batches import text_udf, utf8
 from edgemeter.llm.frames import shuffle_partitions, stowed, unstow
 from edgemeter.sinks.files import Files
 from edgemeter.workspace import new_folder, save_step
@@ -151,7 +151,7 @@ def dedup_lines(
 def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """One ``line_hash`` per ``doc_id`` and key of at least ``min_chars`` code points."""
 
-    @F.arrow_udf("array<binary>")
+    @text_udf("array<binary>")
     def distinct_hashes(texts: pa.Array) -> pa.Array:
         found = ({_hash(line, min_chars) for line in text.split(b"\n")} for text in utf8(texts))
         return pa.array([sorted(hashes - {None}) for hashes in found], pa.list_(pa.binary()))
@@ -171,7 +171,7 @@ def _keep_owned(docs: DataFrame, owners: DataFrame, min_chars: int) -> DataFrame
     """Documents are told what they own, not what they lose, so a common line is no hot join key."""
     result = pa.struct({"text": pa.binary(), "n_lines": pa.int64(), "n_dropped": pa.int64()})
 
-    @F.arrow_udf("text binary, n_lines long, n_dropped long")
+    @text_udf("text binary, n_lines long, n_dropped long")
     def rewrite(texts: pa.Array, owned: pa.Array, exempt: pa.Array) -> pa.Array:
         rows = []
         for text, hashes, is_exempt in zip(utf8(texts), owned.to_pylist(), exempt.to_pylist()):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgemeter.llm.batches import utf8
+from edgemeter.llm.batches import text_udf, utf8
 from edgemeter.llm.frames import lane_count, lane_totals, stowed, unstow, with_amount_before
 from edgemeter.workspace import materialize
 
@@ -45,7 +45,7 @@ class Mix:
 def word_count(text: Column) -> Column:
     """The number of words between ASCII white space; 0 for a null text."""
 
-    @F.arrow_udf("long")
+    @text_udf("long")
     def count_words(texts: pa.Array) -> pa.Array:
         return pa.array([len(text.split()) for text in utf8(texts)], pa.int64())
 

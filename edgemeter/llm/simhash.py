@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from edgemeter.llm.batches import utf8
+from edgemeter.llm.batches import text_udf, utf8
 from edgemeter.llm.components import smallest_reachable
 from edgemeter.llm.frames import stowed, unstow
 from edgemeter.llm.hamming_trie import BITS, spanning_links
@@ -28,7 +28,7 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     text without words, or null, gives zero.
     """
 
-    @F.arrow_udf("long")
+    @text_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([_fingerprint(text, shingle_words) for text in utf8(texts)], pa.int64())
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from edgemeter.llm.batches import offsets, run_bounds, slices, spread, utf8
+from edgemeter.llm.batches import offsets, releasing, run_bounds, slices, spread, text_udf, utf8
 from edgemeter.llm.frames import shuffle_partitions
 from edgemeter.workspace import save_step
 
@@ -129,7 +129,7 @@ def _survivors(candidates: DataFrame, level: _Level) -> DataFrame:
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing(batches):
             for part in slices(batch["text"], _TEXT_PER_SLICE):
                 windows, routes = _windows(batch[part], level)
                 firsts, repeats = _compare(windows, level.spare_first)
@@ -270,7 +270,7 @@ def _cut(marked: DataFrame, min_words: int) -> DataFrame:
     span = pa.struct({"start": pa.int64(), "stop": pa.int64()})
     result = pa.struct({"text": pa.binary(), "n_words": pa.int64(), "removed": pa.list_(span)})
 
-    @F.arrow_udf("text binary, n_words long, removed array<struct<start: long, stop: long>>")
+    @text_udf("text binary, n_words long, removed array<struct<start: long, stop: long>>")
     def cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
         rows = zip(utf8(texts), starts.to_pylist(), stops.to_pylist())
         cleaned = [_without(text, zip(a or (), b or ()), min_words) for text, a, b in rows]

@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from edgemeter.llm.batches import slices, utf8
+from edgemeter.llm.batches import releasing, slices, utf8
 
 ID_TYPE = np.dtype("<u4")
-_TEXT_PER_SLICE = 48 << 20
+_TEXT_PER_SLICE = 12 << 20
 
 # The Latin, Greek and Cyrillic letters, none of which Unicode composes with a neighbour.
 _LETTERS = [chr(code) for code in range(0x530) if chr(code).isalpha()]
@@ -34,9 +34,9 @@ def token_ids(text: Column, tokenizer_file: str, end_id: int, by_word: bool = Fa
     @F.arrow_udf("binary")
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = (_WordEncoder if by_word else _Encoder)(definition)
-        for texts in batches:
-            parts = [encoder.encode_all(texts[part]) for part in slices(texts, _TEXT_PER_SLICE)]
-            yield pc.binary_join_element_wise(pa.concat_arrays(parts), end, b"")
+        for texts in releasing(batches):
+            for part in slices(texts, _TEXT_PER_SLICE):
+                yield pc.binary_join_element_wise(encoder.encode_all(texts[part]), end, b"")
 
     return tokenize(text.cast("string"))
 
