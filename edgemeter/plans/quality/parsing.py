@@ -36,7 +36,9 @@ def quarantine(messages: DataFrame, folder: str) -> DataFrame:
         counts, *(F.expr(f"count_if(reason = '{name}') AS {name}") for name in access_log.REASONS)
     )
     saved = save_report(explained, f"{folder}/messages")
-    save_report(saved.groupBy("reason").agg(F.count("*").alias("messages")), f"{folder}/reasons")
+    pairs = F.create_map(*(F.lit(value) for pair in counts.get.items() for value in pair))
+    reasons = F.explode(pairs.cast("map<string, bigint>")).alias("reason", "messages")
+    save_report(messages.sparkSession.range(0, 1, 1, 1).select(reasons), f"{folder}/reasons")
     logger.info("Quarantined log messages by reason: %s", counts.get)
     return saved
 
