@@ -31,11 +31,14 @@ _SHORTEST_WINDOW = 4
 _TEXT_PER_LANE = 16 << 20
 _TEXT_PER_SLICE = 4 << 20
 
+# A document is an id and a hash of its text, so that texts which share an id are kept apart.
+_DOCUMENT = ["doc_id", "version"]
+
 # A range of a document's passages, by their first words, and the hash of a window that they share.
-_RANGE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("count", "<i4")])
+_RANGE = np.dtype([("doc_id", "<i8"), ("version", "<i4"), ("start", "<i4"), ("count", "<i4")])
 _WINDOW = np.dtype([("hash", "<u8"), ("range", _RANGE)])
 _PARCELS = "lane int, settled boolean, records binary"
-_CANDIDATES = "doc_id long, starts array<int>, stops array<int>"
+_CANDIDATES = "doc_id long, version int, starts array<int>, stops array<int>"
 
 
 @dataclass(frozen=True)
@@ -63,8 +66,9 @@ def dedup_substrings(docs: DataFrame, min_words: int = 20) -> DataFrame:
     ``doc_id``, or further up in the same text. Returns per row ``doc_id``, the remaining ``text``
     with its own spacing, ``n_words``, ``n_removed`` and the ``removed`` spans of word positions.
 
-    A null text stays null and has no words. Rows that share a ``doc_id`` are taken for one document
-    and cut at the same positions; rows without one are left alone. Other columns are ignored.
+    A null text stays null and has no words. Repeated rows are one document and are cut alike.
+    Different texts under one ``doc_id`` are separate documents, in the order of a hash of the text.
+    Rows without an id are left alone. Other columns are ignored.
 
     All levels are one plan, in which the texts are shuffled once and that shuffle is read again.
     A level sees only documents with candidates, so it has no work once none survives.
@@ -77,7 +81,7 @@ def dedup_substrings(docs: DataFrame, min_words: int = 20) -> DataFrame:
         level = _Level(lengths[:depth], min_words, lanes, spare_first=length == min_words)
         survivors = _survivors(candidates, level)
         candidates = _with_texts(survivors, known)
-    marked = known.join(survivors, "doc_id", "left")
+    marked = known.join(survivors, _DOCUMENT, "left")
     return _cut(marked.unionByName(texts.where("doc_id IS NULL"), True), min_words)
 
 
@@ -101,14 +105,15 @@ def longest_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
 
 def _texts(docs: DataFrame) -> tuple[DataFrame, int]:
-    """The ids and texts, and the lanes they need. An idle cast would hinder the shuffle's reuse."""
+    """The documents, and the lanes they need. An idle cast would hinder the shuffle's reuse."""
     texts = docs.select("doc_id", "text")
     for (name, found), wanted in zip(texts.dtypes, ("bigint", "string")):
         if found != wanted:
             texts = texts.withColumn(name, F.col(name).cast(wanted))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = shuffle_partitions(docs.sparkSession)
-    return texts, partitions * (1 + total // (partitions * _TEXT_PER_LANE))
+    lanes = partitions * (1 + total // (partitions * _TEXT_PER_LANE))
+    return texts.withColumn("version", F.hash("text")), lanes
 
 
 def _by_lane(parcels: DataFrame) -> GroupedData:
@@ -118,7 +123,7 @@ def _by_lane(parcels: DataFrame) -> GroupedData:
 
 def _with_texts(survivors: DataFrame, texts: DataFrame) -> DataFrame:
     """Sorted, so that a task which is run again cuts the same slices and sends the same parcels."""
-    return texts.join(survivors, "doc_id").sortWithinPartitions("doc_id")
+    return texts.join(survivors, _DOCUMENT).sortWithinPartitions(_DOCUMENT)
 
 
 def _survivors(candidates: DataFrame, level: _Level) -> DataFrame:
@@ -144,11 +149,12 @@ def _survivors(candidates: DataFrame, level: _Level) -> DataFrame:
 
     def gather(parcels: pa.Table) -> pa.Table:
         ranges = _merged(_unpack(parcels, _RANGE))
-        firsts, _ = run_bounds(ranges["doc_id"])
+        firsts, _ = run_bounds(ranges["doc_id"], ranges["version"])
         bounds = pa.array(np.append(firsts, len(ranges)), pa.int32())
         starts = pa.ListArray.from_arrays(bounds, ranges["start"].copy())
         stops = pa.ListArray.from_arrays(bounds, ranges["start"] + ranges["count"])
-        return pa.table({"doc_id": ranges["doc_id"][firsts], "starts": starts, "stops": stops})
+        documents = {name: ranges[name][firsts] for name in _DOCUMENT}
+        return pa.table({**documents, "starts": starts, "stops": stops})
 
     counted = _by_lane(candidates.mapInArrow(send, _PARCELS)).applyInArrow(count, _PARCELS)
     return _by_lane(counted).applyInArrow(gather, _CANDIDATES)
@@ -178,7 +184,8 @@ def _windows(docs: pa.RecordBatch, level: _Level) -> tuple[np.ndarray, np.ndarra
     owners = np.searchsorted(bounds, passages, side="right") - 1
     windows = np.empty(len(places), _WINDOW)
     windows["hash"] = _window_hashes(hashes, length)[places]
-    windows["range"]["doc_id"] = docs["doc_id"].to_numpy()[owners]
+    for name in _DOCUMENT:
+        windows["range"][name] = docs[name].to_numpy()[owners]
     windows["range"]["start"] = passages - bounds[owners]
     windows["range"]["count"] = ends - firsts
     sums = np.cumsum(np.insert(hashes, 0, 0))
@@ -222,9 +229,14 @@ def _sliding_argmin(values: np.ndarray, length: int) -> np.ndarray:
     return places
 
 
+def _reading_order(ranges: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The keys by which ``np.lexsort`` puts earlier ranges first."""
+    return ranges["start"], ranges["version"], ranges["doc_id"]
+
+
 def _compare(windows: np.ndarray, spare_first: bool) -> tuple[np.ndarray, np.ndarray]:
     """The index of each distinct window's earliest record, and the ranges of those that repeat."""
-    order = np.lexsort((windows["range"]["start"], windows["range"]["doc_id"], windows["hash"]))
+    order = np.lexsort((*_reading_order(windows["range"]), windows["hash"]))
     firsts, stops = run_bounds(windows["hash"][order])
     ranges, sizes = windows["range"][order], stops - firsts
     if spare_first:
@@ -236,8 +248,8 @@ def _compare(windows: np.ndarray, spare_first: bool) -> tuple[np.ndarray, np.nda
 
 def _merged(ranges: np.ndarray) -> np.ndarray:
     """Sort ranges, and join those of one document that touch or overlap."""
-    ranges = ranges[np.lexsort((ranges["start"], ranges["doc_id"]))]
-    firsts, ends = run_bounds(ranges["doc_id"])
+    ranges = ranges[np.lexsort(_reading_order(ranges))]
+    firsts, ends = run_bounds(ranges["doc_id"], ranges["version"])
     starts = np.repeat(firsts << 32, ends - firsts) + ranges["start"]
     reached = np.maximum.accumulate(starts + ranges["count"])
     firsts, ends = run_bounds(np.cumsum(starts > np.roll(reached, 1)))
@@ -259,7 +271,8 @@ def _parcels(records: np.ndarray, routes: np.ndarray, lanes: int) -> pa.RecordBa
 
 def _parcels_by_document(ranges: np.ndarray, lanes: int) -> pa.RecordBatch:
     ranges = _merged(ranges)
-    return _parcels(ranges, _scrambled(ranges["doc_id"].astype(np.uint64)), lanes)
+    documents = (ranges["doc_id"] ^ ranges["version"]).astype(np.uint64)
+    return _parcels(ranges, _scrambled(documents), lanes)
 
 
 def _unpack(parcels: pa.Table, record: np.dtype) -> np.ndarray:

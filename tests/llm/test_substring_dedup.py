@@ -66,6 +66,17 @@ def test_spacing_survives_and_odd_rows_have_their_results(spark):
     ]
 
 
+def test_texts_that_share_an_id_are_each_judged_by_their_own_words(spark):
+    copied, clean, quote = prose(1, 60), prose(2, 60), prose(3, 20)
+    rows = [(1, copied), (2, copied), (2, clean), (3, f"{quote} left"), (3, f"{quote} right")]
+    found = rows_of(dedup_substrings(frame(spark, TEXTS, rows)), "doc_id", "n_removed", "text")
+    assert found[:3] == [(1, 0, copied), (2, 0, clean), (2, 60, "")]
+    assert found[3:] in (
+        [(3, 0, f"{quote} left"), (3, 20, "right")],
+        [(3, 0, f"{quote} right"), (3, 20, "left")],
+    )
+
+
 def test_texts_are_shuffled_once_for_all_levels(spark, sample_data):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
