@@ -55,24 +55,7 @@ def near_duplicate_groups(
     words are one group. Each row is judged by its own text, also where rows share a ``doc_id``.
     Rows without one link nothing and have no component. Other columns are ignored.
     """
-    prints = materialize(
-        docs.select(
-            F.col("doc_id").cast("long"), simhash(F.col("text"), shingle_words).alias("fingerprint")
-        )
-    )
-    distinct = materialize(
-        prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    )
-    points = distinct.selectExpr("fingerprint AS id", "fingerprint")
-    groups = smallest_reachable(spanning_links(points, max_distance)).toDF("fingerprint", "group")
-    linked = groups.join(distinct, "fingerprint")
-    names = materialize(linked.groupBy("group").agg(F.min("first_id").alias("group_id")))
-    named = materialize(
-        distinct.join(groups.join(names, "group"), "fingerprint", "left").selectExpr(
-            "fingerprint", "coalesce(group_id, first_id) AS component_id"
-        )
-    )
-    return prints.join(named, "fingerprint", "left").selectExpr(
+    return _grouped(docs, shingle_words, max_distance).selectExpr(
         "doc_id", "fingerprint", "if(doc_id IS NULL, NULL, component_id) AS component_id"
     )
 
@@ -80,16 +63,51 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep of each group the document with the smallest ``doc_id``, with all its columns.
+    """Keep exactly one row of each group, that with the smallest ``doc_id``, with all its columns.
 
-    Of rows that share that id, the first by text stays. Rows without an id all stay.
+    Unrelated texts that share an id stay or go each with its own group. Within a group, a tie goes
+    by a hash of the text and then by the other columns. Rows without an id all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    by_text = Window.partitionBy("doc_id").orderBy(F.col("row.text").asc_nulls_last())
+    winners = materialize(
+        _grouped(docs, shingle_words, max_distance)
+        .where("doc_id = component_id")
+        .groupBy("group", "doc_id")
+        .agg(F.min("version").alias("version"))
+    )
+    # Ranking before the join lets each task drop its repeated rows ahead of the one shuffle.
+    by_other_columns = Window.partitionBy("doc_id", "version").orderBy("others")
     kept = (
-        docs.select(stowed(), F.col("doc_id").cast("long"))
-        .join(groups.where("doc_id = component_id"), "doc_id", "semi")
-        .withColumn("place", F.row_number().over(by_text))
+        docs.select(stowed(), *_identity())
+        .withColumn("others", F.col("row").withField("text", F.lit("")).cast("string"))
+        .withColumn("place", F.row_number().over(by_other_columns))
         .where("place = 1")
+        .join(winners, ["doc_id", "version"])
     )
     return unstow(kept).union(docs.where("doc_id IS NULL"))
+
+
+def _identity() -> list[Column]:
+    """A row's id, and a ``version`` that tells apart the texts which share it."""
+    return [F.col("doc_id").cast("long"), F.xxhash64("text").alias("version")]
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Per row, its ``fingerprint``, the one that names its ``group``, and the ``component_id``."""
+    prints = materialize(
+        docs.select(*_identity(), simhash(F.col("text"), shingle_words).alias("fingerprint"))
+    )
+    distinct = materialize(
+        prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    )
+    points = distinct.selectExpr("fingerprint AS id", "fingerprint")
+    groups = smallest_reachable(spanning_links(points, max_distance)).toDF("fingerprint", "group")
+    linked = groups.join(distinct, "fingerprint")
+    names = materialize(linked.groupBy("group").agg(F.min("first_id").alias("group_id")))
+    named = materialize(
+        distinct.join(groups.join(names, "group"), "fingerprint", "left").selectExpr(
+            "fingerprint",
+            "coalesce(group, fingerprint) AS group",
+            "coalesce(group_id, first_id) AS component_id",
+        )
+    )
+    return prints.join(named, "fingerprint", "left")

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -8,7 +9,16 @@ from pyspark.sql import functions as F
 from edgemeter.llm.hamming_trie import spanning_links
 from edgemeter.llm.jobs import simhash_groups
 from edgemeter.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
-from tests.llm.support import ODD_TEXTS, TEXTS, ascii_lower, components, prose, texts_frame, words
+from tests.llm.support import (
+    ODD_TEXTS,
+    TEXTS,
+    ascii_lower,
+    components,
+    executed_plan,
+    prose,
+    texts_frame,
+    words,
+)
 from tests.support.rows import frame, rows_of
 
 
@@ -74,5 +84,21 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert rows_of(drop_near_duplicates(docs)) == [(*row, 0, 1) for row in kept]
 
 
+def test_texts_that_share_an_id_stay_or_go_with_their_own_groups(spark):
+    copied, long = f"a {prose(1, 60)}", prose(2, 3000)
+    unrelated = [(2, f"y {prose(3, 60)}"), (2, f"z {prose(4, 60)}")]
+    near_copies = [(3, long), (3, f"{long} more")]
+    docs = frame(spark, TEXTS, [(1, copied), (2, copied), *unrelated, *near_copies])
+    *others, last = rows_of(drop_near_duplicates(docs))
+    assert others == [(1, copied), *unrelated] and last in near_copies
+
+
+def test_repeated_rows_are_thinned_before_the_shuffle_and_the_same_one_always_stays(spark):
+    rows = [(1, "the same text", f"mirror {n:03d}") for n in reversed(range(300))]
+    kept = drop_near_duplicates(frame(spark, f"{TEXTS}, source string", rows).repartition(5))
+    assert rows_of(kept) == [(1, "the same text", "mirror 000")]
+    assert re.search("WindowGroupLimit .*Partial", executed_plan(kept))
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(texts_frame(spark, [])).collect() == []
