@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgemeter.llm.batches import text_udf, utf8
@@ -32,7 +32,8 @@ class Mix:
     tokens ``taken`` from it, repeats counted. ``spans`` tells which tokens (``start``, ``length``)
     of which ``doc_id`` go to which ``shard`` in which ``epoch``. ``corpus`` has each input row,
     unchanged, as often as it is taken; the one document in which a source's last block ends is
-    rounded to whole copies. ``quotas`` has each source's blocks per shard.
+    rounded to whole copies, and only the documents drawn near it are shuffled. ``quotas`` has each
+    source's blocks per shard.
     """
 
     documents: DataFrame
@@ -121,7 +122,8 @@ def mix_sources(
     if min(weights.values(), default=0) < 0 or min(max_repeats, shards, block_size) < 1:
         raise ValueError("Weights must be at least 0; repeats, shards and block size at least 1")
     spark, names = docs.sparkSession, list(weights)
-    rows = _shuffled(docs, names, word_count(F.col("text")) if size is None else size, seed)
+    size = word_count(F.col("text")) if size is None else size
+    rows = _shuffled(docs, names, size, seed)
     totals = materialize(lane_totals(rows, "source_no", F.col("size")))
     found = dict(totals.groupBy("source_no").sum("total").collect())
     sizes = [found.get(number, 0) for number in range(len(names) + 1)]
@@ -135,56 +137,100 @@ def mix_sources(
     # More seats never cost a source one, so the shards' quotas are the steps between these totals.
     filled = list(zip(*(sainte_lague(targets, seats * n // shards) for n in range(shards + 1))))
 
-    plan = {
+    columns = {
         "source_no": list(range(len(sizes))),
+        "name": pa.array([*names, None], pa.string()),
         "source_size": sizes,
         "target": [float(target) for target in targets],
         "edges": [[min(n * block_size, cap) for n in won] for won, cap in zip(filled, caps)],
     }
-    order = ["draw", "row.doc_id", "size"]
-    laid = with_amount_before(rows, totals, "source_no", order, F.col("size"))
-    laid = _with_taken(laid.join(F.broadcast(spark.createDataFrame(pa.table(plan))), "source_no"))
-    copies = F.expr("explode(array_repeat(0, int(round(try_divide(taken, size)))))")
+    plan = F.broadcast(_with_passes(spark.createDataFrame(pa.table(columns))))
+    laid = _in_order(rows, totals, plan)
+    last_lanes = F.broadcast(_last_lanes(totals, plan))
+    contested = _shuffled(_within(docs, last_lanes, seed), names, size, seed)
+    copies = _copies(_by_lane(rows, plan, last_lanes))
     return Mix(
         documents=unstow(laid, "size", "source_size", "target", "taken"),
         spans=_spans(laid, max_repeats, shards),
-        corpus=unstow(laid.select("row", copies)),
+        corpus=copies.union(_copies(_in_order(contested, totals, plan))),
         quotas={name: [b - a for a, b in zip(won, won[1:])] for name, won in zip(names, filled)},
         block_size=block_size,
     )
 
 
+def _draw(docs: DataFrame, seed: int) -> tuple[Column, Column]:
+    """A row's drawn place in its source, and its lane. Lanes are ranges of draws, in order."""
+    draw = F.xxhash64(F.lit(seed), docs["doc_id"])
+    return draw, F.shiftright(draw, 64 - lane_count(docs.sparkSession).bit_length())
+
+
 def _shuffled(docs: DataFrame, names: list[str | None], size: Column, seed: int) -> DataFrame:
-    """Number the sources and draw each row's place. Lanes are ranges of draws, in their order."""
-    spark = docs.sparkSession
+    """Number the sources and draw each row's place."""
     numbers = pa.table(
         {"source": pa.array(names, pa.string()), "number": pa.array(range(len(names)), pa.int64())}
     )
+    draw, lane = _draw(docs, seed)
     rows = docs.select(
         stowed(),
         F.col("source").cast("string").alias("name"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
+        draw.alias("draw"),
+        lane.alias("lane"),
     )
     known = F.col("name").eqNullSafe(F.col("source"))
-    return rows.join(F.broadcast(spark.createDataFrame(numbers)), known, "left").select(
-        "row",
-        "size",
-        "draw",
-        F.coalesce("number", F.lit(len(names))).alias("source_no"),
-        F.shiftright("draw", 64 - lane_count(spark).bit_length()).alias("lane"),
+    return rows.join(F.broadcast(docs.sparkSession.createDataFrame(numbers)), known, "left").select(
+        "row", "size", "draw", "lane", F.coalesce("number", F.lit(len(names))).alias("source_no")
     )
 
 
-def _with_taken(laid: DataFrame) -> DataFrame:
-    """A source's blocks cover some whole passes over it, and the start of one more."""
-    end = "element_at(edges, -1)"
-    last_pass = f"least(size, greatest({end} % source_size - before, 0))"
-    return laid.withColumn(
-        "taken", F.expr(f"if(size = 0, 0, ({end} div source_size) * size + {last_pass})")
+def _with_passes(plan: DataFrame) -> DataFrame:
+    """A source's blocks cover whole ``passes`` over it, and its first ``rest`` tokens again."""
+    end, size = "element_at(edges, -1)", "greatest(source_size, 1)"
+    return plan.selectExpr("*", f"{end} div {size} AS passes", f"{end} % {size} AS rest")
+
+
+def _in_order(rows: DataFrame, totals: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add the tokens ``before`` each row of some whole lanes, and those ``taken`` from it."""
+    order = ["draw", "row.doc_id", "size"]
+    laid = with_amount_before(rows, totals, "source_no", order, F.col("size"))
+    taken = F.expr("passes * size + least(size, greatest(rest - before, 0))")
+    return laid.join(plan, "source_no").withColumn("taken", taken)
+
+
+def _last_lanes(totals: DataFrame, plan: DataFrame) -> DataFrame:
+    """One row per source with a ``rest``: the lane in which that ends."""
+    so_far = F.sum("total").over(Window.partitionBy("source_no").orderBy("lane"))
+    return (
+        totals.withColumn("so_far", so_far)
+        .join(plan, "source_no")
+        .where("rest BETWEEN 1 AND so_far")
+        .groupBy("source_no", "name")
+        .agg(F.min("lane").alias("last_lane"))
+    )
+
+
+def _within(docs: DataFrame, last_lanes: DataFrame, seed: int) -> DataFrame:
+    """The documents in their source's last lane, the only ones whose order decides anything."""
+    same_source = docs["source"].cast("string").eqNullSafe(last_lanes["name"])
+    _, lane = _draw(docs, seed)
+    return docs.join(last_lanes, same_source & (lane == last_lanes["last_lane"]), "semi")
+
+
+def _by_lane(rows: DataFrame, plan: DataFrame, last_lanes: DataFrame) -> DataFrame:
+    """The rows of all other lanes with the tokens ``taken``, which needs no shuffle."""
+    return (
+        rows.join(plan, "source_no")
+        .join(last_lanes.drop("name"), "source_no", "left")
+        .where("NOT lane <=> last_lane")
+        .withColumn("taken", F.expr("(passes + if(lane < last_lane, 1, 0)) * size"))
     )
 
 
+def _copies(rows: DataFrame) -> DataFrame:
+    copies = F.expr("explode(array_repeat(0, int(round(try_divide(taken, size)))))")
+    return unstow(rows.select("row", copies))
+
+
 def _spans(laid: DataFrame, max_repeats: int, shards: int) -> DataFrame:
     return (
         laid.where("taken > 0")

@@ -54,6 +54,20 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """How many rows each shuffle of the plan wrote."""
+    rows.collect()
+    counts, pending = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return counts
+
+
 def runs_python(rows: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|Arrow", executed_plan(rows)))
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from edgemeter.llm.jobs import mixed_sources, standard_mix
 from edgemeter.llm.mixing import capped_targets, mix_sources, sainte_lague, source_names
-from tests.llm.support import words
+from tests.llm.support import shuffled_rows, words
 from tests.support.rows import frame, rows_of
 
 SOURCED = "doc_id long, text string, source string"
@@ -60,6 +60,14 @@ def test_spans_fill_each_shards_quotas_and_agree_with_the_other_views(spark):
     assert rows_of(mix_sources(docs, weights, seed=1).documents) != rows_of(mix.documents)
 
 
+def test_the_corpus_is_mixed_without_ordering_most_of_its_rows(spark):
+    docs = frame(spark, SOURCED, [(n, "w " * (1 + n % 9), "aab"[n % 3]) for n in range(6000)])
+    mix = mix_sources(docs, {"a": 1, "b": 3})
+    copies = {row.doc_id: int(row.taken / row.size + 0.5) for row in mix.documents.collect()}
+    assert Counter(row.doc_id for row in mix.corpus.collect()) == Counter(copies)
+    assert max(shuffled_rows(mix.corpus)) < 300
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, "é"), (2, " ", "é"), (None, "w " * 200_000, "Z"), *[(3, "a b", None)] * 2]
     docs = frame(spark, f"{SOURCED}, size string, lane int", [(*row, "big", 7) for row in rows])
