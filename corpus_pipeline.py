@@ -6,8 +6,11 @@ input gives an empty result.
 """
 
 import argparse
+import json
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edgemeter.llm.jobs import read_corpus_table, standard_mix, standard_packing
@@ -15,7 +18,8 @@ from edgemeter.llm.language_id import keep_identified, learn_profiles
 from edgemeter.llm.line_dedup import dedup_lines
 from edgemeter.llm.packing import assemble_sequences
 from edgemeter.llm.simhash import drop_near_duplicates
-from edgemeter.workspace import materialize
+from edgemeter.sinks.files import Files
+from edgemeter.workspace import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,22 +72,45 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written as Parquet and read again by the next."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each is written as Parquet and read again by the next.
+
+    Given the ``work_dir`` of an interrupted run over the same unchanged documents, it goes on after
+    the last finished stage. By default it works in a new folder under ``spark.checkpoint.dir``.
+    """
+    work_dir = work_dir or new_folder(spark, "pipeline")
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = _run_once(stage, docs, sf_dir, f"{work_dir.rstrip('/')}/{name}")
     return docs
 
 
+def _run_once(stage: Callable, docs: DataFrame, sf_dir: str, folder: str) -> DataFrame:
+    """A stage's written result. Attempts write apart, and a receipt names the finished one."""
+    spark = docs.sparkSession
+    files, receipt_path = Files(spark, folder), f"{folder}/finished.json"
+    if not files.exists(receipt_path):
+        attempt, counts = f"attempt-{uuid.uuid4().hex}", Observation()
+        result = stage(spark, docs, sf_dir).observe(counts, F.count("*").alias("rows"))
+        result.write.parquet(f"{folder}/{attempt}")
+        finished = {"data": sf_dir, "attempt": attempt, "rows": counts.get["rows"]}
+        files.create_text(receipt_path, json.dumps(finished))
+    receipt = json.loads(files.read_text(receipt_path))
+    if receipt["data"] != sf_dir:
+        raise ValueError(f"{folder} holds a run over {receipt['data']}; choose another folder")
+    return spark.read.parquet(f"{folder}/{receipt['attempt']}")
+
+
 def main() -> None:
     """Run the pipeline from the command line, and write the padded training sequences."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder with documents.parquet")
     parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    parser.add_argument("--work", help="folder for the stages' results; name it again to resume")
     options = parser.parse_args()
     builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false")
-    assemble_sequences(run(builder.getOrCreate(), options.data)).write.parquet(options.output)
+    pieces = run(builder.getOrCreate(), options.data, options.work)
+    assemble_sequences(pieces).write.parquet(options.output)
 
 
 if __name__ == "__main__":

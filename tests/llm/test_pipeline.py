@@ -1,8 +1,10 @@
+import json
+
 import pytest
 
 import corpus_pipeline
 from edgemeter.workspace import materialize
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, TEXTS, prose
 from tests.llm.test_packing import plain_ids
 from tests.support.rows import frame, rows_of, write_rows
 
@@ -53,8 +55,37 @@ def test_a_corpus_without_labels_is_not_emptied(spark):
     assert rows_of(kept, "doc_id") == [(3,), (5,)]
 
 
-def test_an_empty_table_passes_all_stages(spark):
-    assert all(stage.isEmpty() for stage in stage_results(spark, frame(spark, DOCUMENTS, [])))
+def test_an_empty_table_passes_all_stages(spark, tmp_path):
+    write_rows(tmp_path / "documents.parquet", DOCUMENTS, [])
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").isEmpty()
+    receipts = [json.loads(path.read_text()) for path in tmp_path.glob("work/*/finished.json")]
+    assert [receipt["rows"] for receipt in receipts] == [0] * len(corpus_pipeline.STAGES)
+
+
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    write_rows(tmp_path / "documents.parquet", TEXTS, [(n, "text") for n in range(6)])
+    data, work, calls = str(tmp_path), tmp_path / "work", []
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("flaky")
+        return docs.where(f"assert_true(doc_id < 4 OR {len(calls) > 2}) IS NULL AND doc_id > 0")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("flaky", fail_once)])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, data, str(work))
+    assert rows_of(corpus_pipeline.run(spark, data, str(work)), "doc_id") == [(2,), (4,)]
+    assert calls == ["even", "flaky", "flaky"]
+    assert json.loads((work / "even" / "finished.json").read_text())["rows"] == 3
+
+    (tmp_path / "other").mkdir()
+    write_rows(tmp_path / "other" / "documents.parquet", TEXTS, [])
+    with pytest.raises(ValueError, match="choose another folder"):
+        corpus_pipeline.run(spark, f"{data}/other", str(work))
+    assert corpus_pipeline.run(spark, f"{data}/other").isEmpty()
 
 
 def test_the_command_writes_full_length_sequences(spark, tmp_path, monkeypatch):
