@@ -20,6 +20,11 @@ def constant(value, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def named(name: str) -> Column:
+    """The column of just this name, which may hold dots and backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def stowed() -> Column:
     """All of the caller's columns as the struct ``row``, where no working column can clash."""
     return F.struct("*").alias("row")

@@ -81,7 +81,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier passages, and a digest of the rest."""
     digest = F.sha2(F.array_join(words(F.col("text")), " "), 256)
-    return dedup_substrings(read_corpus_table(spark, data_dir)).select(
+    return dedup_substrings(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", digest.alias("kept_sha256")
     )
 

@@ -19,12 +19,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from edgemeter.llm.batches import offsets, releasing, run_bounds, slices, spread, text_udf, utf8
-from edgemeter.llm.frames import shuffle_partitions
+from edgemeter.llm.frames import named, shuffle_partitions
 from edgemeter.workspace import save_step
 
 _SHORTEST_WINDOW = 4
@@ -39,6 +39,7 @@ _RANGE = np.dtype([("doc_id", "<i8"), ("version", "<i4"), ("start", "<i4"), ("co
 _WINDOW = np.dtype([("hash", "<u8"), ("range", _RANGE)])
 _PARCELS = "lane int, settled boolean, records binary"
 _CANDIDATES = "doc_id long, version int, starts array<int>, stops array<int>"
+_RESULT = ["doc_id", "text", "n_words", "n_removed", "removed"]
 
 
 @dataclass(frozen=True)
@@ -68,21 +69,23 @@ def dedup_substrings(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
     A null text stays null and has no words. Repeated rows are one document and are cut alike.
     Different texts under one ``doc_id`` are separate documents, in the order of a hash of the text.
-    Rows without an id are left alone. Other columns are ignored.
+    Rows without an id are left alone. Other columns follow, but for those named like a result.
 
     All levels are one plan, in which the texts are shuffled once and that shuffle is read again.
     A level sees only documents with candidates, so it has no work once none survives.
     """
-    texts, lanes = _texts(docs)
+    others = {name: f"other_{n}" for n, name in enumerate(docs.drop(*_RESULT).columns)}
+    texts, lanes = _texts(docs, *(named(name).alias(alias) for name, alias in others.items()))
     known = texts.where("doc_id IS NOT NULL")
     lengths = window_lengths(min_words)
-    candidates = known
+    candidates = known.drop(*others.values())
     for depth, length in enumerate(lengths, 1):
         level = _Level(lengths[:depth], min_words, lanes, spare_first=length == min_words)
         survivors = _survivors(candidates, level)
         candidates = _with_texts(survivors, known)
     marked = known.join(survivors, _DOCUMENT, "left")
-    return _cut(marked.unionByName(texts.where("doc_id IS NULL"), True), min_words)
+    cleaned = _cut(marked.unionByName(texts.where("doc_id IS NULL"), True), min_words)
+    return cleaned.select(*_RESULT, *others.values()).toDF(*_RESULT, *others)
 
 
 def longest_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
@@ -104,9 +107,9 @@ def longest_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     return reduce(DataFrame.union, found).groupBy("doc_id").agg(F.max("n_words").alias("n_words"))
 
 
-def _texts(docs: DataFrame) -> tuple[DataFrame, int]:
+def _texts(docs: DataFrame, *carried: Column) -> tuple[DataFrame, int]:
     """The documents, and the lanes they need. An idle cast would hinder the shuffle's reuse."""
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", *carried)
     for (name, found), wanted in zip(texts.dtypes, ("bigint", "string")):
         if found != wanted:
             texts = texts.withColumn(name, F.col(name).cast(wanted))
@@ -289,12 +292,14 @@ def _cut(marked: DataFrame, min_words: int) -> DataFrame:
         cleaned = [_without(text, zip(a or (), b or ()), min_words) for text, a, b in rows]
         return pa.array(cleaned, result)
 
-    return marked.withColumn("kept", cut("text", "starts", "stops")).selectExpr(
-        "doc_id",
-        "if(text IS NULL, NULL, string(kept.text)) AS text",
-        "kept.n_words",
-        "aggregate(kept.removed, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
-        "kept.removed",
+    n_removed = "aggregate(kept.removed, 0L, (total, span) -> total + span.stop - span.start)"
+    return marked.withColumn("kept", cut("text", "starts", "stops")).withColumns(
+        {
+            "text": F.expr("if(text IS NULL, NULL, string(kept.text))"),
+            "n_words": F.col("kept.n_words"),
+            "n_removed": F.expr(n_removed),
+            "removed": F.col("kept.removed"),
+        }
     )
 
 

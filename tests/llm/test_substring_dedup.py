@@ -1,8 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from edgemeter.llm.jobs import deduplicated_passages
+from edgemeter.llm.jobs import deduplicated_passages, read_corpus_table
 from edgemeter.llm.substring_dedup import dedup_substrings, longest_repeats, window_lengths
 from tests.llm.support import (
     ODD_TEXTS,
@@ -56,13 +57,15 @@ def test_spacing_survives_and_odd_rows_have_their_results(spark):
     quote, long = prose(1, 20), prose(2, 900_000)
     rows = [(1, f"{long} {quote}"), (2, f"Title:\n\n{quote} The\tend."), (None, quote), (3, None)]
     rows += [(4, prose(3, 30))] * 2
-    docs = frame(spark, f"{TEXTS}, starts int, removed int", [(*row, 0, 0) for row in rows])
-    assert rows_of(dedup_substrings(docs)) == [
-        (None, quote, 20, 0, []),
-        (1, f"{long} {quote}", 900_020, 0, []),
-        (2, "Title:\n\nThe\tend.", 23, 20, [(1, 21)]),
-        (3, None, 0, 0, []),
-        *[(4, prose(3, 30), 30, 0, [])] * 2,
+    docs = frame(spark, f"{TEXTS}, starts int, removed int", [(*row, 7, 0) for row in rows])
+    cleaned = dedup_substrings(docs.withColumn("meta.lang", F.lit("xx")))
+    assert cleaned.columns[-3:] == ["removed", "starts", "meta.lang"]
+    assert rows_of(cleaned) == [
+        (None, quote, 20, 0, [], 7, "xx"),
+        (1, f"{long} {quote}", 900_020, 0, [], 7, "xx"),
+        (2, "Title:\n\nThe\tend.", 23, 20, [(1, 21)], 7, "xx"),
+        (3, None, 0, 0, [], 7, "xx"),
+        *[(4, prose(3, 30), 30, 0, [], 7, "xx")] * 2,
     ]
 
 
@@ -80,8 +83,10 @@ def test_texts_that_share_an_id_are_each_judged_by_their_own_words(spark):
 def test_texts_are_shuffled_once_for_all_levels(spark, sample_data):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    plan = executed_plan(deduplicated_passages(session, str(sample_data / "sf0.001")))
-    assert (plan.count("SortMergeJoin"), plan.count("ReusedExchange")) == (3, 2)
+    folder = str(sample_data / "sf0.001")
+    with_all_columns = dedup_substrings(read_corpus_table(session, folder))
+    for plan in map(executed_plan, [deduplicated_passages(session, folder), with_all_columns]):
+        assert (plan.count("SortMergeJoin"), plan.count("ReusedExchange")) == (3, 2)
 
 
 def test_an_empty_table(spark):
