@@ -25,7 +25,9 @@ from edgemeter.workspace import materialize, save_step
 
 logger = logging.getLogger(__name__)
 
-_SAMPLE_PER_CODEWORD = 16
+_SMALLEST_SAMPLE = 4096
+_SAMPLE_PER_CODEWORD = 256
+_FEWEST_PER_CODEWORD = 16
 _TRIAL_PAIRS = 4096
 _QUERIES = 1024
 _SAMPLE_PER_CELL = 256
@@ -87,7 +89,8 @@ def find_near_duplicates(
     Each row gives ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id within reach) and whether it is ``kept`` as that smallest one. No link is below the
     threshold. Probes are set to find pairs that lie right at the threshold, and raised until the
-    recall of a sample of queries, measured against brute force over all rows, is met too.
+    recall of a sample of queries, measured against brute force over all rows, is met too. Both
+    steps use vectors that the index was not fitted on.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or has a
     null or non-finite component. Repeated rows link with each other. Other columns are ignored.
@@ -119,21 +122,29 @@ def find_near_duplicates(
 
 
 def _fit_search(vectors: DataFrame, count: int, options: SearchOptions) -> tuple[_Search, float]:
+    """Fit the index on the lowest hashes, at most half of all, and set its probes on the next.
+
+    A fitted vector has pulled its codewords towards itself, so its neighbours meet it with fewer
+    probes than those of other vectors need.
+    """
     largest = vectors.groupBy("kind").count().agg(F.max("count")).first()[0]
     codewords = math.ceil(math.sqrt(largest / options.cell_rows))
-    wanted = min(options.sample_rows, max(_TRIAL_PAIRS, _SAMPLE_PER_CODEWORD * codewords))
+    ample = max(_SMALLEST_SAMPLE, _SAMPLE_PER_CODEWORD * codewords)
+    fitted = min(options.sample_rows, ample, math.ceil(count / 2))
+    wanted = fitted + _TRIAL_PAIRS
     draw = F.pmod(F.xxhash64(F.lit(options.seed), "content"), F.lit(count))
-    drawn = vectors.where(draw < max(2 * wanted, _TRIAL_PAIRS)).orderBy(draw, "content")
+    drawn = vectors.where(draw < 2 * wanted).orderBy(draw, "content")
     sample = drawn.limit(wanted).toArrow().combine_chunks().to_batches()[0]
+    held_out = sample[fitted:] if count > 1 else sample
 
     length = Counter(sample["embedding"].value_lengths().to_pylist()).most_common(1)[0][0]
-    points = _resized(sample["embedding"], length + length % 2)
+    points = _resized(sample["embedding"][:fitted], length + length % 2)
     random = np.random.default_rng(options.seed)
-    index = MultiIndex.fit(points, min(codewords, math.ceil(wanted / _SAMPLE_PER_CODEWORD)), random)
-    trials = unit(random.choice(points, _TRIAL_PAIRS))
+    index = MultiIndex.fit(points, min(codewords, math.ceil(fitted / _FEWEST_PER_CODEWORD)), random)
+    trials = unit(random.choice(_resized(held_out["embedding"], index.width), _TRIAL_PAIRS))
     probes = index.probes_for(trials, turned(trials, options.threshold, random), options.recall)
     search = _Search(index, probes, options.threshold)
-    while (recall := _measured_recall(vectors, sample[:_QUERIES], search)) < options.recall:
+    while (recall := _measured_recall(vectors, held_out[:_QUERIES], search)) < options.recall:
         search = replace(search, probes=min(2 * search.probes, index.cell_count))
     logger.info("Visiting %d of %d cells has recall %.3f", search.probes, index.cell_count, recall)
     return search, recall

@@ -48,6 +48,20 @@ def test_pairs_at_the_threshold_are_recalled_and_none_is_invented(spark, planted
     assert result.recall >= 0.98 and result.probes < 30
 
 
+def test_recall_holds_for_vectors_that_the_codebooks_were_not_fitted_on(spark):
+    """The sample has 16 vectors for each of 32 codewords, and the table is 40 times as large."""
+    random = np.random.default_rng(3)
+    base = unit(random.standard_normal((10_240, 64)))
+    vectors = np.vstack([base, turned(base, 0.931, random)])
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    options = SearchOptions(cell_rows=20, sample_rows=512)
+    result = find_near_duplicates(frame(spark, EMBEDDINGS, rows), options)
+
+    recalled = result.rows.where("n_links = 1").count() / len(rows)
+    assert recalled >= 0.975
+    assert result.recall == pytest.approx(recalled, abs=0.01)
+
+
 def test_tiles_and_cliques_count_every_link_once(spark, planted):
     rows, close = planted
     options = SearchOptions(recall=1, cell_rows=400, tile_rows=100)
