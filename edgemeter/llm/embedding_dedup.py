@@ -10,7 +10,6 @@ threshold's angle of one centre and so are all linked, are not compared with eac
 import logging
 import math
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -29,7 +28,10 @@ _SMALLEST_SAMPLE = 4096
 _SAMPLE_PER_CODEWORD = 256
 _FEWEST_PER_CODEWORD = 16
 _TRIAL_PAIRS = 4096
-_QUERIES = 1024
+_FEWEST_QUERIES = 1024
+_VECTORS_PER_QUERY = 100
+_BLOCK_ROWS = 8192
+_QUERIES_AT_ONCE = 512
 _SAMPLE_PER_CELL = 256
 _SMALLEST_SAMPLED_CLIQUE = 4
 _NO_CLIQUE = -1
@@ -63,11 +65,14 @@ class SearchOptions:
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """The result ``rows``, the cells that each vector visited, and the recall that was measured."""
+    """The result ``rows``, the cells that each vector visited, and the recall that was measured.
+
+    ``recall`` is None, for unknown, if none of the queries that measure it has a neighbour.
+    """
 
     rows: DataFrame
     probes: int
-    recall: float
+    recall: float | None
 
 
 @dataclass(frozen=True)
@@ -90,7 +95,8 @@ def find_near_duplicates(
     smallest id within reach) and whether it is ``kept`` as that smallest one. No link is below the
     threshold. Probes are set to find pairs that lie right at the threshold, and raised until the
     recall of a sample of queries, measured against brute force over all rows, is met too. Both
-    steps use vectors that the index was not fitted on.
+    steps use vectors that the index was not fitted on. One distinct vector in a hundred is a query,
+    and more in a small table.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or has a
     null or non-finite component. Repeated rows link with each other. Other columns are ignored.
@@ -111,7 +117,7 @@ def find_near_duplicates(
         found, probes = _link(_indexed(vectors, search), options), search.probes
     else:
         found = vectors.selectExpr("content", "0L AS n_links", "id AS component_id")
-        probes, recall = 0, 1.0
+        probes, recall = 0, None
     result = rows.join(found, "content", "left").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
@@ -121,7 +127,9 @@ def find_near_duplicates(
     return NearDuplicates(result, probes, recall)
 
 
-def _fit_search(vectors: DataFrame, count: int, options: SearchOptions) -> tuple[_Search, float]:
+def _fit_search(
+    vectors: DataFrame, count: int, options: SearchOptions
+) -> tuple[_Search, float | None]:
     """Fit the index on the lowest hashes, at most half of all, and set its probes on the next.
 
     A fitted vector has pulled its codewords towards itself, so its neighbours meet it with fewer
@@ -133,7 +141,7 @@ def _fit_search(vectors: DataFrame, count: int, options: SearchOptions) -> tuple
     fitted = min(options.sample_rows, ample, math.ceil(count / 2))
     wanted = fitted + _TRIAL_PAIRS
     draw = F.pmod(F.xxhash64(F.lit(options.seed), "content"), F.lit(count))
-    drawn = vectors.where(draw < 2 * wanted).orderBy(draw, "content")
+    drawn = vectors.where(draw < 2 * wanted).withColumn("draw", draw).orderBy("draw", "content")
     sample = drawn.limit(wanted).toArrow().combine_chunks().to_batches()[0]
     held_out = sample[fitted:] if count > 1 else sample
 
@@ -144,35 +152,70 @@ def _fit_search(vectors: DataFrame, count: int, options: SearchOptions) -> tuple
     trials = unit(random.choice(_resized(held_out["embedding"], index.width), _TRIAL_PAIRS))
     probes = index.probes_for(trials, turned(trials, options.threshold, random), options.recall)
     search = _Search(index, probes, options.threshold)
-    while (recall := _measured_recall(vectors, held_out[:_QUERIES], search)) < options.recall:
+
+    last_fitted = sample["draw"][fitted - 1].as_py()
+    queries = max(_FEWEST_QUERIES, math.ceil(count / _VECTORS_PER_QUERY))
+    asked = draw.between(last_fitted + 1, last_fitted + queries)
+    blocks = _blocked(vectors.withColumn("asked", asked))
+    while (recall := _measured_recall(blocks, search)) is not None and recall < options.recall:
         search = replace(search, probes=min(2 * search.probes, index.cell_count))
-    logger.info("Visiting %d of %d cells has recall %.3f", search.probes, index.cell_count, recall)
+    shown = "unknown" if recall is None else f"{recall:.3f}"
+    logger.info("Visiting %d of %d cells, recall is %s", search.probes, index.cell_count, shown)
     return search, recall
 
 
-def _measured_recall(vectors: DataFrame, queries: pa.RecordBatch, search: _Search) -> float:
-    """The mean share of a query's true neighbours among all rows that the search would find."""
-    query_cells = search.cells(queries["embedding"])
-    query_kinds, query_ids = queries["kind"].to_numpy(), queries["id"].to_numpy()
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for kind in np.intersect1d(batch["kind"].to_numpy(), query_kinds):
-                asked = np.flatnonzero(query_kinds == kind)
-                wanted = _matrix(queries["embedding"].take(asked))
-                rows = batch.filter(batch["kind"].to_numpy() == kind)
-                true = wanted @ _matrix(rows["embedding"]).T >= search.threshold
-                true &= query_ids[asked, None] != rows["id"].to_numpy()
-                hit = true.any(axis=0)
-                cells = search.cells(rows["embedding"].filter(hit))
-                met = _visits(query_cells[asked], cells[:, 0])
-                met |= _visits(cells, query_cells[asked, 0]).T
-                found = (true[:, hit] & met).sum(axis=1)
-                yield pa.record_batch({"query": asked, "wanted": true.sum(axis=1), "found": found})
-
-    counts = vectors.mapInArrow(compare, "query long, wanted long, found long").where("wanted > 0")
-    shares = counts.groupBy("query").agg((F.sum("found") / F.sum("wanted")).alias("share"))
-    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
+def _blocked(vectors: DataFrame) -> DataFrame:
+    """Within a kind, pair every block of ``asked`` vectors with every block of all vectors."""
+    sizes = vectors.groupBy("kind").agg(
+        F.ceil(F.count_if("asked") / _BLOCK_ROWS).alias("query_blocks"),
+        F.ceil(F.count("*") / _BLOCK_ROWS).alias("row_blocks"),
+    )
+    sized = attach(vectors, sizes.where("query_blocks > 0"), ["kind"])
+    columns = "kind", "id", "embedding", "content.high AS key"
+    queries = sized.where("asked").selectExpr(
+        *columns,
+        "true AS asks",
+        "pmod(content.low, query_blocks) AS query_block",
+        "explode(sequence(0, row_blocks - 1)) AS row_block",
+    )
+    rows = sized.selectExpr(
+        *columns,
+        "false AS asks",
+        "explode(sequence(0, query_blocks - 1)) AS query_block",
+        "pmod(content.low, row_blocks) AS row_block",
+    )
+    return queries.unionByName(rows)
+
+
+def _measured_recall(blocks: DataFrame, search: _Search) -> float | None:
+    """The mean share of a query's true neighbours that the search would find, if any has some."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        return _count_neighbours(block, search)
+
+    paired = blocks.groupBy("kind", "query_block", "row_block")
+    counts = paired.applyInArrow(compare, "key long, wanted long, found long")
+    shares = counts.groupBy("key").agg((F.sum("found") / F.sum("wanted")).alias("share"))
+    return shares.agg(F.avg("share")).first()[0]
+
+
+def _count_neighbours(block: pa.Table, search: _Search) -> pa.Table:
+    """For each query with neighbours here, how many are ``wanted`` and how many ``found``."""
+    keys, ids, asks = (block[name].to_numpy() for name in ("key", "id", "asks"))
+    queries, rows = np.flatnonzero(asks), np.flatnonzero(~asks)
+    embeddings = block["embedding"].combine_chunks()
+    vectors = _matrix(embeddings)
+    wanted, found = np.zeros((2, len(ids)), np.int64)
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        part = queries[start : start + _QUERIES_AT_ONCE]
+        true = vectors[part] @ vectors[rows].T >= search.threshold
+        true &= ids[part, None] != ids[rows]
+        a, b = true.any(axis=1), true.any(axis=0)
+        from_a, from_b = (search.cells(embeddings.take(side)) for side in (part[a], rows[b]))
+        met = _visits(from_a, from_b[:, 0]) | _visits(from_b, from_a[:, 0]).T
+        wanted[part] = true.sum(axis=1)
+        found[part[a]] = (true[np.ix_(a, b)] & met).sum(axis=1)
+    return pa.table({"key": keys, "wanted": wanted, "found": found}).filter(wanted > 0)
 
 
 def _indexed(vectors: DataFrame, search: _Search) -> DataFrame:

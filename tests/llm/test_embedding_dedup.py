@@ -62,6 +62,57 @@ def test_recall_holds_for_vectors_that_the_codebooks_were_not_fitted_on(spark):
     assert result.recall == pytest.approx(recalled, abs=0.01)
 
 
+@pytest.mark.parametrize("count", [0, 8])
+def test_recall_is_unknown_if_no_pair_was_seen(spark, count):
+    rows = [(n, vector, 0) for n, vector in enumerate(np.eye(count).tolist())]
+    assert find_near_duplicates(frame(spark, EMBEDDINGS, rows)).recall is None
+
+
+def test_queries_grow_with_the_table_and_none_was_fitted_on(spark, monkeypatch):
+    fit, blocked, seen = MultiIndex.fit, embedding_dedup._blocked, {}
+
+    def note_sample(sample, *arguments):
+        seen["sample"] = sample
+        return fit(sample, *arguments)
+
+    def note_queries(rows):
+        seen["queries"] = np.array([row.embedding for row in rows.where("asked").collect()])
+        return blocked(rows)
+
+    monkeypatch.setattr(MultiIndex, "fit", note_sample)
+    monkeypatch.setattr(embedding_dedup, "_blocked", note_queries)
+    vectors = spark.range(300_000).selectExpr(
+        "id",
+        "id % 100 AS kind",
+        "struct(id AS low, id AS high) AS content",
+        "transform(sequence(1, 16), n -> double(xxhash64(id, n))) AS embedding",
+    )
+    embedding_dedup._fit_search(vectors, 300_000, SearchOptions())
+
+    assert len(seen["queries"]) == pytest.approx(3000, rel=0.1)
+    assert (unit(seen["queries"]) @ seen["sample"].T).max() < 0.9999
+
+
+def test_recall_measured_in_blocks_covers_every_pair_once(spark, planted, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_BLOCK_ROWS", 200)
+    rows, close = planted
+    points = np.array([vector for _, vector, _ in rows])
+    index = MultiIndex.fit(points, 8, np.random.default_rng(4))
+    vectors = frame(spark, EMBEDDINGS, rows).selectExpr(
+        "vec_id AS id",
+        "label AS kind",
+        "struct(xxhash64(vec_id) AS low, vec_id AS high) AS content",
+        "vec_id % 3 = 0 AS asked",
+        "embedding",
+    )
+    search = embedding_dedup._Search(index, 1, 0.93)
+    recall = embedding_dedup._measured_recall(embedding_dedup._blocked(vectors), search)
+
+    homes = index.nearest_cells(points, 1)
+    wanted, found = close[::3].sum(axis=1), (close & (homes == homes.T))[::3].sum(axis=1)
+    assert recall == pytest.approx((found[wanted > 0] / wanted[wanted > 0]).mean())
+
+
 def test_tiles_and_cliques_count_every_link_once(spark, planted):
     rows, close = planted
     options = SearchOptions(recall=1, cell_rows=400, tile_rows=100)
